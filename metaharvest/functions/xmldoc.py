@@ -315,7 +315,7 @@ class _PageParser:
                 self._begin_capture("token")
                 return
             if verb == "Identify":
-                self.item = {"name": local}
+                self.item = {"name": local, "position": len(self.items) + 1}
                 self.items.append(self.item)
                 self._begin_capture("description")
                 return
