@@ -142,3 +142,14 @@ def marc_record(c) -> Column:
     """MARCXML fields of a payload as a struct; ``is_marc`` is false unless
     the payload is a well-formed document with a MARC ``record`` root."""
     return _marc(_col(c))
+
+
+@F.pandas_udf(_STRINGS)
+def _isbn_candidates(texts: pd.Series) -> pd.Series:
+    return pd.Series([xmldoc.isbn_candidates(t) if t is not None else None for t in texts], dtype=object)
+
+
+def isbn_candidates(c) -> Column:
+    """ISBN candidate texts of a payload (Dublin Core identifiers typed as
+    ISBN, MARC 020 $a); null for missing or malformed payloads."""
+    return _isbn_candidates(_col(c))

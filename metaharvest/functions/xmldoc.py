@@ -526,3 +526,34 @@ def page_status(parsed: dict, http_status: int | None) -> tuple[str, str | None]
             return "error", None
         return ("empty" if code in EMPTY_ERROR_CODES else "error"), code
     return "ok", None
+
+
+def isbn_candidates(text: str | None, dc_namespaces=DC_NAMESPACES, marc_namespaces=MARC_NAMESPACES) -> list[str] | None:
+    """ISBN candidates of a payload in one parse: Dublin Core identifier
+    texts whose ``xsi:type`` ends in ``ISBN`` and subfield ``a`` of MARC
+    data field 020.  ``None`` when the payload is not well-formed."""
+    parsed = _tree(text)
+    if parsed is None:
+        return None
+    root, bindings = parsed
+    dc_uris = {bindings["dc"]} if "dc" in bindings else set(dc_namespaces)
+    out: list[str] = []
+    for elem in root.iter():
+        tag = elem.tag
+        if not isinstance(tag, str) or not tag.startswith("{"):
+            continue
+        uri, local = tag[1:].split("}", 1)
+        if uri in dc_uris and local == "identifier":
+            for key, attr in elem.attrib.items():
+                if key.startswith("{") and key.endswith("}type") and attr.endswith("ISBN"):
+                    out.append(_text(elem))
+                    break
+    root_uri = _ns(root.tag)
+    if root_uri in marc_namespaces and _local(root.tag) == "record":
+        prefix = "{" + root_uri + "}"
+        for field in root.findall(prefix + "datafield"):
+            if field.get("tag") == "020":
+                for sub in field.findall(prefix + "subfield"):
+                    if sub.get("code") == "a":
+                        out.append(_text(sub))
+    return out

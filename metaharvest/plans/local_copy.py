@@ -193,7 +193,7 @@ def join_set_containment(spark: SparkSession, folder: str) -> DataFrame:
     rows = local_copy(spark, folder).where(F.col("sets").isNotNull()).select("repo_id", "identifier", "sets")
     distinct = F.array_distinct("sets")
     single = rows.where((F.size(distinct) == 1) & F.forall("sets", lambda s: s.isNotNull())).select(
-        "repo_id", "identifier", distinct[0].alias("setspec")
+        "repo_id", "identifier", F.try_element_at(distinct, F.lit(1)).alias("setspec")
     )
     matched = single.join(sets_tbl, ["repo_id", "setspec"])
     empty = rows.where(F.size("sets") == 0).select("repo_id", "identifier").join(sets_tbl, "repo_id")
