@@ -50,7 +50,7 @@ MARC_TYPE = T.StructType(
         T.StructField("fields", T.ArrayType(MARC_FIELD_TYPE)),
         T.StructField("control_001", T.StringType()),
         T.StructField("control_003", T.StringType()),
-        T.StructField("host_link", T.StringType()),
+        T.StructField("host_links", _STRINGS),
         T.StructField("isbn_candidates", _STRINGS),
     ]
 )
@@ -131,7 +131,7 @@ def _marc(texts: pd.Series) -> pd.DataFrame:
                 fields,
                 control.get("001"),
                 control.get("003"),
-                links[0] if links else None,
+                links or None,
                 parsed["isbn_candidates"] or None,
             )
         )
