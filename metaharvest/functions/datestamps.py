@@ -57,3 +57,15 @@ def parse_until(c) -> Column:
     ts = parse_datestamp(c)
     is_day = F.regexp_extract(c, DATESTAMP_PATTERN, 2) == ""
     return F.when(is_day, ts + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")).otherwise(ts)
+
+
+def duckdb_parse_datestamp(column: str) -> str:
+    """The same datestamp parsing as a DuckDB SQL expression over ``column``
+    (used by the reference SQL of the reports)."""
+    pattern = DATESTAMP_PATTERN
+    return (
+        f"(CASE WHEN regexp_matches({column}, '{pattern}') THEN try_cast("
+        f"regexp_extract({column}, '{pattern}', 1) || ' ' || "
+        f"coalesce(nullif(regexp_extract({column}, '{pattern}', 2), ''), '00:00:00') || "
+        f"coalesce('.' || nullif(left(regexp_extract({column}, '{pattern}', 3), 6), ''), '') AS TIMESTAMP) END)"
+    )

@@ -101,3 +101,23 @@ def write_discovery_tables(spark: SparkSession, folder: str, path: str) -> dict[
         df.write.mode("errorifexists").parquet(target)
         paths[name] = target
     return paths
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+REPOSITORY_CONFIG_CHECK_SQL = """
+WITH u AS (SELECT repo_id, regexp_replace(base_url, '^\\s+|\\s+$', '', 'g') AS t, connect_timeout, connect_retry FROM repositories),
+n AS (SELECT repo_id,
+             regexp_replace(CASE WHEN regexp_matches(t, '^[A-Za-z][A-Za-z0-9+.-]*://')
+                                 THEN lower(regexp_extract(t, '^([A-Za-z][A-Za-z0-9+.-]*)://', 1)) || '://'
+                                      || lower(regexp_extract(t, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1))
+                                      || regexp_extract(t, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(.*)$', 1)
+                                 ELSE t END, '/$', '') AS url,
+             CAST(coalesce(connect_timeout, 300) AS INTEGER) AS connect_timeout_s,
+             CAST(coalesce(connect_retry, 3) AS INTEGER) AS connect_retry_n
+      FROM u)
+SELECT repo_id, url, lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*)://', 1)) IN ('http', 'https') AS fetchable,
+       connect_timeout_s, connect_retry_n, connect_timeout_s >= 0 AND connect_retry_n >= 0 AS valid,
+       count(*) OVER (PARTITION BY url) > 1 AS duplicate_url
+FROM n
+"""

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from metaharvest import tables
 from metaharvest.functions import payload
-from metaharvest.functions.datestamps import canonical_datestamp, datestamp_granularity, parse_datestamp
+from metaharvest.functions.datestamps import (
+    canonical_datestamp,
+    datestamp_granularity,
+    duckdb_parse_datestamp,
+    parse_datestamp,
+)
 from metaharvest.operators.latest import earliest_by, latest_by
 from metaharvest.operators.sets import distinct_members
 from metaharvest.sources import feed
@@ -268,3 +273,107 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
         F.col("_q")[2].alias("p99"),
         "max_size",
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the reports above return.
+
+_TS = duckdb_parse_datestamp("datestamp")
+
+DELETION_ACTIVITY_SQL = f"""
+WITH r AS (SELECT repo_id, identifier, deleted, {_TS} AS ts FROM record_changes)
+SELECT repo_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS changes,
+       count(*) FILTER (WHERE deleted) AS deletions,
+       count(DISTINCT identifier) FILTER (WHERE deleted) AS deleted_records,
+       count(*) FILTER (WHERE deleted) / count(*) AS deletion_share
+FROM r WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+REPOSITORY_MONTHLY_GROWTH_SQL = f"""
+WITH r AS (SELECT identifier, repo_id, change_id, {_TS} AS ts FROM record_changes WHERE identifier IS NOT NULL),
+f AS (SELECT * FROM r WHERE ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY ts, change_id) = 1),
+m AS (SELECT repo_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS new_records FROM f GROUP BY ALL)
+SELECT repo_id, month, new_records,
+       CAST(sum(new_records) OVER (PARTITION BY repo_id ORDER BY month) AS BIGINT) AS cumulative_records
+FROM m
+"""
+
+ORPHAN_SET_REFERENCES_SQL = """
+WITH e AS (SELECT DISTINCT change_id, repo_id, identifier, setspec FROM (
+             SELECT change_id, repo_id, identifier, unnest(sets) AS setspec FROM record_changes))
+SELECT repo_id, setspec, count(*) AS changes, count(DISTINCT identifier) AS records
+FROM e WHERE setspec IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM repository_sets s WHERE s.repo_id = e.repo_id AND s.setspec = e.setspec)
+GROUP BY ALL
+"""
+
+HARVEST_FRESHNESS_LAG_SQL = f"""
+WITH l AS (SELECT repo_id, CAST(floor(date_diff('microsecond', {_TS}, received_at) / 1000000.0) AS BIGINT) AS lag
+           FROM record_changes WHERE {_TS} IS NOT NULL),
+r AS (SELECT repo_id, lag, row_number() OVER (PARTITION BY repo_id ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY repo_id) AS n FROM l)
+SELECT repo_id, count(*) AS rows,
+       min(lag) FILTER (WHERE rn >= ceil(n * 50 / 100.0)) AS p50_s,
+       min(lag) FILTER (WHERE rn >= ceil(n * 90 / 100.0)) AS p90_s,
+       min(lag) FILTER (WHERE rn >= ceil(n * 99 / 100.0)) AS p99_s,
+       max(lag) AS max_s, count(*) FILTER (WHERE lag > 86400) AS late_rows
+FROM r GROUP BY repo_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT min(change_id) AS first_change_id, identifier, repo_id, count(*) AS copies,
+       CAST(floor(date_diff('microsecond', min(received_at), max(received_at)) / 1000000.0) AS BIGINT) AS spread_s
+FROM record_changes
+GROUP BY identifier, repo_id, datestamp, metadata_prefix, sets, deleted, content
+HAVING count(*) >= 2
+"""
+
+FORMAT_COVERAGE_SQL = """
+WITH p AS (SELECT repo_id, identifier, bool_or(metadata_prefix = 'oai_dc') AS dc, bool_or(metadata_prefix <> 'oai_dc') AS marc
+           FROM record_changes WHERE identifier IS NOT NULL GROUP BY ALL)
+SELECT repo_id, count(*) FILTER (WHERE dc AND NOT marc) AS dc_only, count(*) FILTER (WHERE marc AND NOT dc) AS marc_only,
+       count(*) FILTER (WHERE dc AND marc) AS both
+FROM p GROUP BY repo_id
+"""
+
+GROUP_RECORDS_SQL = f"""
+WITH r AS (SELECT change_id, identifier, CAST({_TS} AS DATE) AS day,
+                  CASE WHEN sets IS NULL OR len(sets) = 0 THEN [CAST(NULL AS VARCHAR)] ELSE list_distinct(sets) END AS s
+           FROM record_changes WHERE {_TS} IS NOT NULL),
+e AS (SELECT change_id, identifier, day, unnest(s) AS setspec FROM r)
+SELECT setspec, day, count(*) AS changes, count(DISTINCT identifier) AS records FROM e GROUP BY ALL
+"""
+
+IDENTIFIER_HYGIENE_SQL = """
+WITH r AS (SELECT identifier, lower(trim(identifier)) AS normalized FROM record_changes WHERE identifier IS NOT NULL)
+SELECT normalized, list_sort(list_distinct(list(identifier))) AS variants, count(*) AS rows
+FROM r GROUP BY normalized HAVING count(DISTINCT identifier) >= 2
+"""
+
+LATE_CHANGES_SQL = f"""
+WITH r AS (SELECT change_id, identifier, metadata_prefix, {_TS} AS ts, received_at FROM record_changes
+           WHERE identifier IS NOT NULL AND {_TS} IS NOT NULL)
+SELECT r.change_id, r.identifier, r.metadata_prefix, count(*) AS newer_rows,
+       CAST(floor(date_diff('microsecond', min(s.received_at), r.received_at) / 1000000.0) AS BIGINT) AS lateness_s
+FROM r JOIN r AS s ON s.identifier = r.identifier AND s.metadata_prefix = r.metadata_prefix
+  AND s.received_at < r.received_at AND s.ts > r.ts
+GROUP BY r.change_id, r.identifier, r.metadata_prefix, r.received_at
+"""
+
+CHANGE_HISTORY_VERSIONS_SQL = f"""
+WITH r AS (SELECT identifier, metadata_prefix, {_TS} AS ts, change_id, deleted FROM record_changes
+           WHERE identifier IS NOT NULL AND {_TS} IS NOT NULL),
+v AS (SELECT identifier, metadata_prefix, ts, arg_max(deleted, change_id) AS deleted FROM r GROUP BY ALL)
+SELECT identifier, metadata_prefix, CAST(row_number() OVER w AS INTEGER) AS version_no, ts AS valid_from,
+       lead(ts) OVER w AS valid_until, deleted
+FROM v WINDOW w AS (PARTITION BY identifier, metadata_prefix ORDER BY ts)
+"""
+
+NORMALIZE_DATESTAMPS_SQL = f"""
+SELECT change_id, {_TS} AS datestamp, strftime({_TS}, '%Y-%m-%dT%H:%M:%SZ') AS canonical,
+       CASE WHEN {_TS} IS NULL THEN NULL WHEN regexp_matches(datestamp, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN 'day'
+            ELSE 'second' END AS granularity
+FROM record_changes
+"""
+
+SELECT_FORMAT_SQL = "SELECT change_id, identifier, repo_id, datestamp, deleted FROM record_changes WHERE metadata_prefix = 'MARC21-xml'"

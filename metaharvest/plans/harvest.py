@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaharvest import session, tables
+from metaharvest.functions.datestamps import duckdb_parse_datestamp
 from metaharvest.operators.sets import distinct_members
 from metaharvest.operators.windows import assign_windows, harvest_windows
 from metaharvest.sources import feed
@@ -231,3 +232,60 @@ def run_batches(spark: SparkSession, folder: str) -> DataFrame:
 def group_changes_by_set(rows: DataFrame) -> DataFrame:
     """Explode each row into its distinct sets (null for none)."""
     return rows.withColumn("setspec", F.explode(distinct_members(F.col("sets"))))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the merges and windows above return.
+
+_TS = duckdb_parse_datestamp("datestamp")
+
+_DC_BATCH = f"""
+SELECT identifier, repo_id, content, sets, {_TS} AS datestamp, metadata_prefix, deleted
+FROM record_changes WHERE metadata_prefix = 'oai_dc' AND identifier IS NOT NULL AND {_TS} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY {_TS} DESC, change_id DESC) = 1
+"""
+
+HARVEST_UPSERT_SQL = f"""
+WITH b AS ({_DC_BATCH})
+SELECT identifier, repo_id, content, sets, datestamp, metadata_prefix, deleted FROM harvested_records
+WHERE identifier NOT IN (SELECT identifier FROM b)
+UNION ALL SELECT identifier, repo_id, content, sets, datestamp, metadata_prefix, deleted FROM b
+"""
+
+CURRENT_SNAPSHOT_SQL = f"""
+SELECT identifier, repo_id, content, sets, datestamp FROM ({HARVEST_UPSERT_SQL}) WHERE NOT deleted
+"""
+
+HARVEST_APPEND_SQL = f"""
+SELECT identifier, repo_id, content, sets, datestamp, metadata_prefix, deleted FROM harvested_records
+UNION ALL
+SELECT identifier, repo_id, content, sets, {_TS}, metadata_prefix, deleted FROM record_changes
+WHERE metadata_prefix = 'oai_dc' AND {_TS} IS NOT NULL
+"""
+
+SET_MEMBERSHIP_CHANGES_SQL = f"""
+WITH b AS ({_DC_BATCH}),
+j AS (SELECT h.identifier,
+             list_distinct(coalesce(b.sets, [])) AS n, list_distinct(coalesce(h.sets, [])) AS o
+      FROM harvested_records h JOIN b ON b.identifier = h.identifier),
+d AS (SELECT identifier, list_sort(list_filter(n, lambda x: NOT list_contains(o, x))) AS added,
+             list_sort(list_filter(o, lambda x: NOT list_contains(n, x))) AS removed FROM j)
+SELECT identifier, added, removed FROM d WHERE len(added) > 0 OR len(removed) > 0
+"""
+
+HARVEST_WINDOWS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT run_id, start_date, end_date,
+         CAST(regexp_extract(lower(page_size), '^\\s*([0-9]+)\\s*([a-z]+)\\s*$', 1) AS BIGINT) AS n,
+         regexp_extract(lower(page_size), '^\\s*([0-9]+)\\s*([a-z]+)\\s*$', 2) AS unit
+  FROM harvest_runs WHERE start_date <= end_date),
+s AS (SELECT run_id, end_date, CASE WHEN unit LIKE 'mon%' THEN to_months(n) WHEN unit LIKE 'hour%' THEN to_hours(n)
+                                    WHEN unit LIKE 'day%' THEN to_days(n) WHEN unit LIKE 'week%' THEN to_days(7 * n)
+                                    WHEN unit LIKE 'year%' THEN to_months(12 * n) WHEN unit LIKE 'min%' THEN to_minutes(n)
+                                    WHEN unit LIKE 'sec%' THEN to_seconds(n) END AS step, start_date
+      FROM p WHERE n > 0),
+b AS (SELECT run_id, 0 AS i, start_date AS t, end_date, step FROM s
+      UNION ALL SELECT run_id, i + 1, t + step, end_date, step FROM b WHERE t + step <= end_date)
+SELECT run_id, CAST(i + 1 AS INTEGER) AS window_no, t AS window_from, t + step AS window_until
+FROM b WHERE t + step <= end_date
+"""

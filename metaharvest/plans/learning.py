@@ -62,17 +62,27 @@ def _current_dc_records(spark: SparkSession, folder: str) -> DataFrame:
     return with_dc.where(F.col("dc.well_formed"))
 
 
-def _subject_model(labelled: DataFrame):
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
-        ]
-    )
-    return pipeline.fit(labelled)
+def _fit(labelled: DataFrame, stages: list):
+    """Index the labels, then fit the feature and model stages.
+
+    The labelled frame is persisted first: feature statistics and every
+    optimiser iteration pass over it, and the payload parsing behind it
+    should run once.  Returns ``(model, labels)``; the model scores rows
+    without a label, as the label indexer is not part of it.
+    """
+    data = labelled.persist()
+    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(data)
+    model = Pipeline(stages=stages).fit(indexer.transform(data))
+    return model, indexer, data
+
+
+def _subject_stages() -> list:
+    return [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
+        IDF(inputCol="tf", outputCol="features"),
+        LogisticRegression(maxIter=30, regParam=0.01, family="multinomial"),
+    ]
 
 
 def _subject_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +95,8 @@ def classify_subject_class(spark: SparkSession, folder: str) -> DataFrame:
     learned from records whose sets carry a ``ddc`` class."""
     data = _subject_data(spark, folder)
     labelled = data.where(F.col("label_text").isNotNull())
-    model = _subject_model(labelled)
-    labels = model.stages[0].labels
+    model, indexer, _ = _fit(labelled, _subject_stages())
+    labels = indexer.labels
     unlabelled = data.where(F.col("label_text").isNull())
     scored = model.transform(unlabelled)
     names = F.array(*[F.lit(x) for x in labels])
@@ -103,8 +113,8 @@ def subject_class_accuracy(spark: SparkSession, folder: str) -> float:
     data = _subject_data(spark, folder).where(F.col("label_text").isNotNull())
     train = data.where(~_holdout(F.col("identifier")))
     test = data.where(_holdout(F.col("identifier")))
-    model = _subject_model(train)
-    scored = model.transform(test)
+    model, indexer, _ = _fit(train, _subject_stages())
+    scored = model.transform(indexer.setHandleInvalid("skip").transform(test))
     row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"] or 0.0)
 
@@ -127,17 +137,13 @@ def _language_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _language_model(labelled: DataFrame):
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True, toLowercase=True),
-            NGram(n=3, inputCol="chars", outputCol="trigrams"),
-            HashingTF(inputCol="trigrams", outputCol="features", numFeatures=1 << 16),
-            NaiveBayes(modelType="multinomial", smoothing=0.5),
-        ]
-    )
-    return pipeline.fit(labelled)
+def _language_stages() -> list:
+    return [
+        RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True, toLowercase=True),
+        NGram(n=3, inputCol="chars", outputCol="trigrams"),
+        HashingTF(inputCol="trigrams", outputCol="features", numFeatures=1 << 16),
+        NaiveBayes(modelType="multinomial", smoothing=0.5),
+    ]
 
 
 def detect_record_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +152,8 @@ def detect_record_language(spark: SparkSession, folder: str) -> DataFrame:
     records that have one."""
     data = _language_data(spark, folder)
     labelled = data.where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    model = _language_model(labelled)
-    labels = model.stages[0].labels
+    model, indexer, _ = _fit(labelled, _language_stages())
+    labels = indexer.labels
     unlabelled = data.where(F.col("label_text").isNull() | (F.col("label_text") == ""))
     scored = model.transform(unlabelled)
     names = F.array(*[F.lit(x) for x in labels])
@@ -162,8 +168,8 @@ def detect_record_language(spark: SparkSession, folder: str) -> DataFrame:
 def language_accuracy(spark: SparkSession, folder: str) -> float:
     """Accuracy of the language model on held-out records with a language."""
     data = _language_data(spark, folder).where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    model = _language_model(data.where(~_holdout(F.col("identifier"))))
-    scored = model.transform(data.where(_holdout(F.col("identifier"))))
+    model, indexer, _ = _fit(data.where(~_holdout(F.col("identifier"))), _language_stages())
+    scored = model.transform(indexer.setHandleInvalid("skip").transform(data.where(_holdout(F.col("identifier")))))
     row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"] or 0.0)
 

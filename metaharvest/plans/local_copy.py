@@ -301,3 +301,91 @@ def sample_records_by_repository(spark: SparkSession, folder: str, fraction: flo
     ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("repo_id").orderBy("_h", "identifier")))
     quota = F.ceil(F.col("n") * F.lit(fraction))
     return ranked.join(sizes, "repo_id").where(F.col("_r") <= quota).select("identifier", "repo_id", "datestamp")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the queries above return.
+
+COUNT_FILTERED_SQL = """
+SELECT repo_id, count(*) AS records, count(*) FILTER (WHERE deleted) AS deleted_records,
+       count(*) FILTER (WHERE content IS NULL) AS without_content
+FROM harvested_records GROUP BY repo_id
+"""
+
+FILTER_DELETED_SQL = "SELECT identifier, repo_id, datestamp FROM harvested_records WHERE NOT deleted"
+
+FILTER_DATE_RANGE_SQL = """
+SELECT identifier, datestamp FROM harvested_records
+WHERE datestamp >= TIMESTAMP '2024-01-01 00:00:00' AND datestamp < TIMESTAMP '2024-02-01 00:00:00'
+"""
+
+FILTER_DATE_EQUAL_SQL = "SELECT identifier, repo_id FROM harvested_records WHERE datestamp = TIMESTAMP '2024-03-01 00:00:00'"
+
+FILTER_SETS_CONTAIN_SQL = (
+    "SELECT identifier, sets FROM harvested_records WHERE list_has_all(sets, ['doc-type:book', 'open_access'])"
+)
+
+FILTER_SETS_OVERLAP_SQL = "SELECT identifier, sets FROM harvested_records WHERE list_has_any(sets, ['ddc:900', 'ddc:900:940'])"
+
+FILTER_SETS_WITHIN_SQL = """
+SELECT identifier, sets FROM harvested_records
+WHERE sets IS NOT NULL AND list_has_all(['doc-type:article', 'ddc:500', 'open_access'], sets)
+"""
+
+FILTER_RESIDUAL_SQL = """
+SELECT identifier, repo_id, deleted FROM harvested_records
+WHERE sets IS NULL OR identifier LIKE '%&%' OR (repo_id IN (2, 3, 5) AND deleted)
+"""
+
+MAP_COLUMNS_SQL = """
+SELECT identifier AS id, content AS xmldoc, sets, datestamp AS updatedate, metadata_prefix AS format,
+       deleted AS status, CAST(NULL AS VARCHAR) AS note
+FROM harvested_records
+"""
+
+LOOKUP_RECORDS_SQL = """
+SELECT identifier, repo_id, content, sets, datestamp, deleted FROM harvested_records
+WHERE identifier IN (SELECT identifier FROM harvest_requests
+                     WHERE verb = 'GetRecord' AND metadata_prefix = 'oai_dc' AND identifier IS NOT NULL)
+"""
+
+JOIN_LOCAL_TABLE_SQL = """
+SELECT h.identifier, h.repo_id, r.repository_name,
+       EXISTS (SELECT 1 FROM record_changes c WHERE c.identifier = h.identifier) AS in_feed
+FROM harvested_records h LEFT JOIN repositories r ON r.repo_id = h.repo_id
+"""
+
+CORRELATED_SET_COUNT_SQL = """
+SELECT s.repo_id, s.setspec, s.setname,
+       (SELECT count(*) FROM harvested_records h
+        WHERE h.repo_id = s.repo_id AND list_contains(h.sets, s.setspec)) AS record_count
+FROM repository_sets s
+"""
+
+JOIN_SET_CONTAINMENT_SQL = """
+SELECT v.repo_id, v.setspec, h.identifier
+FROM repository_sets v JOIN harvested_records h
+  ON h.repo_id = v.repo_id AND h.sets IS NOT NULL AND list_has_all([v.setspec], h.sets)
+"""
+
+SORT_TOP_K_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY setspec, repo_id) AS INTEGER) AS rank, repo_id, setspec
+FROM (SELECT DISTINCT repo_id, setspec FROM repository_sets) ORDER BY setspec, repo_id LIMIT 25
+"""
+
+SET_HIERARCHY_ROLLUP_SQL = """
+WITH d AS (SELECT DISTINCT repo_id, setspec FROM repository_sets),
+m AS (SELECT DISTINCT repo_id, identifier, s FROM (
+        SELECT repo_id, identifier, unnest(sets) AS s FROM harvested_records WHERE NOT deleted))
+SELECT d.repo_id, d.setspec, CAST(len(string_split(d.setspec, ':')) AS INTEGER) AS depth,
+       count(DISTINCT m.identifier) FILTER (WHERE m.s = d.setspec) AS direct_records,
+       count(DISTINCT m.identifier) AS total_records
+FROM d LEFT JOIN m ON m.repo_id = d.repo_id AND (m.s = d.setspec OR starts_with(m.s, d.setspec || ':'))
+GROUP BY d.repo_id, d.setspec
+"""
+
+IMPORT_SETS_SQL = """
+SELECT c.repo_id, c.setspec, h.identifier, h.datestamp, h.deleted
+FROM (SELECT DISTINCT repo_id, setspec FROM repository_sets) c
+JOIN harvested_records h ON h.repo_id = c.repo_id AND list_contains(h.sets, c.setspec)
+"""

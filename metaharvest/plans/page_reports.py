@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaharvest import tables
-from metaharvest.functions.datestamps import parse_datestamp, parse_until
+from metaharvest.functions.datestamps import duckdb_parse_datestamp, parse_datestamp, parse_until
 from metaharvest.operators.chains import chain_pages
 from metaharvest.operators.latest import earliest_by, latest_by
 from metaharvest.sources import pages as P
@@ -375,3 +375,20 @@ def page_harvest_counts(spark: SparkSession, folder: str) -> DataFrame:
     j = keys.join(stored, "identifier", "left")
     return j.agg(F.count_if(F.col("stored").isNull()).alias("inserted"), F.count_if(F.col("stored")).alias("updated"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_FROM_TS = duckdb_parse_datestamp("coalesce(q.from_arg, r.earliest_datestamp)")
+_UNTIL_TS = duckdb_parse_datestamp("q.until_arg")
+
+SCOPE_OVERRIDE_SQL = f"""
+WITH s AS (
+  SELECT q.request_id, coalesce(q.metadata_prefix, 'oai_dc') AS metadata_prefix, q.setspec,
+         {_FROM_TS} AS from_ts,
+         CASE WHEN regexp_matches(q.until_arg, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {_UNTIL_TS} + INTERVAL '23:59:59'
+              ELSE {_UNTIL_TS} END AS until_ts
+  FROM harvest_requests q LEFT JOIN repositories r ON r.repo_id = q.repo_id
+  WHERE q.verb IN ('ListRecords', 'ListIdentifiers'))
+SELECT *, coalesce(from_ts > until_ts, false) AS bad_range FROM s
+"""
