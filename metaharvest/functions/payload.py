@@ -73,6 +73,13 @@ def _strict_document(texts: pd.Series) -> pd.Series:
     )
 
 
+# Parsing is deterministic, but marking the functions otherwise keeps
+# Catalyst from copying them into pushed-down filters, which would parse
+# every payload twice.
+_well_formed = _well_formed.asNondeterministic()
+_strict_document = _strict_document.asNondeterministic()
+
+
 def well_formed(c) -> Column:
     """Whether a payload is a well-formed XML document (a document type
     declaration with an internal subset is allowed); null for null."""
@@ -103,6 +110,9 @@ def _dublin_core(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in DC_TYPE.fields])
 
 
+_dublin_core = _dublin_core.asNondeterministic()
+
+
 def dublin_core(c) -> Column:
     """Dublin Core elements of a payload as a struct.
 
@@ -138,6 +148,9 @@ def _marc(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=MARC_TYPE.fieldNames())
 
 
+_marc = _marc.asNondeterministic()
+
+
 def marc_record(c) -> Column:
     """MARCXML fields of a payload as a struct; ``is_marc`` is false unless
     the payload is a well-formed document with a MARC ``record`` root."""
@@ -149,6 +162,9 @@ def _isbn_candidates(texts: pd.Series) -> pd.Series:
     return pd.Series([xmldoc.isbn_candidates(t) if t is not None else None for t in texts], dtype=object)
 
 
+_isbn_candidates = _isbn_candidates.asNondeterministic()
+
+
 def isbn_candidates(c) -> Column:
     """ISBN candidate texts of a payload (Dublin Core identifiers typed as
     ISBN, MARC 020 $a); null for missing or malformed payloads."""

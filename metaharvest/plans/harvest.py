@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from metaharvest import session, tables
 from metaharvest.functions.datestamps import duckdb_parse_datestamp
+from metaharvest.operators.latest import latest_by
 from metaharvest.operators.sets import distinct_members
 from metaharvest.operators.windows import assign_windows, harvest_windows
 from metaharvest.sources import feed
@@ -35,15 +36,22 @@ def local_copy(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, folder, "harvested_records")
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str = "identifier") -> DataFrame:
-    """Merge ``batch`` (one row per key) into ``target`` by ``key``.
+def upsert(target: DataFrame, batch: DataFrame, key: str = "identifier", order: tuple[str, ...] = ()) -> DataFrame:
+    """Merge ``batch`` into ``target`` by ``key``.
 
-    Every batch key takes the batch row; other target rows stay.  One
-    shuffle by key (the anti join); the union is narrow.
+    Every key present in the batch takes a batch row (the greatest by
+    ``order`` when the batch holds several); other target rows stay.  The
+    target rows and the batch rows go through one grouped ``max_by`` with
+    the source as the first ordering field, so the merge is a single
+    map-side-combined shuffle by key, whatever the batch size.
     """
     cols = [c for c in target.columns if c in batch.columns]
-    kept = target.join(batch.select(key), key, "left_anti")
-    return kept.select(*cols).unionByName(batch.select(*cols))
+    extra = [c for c in order if c not in cols]
+    types = dict(batch.dtypes)
+    t = target.select(*cols, F.lit(0).alias("_source"), *[F.lit(None).cast(types[c]).alias(c) for c in extra])
+    b = batch.select(*cols, F.lit(1).alias("_source"), *extra)
+    merged = latest_by(t.unionByName(b), [key], ["_source", *order])
+    return merged.select(*cols)
 
 
 def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
@@ -65,9 +73,13 @@ def harvest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Batch: per identifier the feed row with the latest parsed datestamp,
     then the greater change_id.  Identifiers compare exactly.
     """
-    batch = feed.dublin_core_batch(spark, folder).drop("change_id")
+    rows = feed.keyed(spark, folder).where(F.col("metadata_prefix") == feed.DUBLIN_CORE)
+    batch = rows.select(
+        "identifier", "repo_id", "content", "sets", F.col("ts").alias("datestamp"), "metadata_prefix", "deleted",
+        "change_id",
+    )
     target = local_copy(spark, folder).select(*COPY_COLUMNS)
-    return upsert(target, batch)
+    return upsert(target, batch, order=("datestamp", "change_id"))
 
 
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,8 +232,6 @@ def run_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows of each keyed run reduced to one row per (run, window,
     identifier): latest datestamp, then greater change_id."""
-    from metaharvest.operators.latest import latest_by
-
     _, src = _windowed_source(spark, folder)
     rows = src.where(F.col("keyed") & F.col("identifier").isNotNull()).select(
         "run_id", "window_no", "identifier", "repo_id", "content", "sets", "ts", "metadata_prefix", "deleted", "change_id"

@@ -360,9 +360,8 @@ def harvest_from_pages(spark: SparkSession, folder: str) -> DataFrame:
         "identifier", "repo_id", "content", "sets", "datestamp", F.lit("oai_dc").alias("metadata_prefix"), "deleted",
         "fetched_at", "position",
     )
-    batch = latest_by(rows, ["identifier"], ["datestamp", "fetched_at", "position"]).select(*COPY_COLUMNS)
     target = tables.read(spark, folder, "harvested_records").select(*COPY_COLUMNS)
-    return upsert(target, batch)
+    return upsert(target, rows, order=("datestamp", "fetched_at", "position"))
 
 
 def page_harvest_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,8 +41,13 @@ def _landed_store(spark, source, parts):
         os.makedirs(tables.table_path(store, name))
 
     def land(i):
+        # The file source takes files in modification-time order; give the
+        # parts increasing times so the feed arrives in change_id order.
         for name, parts_ in files.items():
-            shutil.copy(parts_[i], os.path.join(tables.table_path(store, name), f"part-{i:05d}.parquet"))
+            target = os.path.join(tables.table_path(store, name), f"part-{i:05d}.parquet")
+            shutil.copy(parts_[i], target)
+            stamp = 1_700_000_000 + 60 * i
+            os.utime(target, (stamp, stamp))
 
     return store, land
 
