@@ -299,3 +299,87 @@ b AS (SELECT run_id, 0 AS i, start_date AS t, end_date, step FROM s
 SELECT run_id, CAST(i + 1 AS INTEGER) AS window_no, t AS window_from, t + step AS window_until
 FROM b WHERE t + step <= end_date
 """
+
+
+# ------------------------------------------------------------------ harvest job
+
+
+def _copy_rows_per_run(spark: SparkSession, folder: str, valid_runs: DataFrame) -> DataFrame:
+    """Starting copy of every run: the local records of its repository."""
+    stored = local_copy(spark, folder).select(*COPY_COLUMNS)
+    r = valid_runs.select("run_id", "repo_id", "keyed")
+    return stored.join(r, "repo_id").select("run_id", "keyed", *COPY_COLUMNS)
+
+
+def _commit_dirs(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("commit=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def run_harvest(
+    spark: SparkSession, folder: str, target_root: str, windows_per_commit: int = 100, max_commits: int | None = None
+) -> DataFrame:
+    """Harvest every requested run into its local copy and report counts.
+
+    Runs with ``start_date`` after ``end_date`` are refused and recorded in
+    ``target_root/errors``.  The copies of all runs are merged together,
+    one group of ``windows_per_commit`` consecutive windows at a time: each
+    commit writes ``target_root/commit=G`` (every run's copy after the
+    windows of groups up to G, partitioned by run) and is complete once its
+    success marker exists.  A window's row replaces every column of its key,
+    even when older; keyless runs append, so a rerun of a keyless run
+    duplicates rows.  A restart reads the last complete commit and goes on
+    with the next group, producing the same copies.  Returns the per-window
+    inserted / updated counts plus one total row per run.  ``max_commits``
+    stops after that many new commits (the next call continues).
+    """
+    session.prepare(spark)
+    root = target_root.rstrip("/")
+    rejected_runs(spark, folder).write.mode("overwrite").parquet(f"{root}/errors")
+    from metaharvest.operators.windows import with_page_size
+
+    valid = with_page_size(runs(spark, folder)).where(F.col("start_date") <= F.col("end_date"))
+    windows, src = _windowed_source(spark, folder)
+    rows = src.where(F.col("identifier").isNotNull()).select(
+        "run_id", "window_no", "keyed", "identifier", "repo_id", "content", "sets",
+        F.col("ts").alias("datestamp"), "metadata_prefix", "deleted", "change_id",
+    )
+    max_window = windows.agg(F.max("window_no")).first()[0] or 0
+    groups = (max_window + windows_per_commit - 1) // windows_per_commit
+    done = _commit_dirs(spark, root)
+    start = done[-1] + 1 if done else 0
+    stop = groups if max_commits is None else min(groups, start + max_commits)
+    for g in range(start, stop):
+        if g == 0:
+            previous = _copy_rows_per_run(spark, folder, valid).withColumn("_w", F.lit(0)).withColumn(
+                "change_id", F.lit(None).cast("long")
+            )
+        else:
+            previous = spark.read.parquet(f"{root}/commit={g - 1}")
+        lo, hi = g * windows_per_commit + 1, (g + 1) * windows_per_commit
+        batch = rows.where(F.col("window_no").between(lo, hi)).withColumnRenamed("window_no", "_w")
+        cols = ["run_id", "keyed", *COPY_COLUMNS, "_w", "change_id"]
+        union = previous.select(*cols).unionByName(batch.select(*cols))
+        keyed_part = latest_by(union.where(F.col("keyed")), ["run_id", "identifier"], ["_w", "datestamp", "change_id"])
+        keyless_part = union.where(~F.col("keyed"))
+        merged = keyed_part.select(*cols).unionByName(keyless_part.select(*cols))
+        merged.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/commit={g}")
+    return harvest_counts(spark, folder)
+
+
+def harvested_copies(spark: SparkSession, target_root: str) -> DataFrame:
+    """The run copies of the last complete commit of a harvest job."""
+    done = _commit_dirs(spark, target_root.rstrip("/"))
+    if not done:
+        raise FileNotFoundError(f"no complete commit below {target_root}")
+    copies = spark.read.parquet(f"{target_root.rstrip('/')}/commit={done[-1]}")
+    return copies.select("run_id", *COPY_COLUMNS)
