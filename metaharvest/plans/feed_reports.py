@@ -63,24 +63,41 @@ def orphan_set_references(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _nearest_rank(values: DataFrame, group: str, value: str, pcts: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank percentiles of ``value`` per ``group``.
-
-    The values are first counted per (group, value), which collapses
-    repeats map-side; cumulative counts over the distinct values then give
-    each percentile as the smallest value whose cumulative count reaches
-    ``ceil(p / 100 * n)`` (``p`` in whole percent, compared in integers).
+def _nearest_rank(values: DataFrame, group: str, value: str, pcts: dict[str, int], width: int = 1024) -> DataFrame:
+    """Exact nearest-rank percentiles of an integer ``value`` per ``group``:
+    the smallest value whose rank reaches ``ceil(p / 100 * n)``.
+
+    Two histogram passes instead of a sort of each group: counts per
+    (group, value // width) and a running count over those buckets locate
+    the bucket holding each target rank; only the values of that bucket are
+    then counted exactly.  No task ever sees more than one bucket's
+    distinct values of one group, however large the group.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(group))
+    bucketed = values.select(group, value, F.floor(F.col(value) / F.lit(width)).alias("_k"))
+    hist = bucketed.groupBy(group, "_k").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+    targets = []
+    for name, p in pcts.items():
+        reached = F.col("_cum") * 100 >= F.col("_n") * F.lit(p)
+        t = hist.groupBy(group).agg(
+            F.min(F.when(reached, F.col("_k"))).alias("_k"),
+            F.min(F.when(reached, F.col("_cum") - F.col("_c"))).alias("_before"),
+            F.first("_n").alias("_n"),
+        )
+        targets.append(t.withColumn("_p", F.lit(name)).withColumn("_pct", F.lit(p)))
+    target = targets[0]
+    for t in targets[1:]:
+        target = target.unionByName(t)
+    inside = bucketed.join(target, [group, "_k"]).groupBy(group, "_p", "_pct", "_before", "_n", value).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    within = Window.partitionBy(group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
+    picked = inside.where(F.col("_cum") * 100 >= F.col("_n") * F.col("_pct")).groupBy(group, "_p").agg(
+        F.min(value).alias("_v")
     )
-    aggs = [
-        F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * F.lit(p), F.col(value))).alias(name)
-        for name, p in pcts.items()
-    ]
-    return cum.groupBy(group).agg(*aggs)
+    return picked.groupBy(group).pivot("_p", list(pcts)).agg(F.first("_v"))
 
 
 def harvest_freshness_lag(spark: SparkSession, folder: str) -> DataFrame:

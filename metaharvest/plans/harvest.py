@@ -173,11 +173,14 @@ def window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     windows, src = _windowed_source(spark, folder)
     keyed_src = src.where(F.col("keyed") & F.col("identifier").isNotNull())
-    keys = keyed_src.select("run_id", "repo_id", "window_no", "identifier").distinct()
-    first = keys.groupBy("run_id", "repo_id", "identifier").agg(F.min("window_no").alias("first_window"))
+    # One grouped pass collects the windows each key appears in (bounded by
+    # the run's window count); the first of them is where it can be new.
+    per_key = keyed_src.groupBy("run_id", "repo_id", "identifier").agg(F.collect_set("window_no").alias("wins"))
     stored = local_copy(spark, folder).select("identifier", "repo_id").withColumn("stored", F.lit(True))
-    first = first.join(stored, ["identifier", "repo_id"], "left")
-    flagged = keys.join(first, ["run_id", "repo_id", "identifier"])
+    per_key = per_key.join(stored, ["identifier", "repo_id"], "left")
+    flagged = per_key.select(
+        "run_id", F.explode("wins").alias("window_no"), F.array_min("wins").alias("first_window"), "stored"
+    )
     new_key = (F.col("window_no") == F.col("first_window")) & F.col("stored").isNull()
     keyed_counts = flagged.groupBy("run_id", "window_no").agg(
         F.count_if(new_key).alias("inserted"), F.count_if(~new_key).alias("updated")

@@ -285,22 +285,38 @@ def write_set_slices(df: DataFrame, path: str) -> None:
 
 
 def sample_records_by_repository(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A uniform stratified sample: ``ceil(n * fraction)`` live records of
-    each repository with ``n`` live records.
-
-    Each record gets a seeded hash rank inside its repository; the
-    repository size comes from a grouped count, and the records whose rank
-    is below the quota are kept.  The rank is computed with a window over
-    (repo_id, hash), which Spark sorts by range, not per-key in memory.
+    """A uniform stratified sample: exactly ``ceil(n * fraction)`` of the
+    ``n`` live records of each repository.
+
+    Every record gets a seeded 40-bit hash; the sample of a repository is
+    its ``q`` records with the smallest hashes.  To find them without
+    sorting a whole repository in one task, the hashes are first counted in
+    2^20 buckets per repository; a running count over the (at most 2^20)
+    buckets gives the bucket holding the ``q``-th record; all records below
+    it are taken, and only the records of that one bucket are ranked.
     """
     from pyspark.sql import Window
 
     live = local_copy(spark, folder).where(~F.col("deleted")).select("identifier", "repo_id", "datestamp")
-    sizes = live.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"))
-    keyed = live.withColumn("_h", F.xxhash64(F.lit(seed), "identifier"))
-    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("repo_id").orderBy("_h", "identifier")))
-    quota = F.ceil(F.col("n") * F.lit(fraction))
-    return ranked.join(sizes, "repo_id").where(F.col("_r") <= quota).select("identifier", "repo_id", "datestamp")
+    hashed = live.withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), "identifier"), F.lit(1 << 40))).withColumn(
+        "_b", F.shiftright("_h", 20)
+    )
+    hist = hashed.groupBy("repo_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("repo_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy("repo_id"))
+    )
+    hist = hist.withColumn("_q", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
+    cut = hist.where(F.col("_cum") >= F.col("_q")).groupBy("repo_id").agg(
+        F.min_by(F.struct(F.col("_b").alias("b"), (F.col("_q") - F.col("_cum") + F.col("_c")).alias("take")), "_b").alias("cut")
+    ).select("repo_id", "cut.b", "cut.take")
+    j = hashed.join(cut, "repo_id")
+    below = j.where(F.col("_b") < F.col("b"))
+    edge = j.where(F.col("_b") == F.col("b"))
+    ranked = edge.withColumn("_r", F.row_number().over(Window.partitionBy("repo_id").orderBy("_h", "identifier")))
+    picked = ranked.where(F.col("_r") <= F.col("take"))
+    cols = ["identifier", "repo_id", "datestamp"]
+    return below.select(*cols).unionByName(picked.select(*cols))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what

@@ -133,7 +133,10 @@ def fetch_requests(requests: DataFrame, repositories: DataFrame, fetch: Fetch |
         F.coalesce("connect_retry", F.lit(DEFAULT_CONNECT_RETRY)).alias("retries"),
     )
     work = requests.join(repos, "repo_id").where(F.col("url").rlike("^(?i)https?://"))
-    work = work.repartition(F.col("repo_id"))
+    # An explicit partition count keeps adaptive execution from merging
+    # the endpoints back into a few serial tasks.
+    parts = max(1, requests.sparkSession.sparkContext.defaultParallelism)
+    work = work.repartition(parts, F.col("repo_id"))
     fn = fetch or http_post
 
     def run(frames):
@@ -150,5 +153,5 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Issue every recorded harvest request to its repository and land the
     response pages (offline, every attempt lands as a failed page)."""
     return fetch_requests(
-        tables.read(spark, folder, "harvest_requests"), tables.read(spark, folder, "repositories"), backoff_s=0.5
+        tables.read(spark, folder, "harvest_requests"), tables.read(spark, folder, "repositories"), backoff_s=0.2
     )
