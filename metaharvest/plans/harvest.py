@@ -163,36 +163,47 @@ def _windowed_source(spark: SparkSession, folder: str):
     return windows, assign_windows(src, windows, "ts")
 
 
-def window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Inserted and updated counts for every window of every valid run.
+def _counts(spark: SparkSession, folder: str):
+    """Inserted / updated counts per (run, window) and per run, in one pass.
 
     Keyed runs count one row per identifier and window: inserted when the
     window is the first of the run to carry the key and the run's starting
     copy (local records of its repository) lacks it, updated otherwise.
-    Keyless runs insert every source row.  Windows without rows give 0, 0.
+    Keyless runs insert every source row.  The feed is read, windowed and
+    aggregated once; a ``rollup`` yields the run totals alongside.
     """
     windows, src = _windowed_source(spark, folder)
-    keyed_src = src.where(F.col("keyed") & F.col("identifier").isNotNull())
-    # One grouped pass collects the windows each key appears in (bounded by
-    # the run's window count); the first of them is where it can be new.
-    per_key = keyed_src.groupBy("run_id", "repo_id", "identifier").agg(F.collect_set("window_no").alias("wins"))
+    rows = src.where(F.col("identifier").isNotNull())
+    per_window = rows.groupBy("run_id", "repo_id", "keyed", "identifier", "window_no").agg(F.count(F.lit(1)).alias("n"))
+    # The windows a key appears in are bounded by the run's window count.
+    per_key = per_window.groupBy("run_id", "repo_id", "keyed", "identifier").agg(
+        F.collect_list(F.struct("window_no", "n")).alias("w"), F.min("window_no").alias("first_window")
+    )
     stored = local_copy(spark, folder).select("identifier", "repo_id").withColumn("stored", F.lit(True))
     per_key = per_key.join(stored, ["identifier", "repo_id"], "left")
-    flagged = per_key.select(
-        "run_id", F.explode("wins").alias("window_no"), F.array_min("wins").alias("first_window"), "stored"
-    )
-    new_key = (F.col("window_no") == F.col("first_window")) & F.col("stored").isNull()
-    keyed_counts = flagged.groupBy("run_id", "window_no").agg(
-        F.count_if(new_key).alias("inserted"), F.count_if(~new_key).alias("updated")
-    )
-    keyless = src.where(~F.col("keyed") & F.col("identifier").isNotNull())
-    keyless_counts = keyless.groupBy("run_id", "window_no").agg(
-        F.count(F.lit(1)).alias("inserted"), F.lit(0).cast("long").alias("updated")
-    )
-    counts = keyed_counts.unionByName(keyless_counts)
-    out = windows.select("run_id", "window_no", "window_from", "window_until").join(
-        counts, ["run_id", "window_no"], "left"
+    ex = per_key.select("run_id", "keyed", "first_window", "stored", F.explode("w").alias("e"))
+    new_key = ((F.col("e.window_no") == F.col("first_window")) & F.col("stored").isNull()).cast("long")
+    inserted = F.when(F.col("keyed"), new_key).otherwise(F.col("e.n"))
+    updated = F.when(F.col("keyed"), F.lit(1) - new_key).otherwise(F.lit(0))
+    counts = (
+        ex.select("run_id", F.col("e.window_no").alias("window_no"), inserted.alias("i"), updated.alias("u"))
+        .rollup("run_id", "window_no")
+        .agg(F.sum("i").cast("long").alias("inserted"), F.sum("u").cast("long").alias("updated"), F.grouping("window_no").alias("_total"))
+        .where(F.col("run_id").isNotNull())
     )
+    return windows, counts
+
+
+def window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted and updated counts for every window of every valid run;
+    windows without source rows give 0, 0."""
+    windows, counts = _counts(spark, folder)
+    return _per_window(windows, counts)
+
+
+def _per_window(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    per = counts.where(F.col("_total") == 0).drop("_total")
+    out = windows.select("run_id", "window_no", "window_from", "window_until").join(per, ["run_id", "window_no"], "left")
     return out.select(
         "run_id",
         "window_no",
@@ -210,18 +221,18 @@ def harvest_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def harvest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-window counts plus one total row per run (null bounds)."""
-    per_window = window_counts(spark, folder)
-    totals = per_window.groupBy("run_id").agg(
-        F.sum("inserted").cast("long").alias("inserted"), F.sum("updated").cast("long").alias("updated")
-    )
+    windows, counts = _counts(spark, folder)
+    per_window = _per_window(windows, counts).drop("window_no")
+    valid = runs(spark, folder).where(F.col("start_date") <= F.col("end_date")).select("run_id")
+    totals = valid.join(counts.where(F.col("_total") == 1).select("run_id", "inserted", "updated"), "run_id", "left")
     totals = totals.select(
         "run_id",
         F.lit(None).cast("timestamp_ntz").alias("window_from"),
         F.lit(None).cast("timestamp_ntz").alias("window_until"),
-        "inserted",
-        "updated",
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+        F.coalesce("updated", F.lit(0)).cast("long").alias("updated"),
     )
-    return per_window.drop("window_no").unionByName(totals)
+    return per_window.unionByName(totals)
 
 
 def run_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
