@@ -167,9 +167,27 @@ def scan_headers(spark: SparkSession, folder: str, prefix: str = "oai_dc") -> Da
 
 def limit_scan(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Some ``n`` records (entity-decoded identifier and page) of usable
-    ListRecords pages; each record once."""
-    items = P.usable_items(spark, folder, "headers", ("ListRecords",))
-    return items.select("response_id", "identifier").limit(n)
+    ListRecords pages, each record once, without reading every page.
+
+    The scan stays narrow (parse, filter, explode; no shuffle), so Spark's
+    limit reads partitions incrementally and stops early.  Pages landed
+    twice are removed among the rows taken; if that leaves fewer than ``n``
+    records while more exist, the limit is doubled and the scan repeated.
+    """
+    pages = P.parse_pages(P.responses(spark, folder).select("response_id", "http_status", "body"), "headers")
+    items = pages.where(P.is_usable(("ListRecords",))).select("response_id", F.explode("items").alias("item"))
+    items = items.select("response_id", F.col("item.position").alias("position"), F.col("item.identifier").alias("identifier"))
+    want = n
+    while True:
+        taken = items.limit(want).collect()
+        seen = {}
+        for r in taken:
+            seen.setdefault((r.response_id, r.position), r.identifier)
+        if len(seen) >= n or len(taken) < want:
+            break
+        want *= 2
+    rows = [(rid, ident) for (rid, _), ident in sorted(seen.items())[:n]]
+    return spark.createDataFrame(rows, "response_id long, identifier string")
 
 
 def import_repository(spark: SparkSession, folder: str, prefix: str = "oai_dc") -> DataFrame:

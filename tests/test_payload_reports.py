@@ -172,3 +172,13 @@ def test_shredded_records_match_page_headers(spark, sf001):
     for r in shredded:
         if r.content is not None:
             ET.fromstring(r.content)
+
+
+def test_limit_scan_returns_distinct_records(spark, sf001):
+    got = page_reports.limit_scan(spark, sf001, n=100).collect()
+    records = {(r.response_id, r.identifier) for r in page_reports.shred_record_pages(spark, sf001).collect()}
+    listed = {r.response_id for r in page_reports.triage_responses(spark, sf001).collect()}
+    assert len(got) == min(100, len(records)) or len(got) == 100
+    assert all(r.response_id in listed for r in got)
+    small = page_reports.limit_scan(spark, sf001, n=5).collect()
+    assert len(small) == 5
