@@ -26,6 +26,9 @@ STATUS_EMPTY = "empty_stop"
 STATUS_LOOP = "loop"
 STATUS_BROKEN = "broken"
 
+# Doubling rounds between two lineage cuts.
+CHECKPOINT_EVERY = 3
+
 
 def chain_pages(pages: DataFrame) -> DataFrame:
     """Order the pages of every request chain.
@@ -78,14 +81,18 @@ def chain_pages(pages: DataFrame) -> DataFrame:
         "response_id", F.col("next_id").alias("to"), F.col("item_count").cast("long").alias("items")
     ).checkpoint()
     jumps = [jump]
-    for _ in range(1, levels + 1):
+    for level in range(1, levels + 1):
         prev = jumps[-1]
         nxt = prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.response_id"))
         jump = nxt.select(
             F.col("a.response_id").alias("response_id"),
             F.col("b.to").alias("to"),
             (F.col("a.items") + F.col("b.items")).alias("items"),
-        ).where(F.col("to").isNotNull()).checkpoint()
+        ).where(F.col("to").isNotNull())
+        # Each level joins the previous one twice; cutting the lineage every
+        # few levels keeps plans small without a checkpoint per round.
+        if level % CHECKPOINT_EVERY == 0 or level == levels:
+            jump = jump.checkpoint()
         jumps.append(jump)
 
     # Enumerate each chain from its first page, highest jump first.
@@ -100,7 +107,9 @@ def chain_pages(pages: DataFrame) -> DataFrame:
             (F.col("pos") + F.lit(1 << k)).alias("pos"),
             (F.col("items_before") + F.col("items")).alias("items_before"),
         ).where(F.col("response_id").isNotNull())
-        path = path.unionByName(moved).checkpoint()
+        path = path.unionByName(moved)
+        if k % CHECKPOINT_EVERY == 0:
+            path = path.checkpoint()
 
     # Cut each chain before the first page it revisits.
     first_seen = path.groupBy("request_id", "response_id").agg(F.min("pos").alias("first_pos"))
