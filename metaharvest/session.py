@@ -19,11 +19,25 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Defaults applied only where the session does not set them: response
+# pages can be tens of kilobytes each, so Arrow batches to the Python
+# parsers are kept at 1,000 rows to bound worker memory, and streaming
+# state (deduplication keys, window counts) lives in RocksDB rather than
+# on the JVM heap.
+DEFAULT_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs expect (idempotent)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
     return spark
 
 
