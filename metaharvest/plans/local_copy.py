@@ -39,13 +39,16 @@ def map_columns(records: DataFrame, mapping: dict[str, str | None], types: dict[
 
     ``mapping`` maps each output column to a record field, or to ``None``
     for an unmapped column, which is null in every row (typed from
-    ``types``, default string).  A mapping without any bound column returns
+    ``types``, default string); a bound column given a type in ``types``
+    must have the field's type.  A mapping without any bound column returns
     no rows, as there is nothing to read.
     """
     types = types or {}
     for name, field in mapping.items():
         if field is not None and field not in RECORD_FIELDS:
             raise ValueError(f"column {name!r}: unknown record field {field!r}")
+        if field is not None and name in types and types[name] != FIELD_TYPES[field]:
+            raise TypeError(f"column {name!r} of type {types[name]} cannot hold {field} ({FIELD_TYPES[field]})")
     cols = [
         F.col(field).alias(name) if field is not None else F.lit(None).cast(types.get(name, "string")).alias(name)
         for name, field in mapping.items()

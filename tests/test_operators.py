@@ -86,3 +86,18 @@ def test_url_normalisation(spark):
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "u string")
     assert [r.n for r in df.select(normalize_url(F.col("u")).alias("n")).collect()] == [c[1] for c in cases]
+
+
+def test_column_mapping_checks_and_unmapped_tables(spark, sf001):
+    import pytest
+
+    from metaharvest.plans.local_copy import local_copy, map_columns
+
+    records = local_copy(spark, sf001)
+    with pytest.raises(ValueError):
+        map_columns(records, {"x": "title"})
+    with pytest.raises(TypeError):
+        map_columns(records, {"x": "datestamp"}, {"x": "string"})
+    assert map_columns(records, {"foo": None}).count() == 0
+    typed = map_columns(records, {"id": "identifier", "n": None}, {"n": "bigint"})
+    assert dict(typed.dtypes) == {"id": "string", "n": "bigint"}
