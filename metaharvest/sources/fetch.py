@@ -41,7 +41,8 @@ PAGE_SCHEMA = T.StructType(
 )
 
 # A fetch function takes (url, form fields, timeout seconds) and returns
-# (http status or None, content type, body text, error message).
+# (http status or None, content type, body text, error message) and may
+# add a fifth item: the server's Retry-After delay in seconds.
 Fetch = Callable[[str, dict, float], tuple]
 
 
@@ -56,7 +57,10 @@ def http_post(url: str, form: dict, timeout: float) -> tuple:
             return resp.status, resp.headers.get("Content-Type"), body, None
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-        return exc.code, exc.headers.get("Content-Type") if exc.headers else None, body, str(exc)
+        headers = exc.headers or {}
+        retry_after = headers.get("Retry-After")
+        delay = float(retry_after) if retry_after and retry_after.strip().isdigit() else None
+        return exc.code, headers.get("Content-Type"), body, str(exc), delay
     except (urllib.error.URLError, OSError, ValueError) as exc:
         return None, None, None, str(exc)
 
@@ -81,7 +85,8 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
 
     A failed attempt (no answer, HTTP error, malformed page) is landed and
     retried with the same token up to ``retries`` times with exponential
-    backoff; a token already sent ends the chain to avoid loops.
+    backoff, or after the server's ``Retry-After`` delay; a token already
+    sent ends the chain to avoid loops.
     """
     url = row["url"]
     timeout = float(row["timeout"])
@@ -93,7 +98,9 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
         form = request_form(row) if token is None else {"verb": row["verb"], "resumptionToken": token}
         parsed = None
         for attempt in range(retries + 1):
-            status, ctype, body, error = fetch(url, form, timeout)
+            answer = fetch(url, form, timeout)
+            status, ctype, body, error = answer[:4]
+            retry_after = answer[4] if len(answer) > 4 else None
             pages.append(
                 {
                     "request_id": row["request_id"],
@@ -112,7 +119,8 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
                     break
             parsed = None
             if attempt < retries:
-                time.sleep(backoff_s * (2**attempt))
+                # Exponential backoff, or the delay the server asked for.
+                time.sleep(retry_after if retry_after is not None else backoff_s * (2**attempt))
         if parsed is None or parsed["has_error"]:
             break
         nxt = parsed["token"]

@@ -75,3 +75,24 @@ def test_windows_partition_the_range(spark):
     )
     assert df.rdd.getNumPartitions() == 3
     assert sorted(r.identifier for r in df.collect()) == ["r1", "r2", "r3"]
+
+
+def test_fetch_chain_retries_then_follows_tokens():
+    from metaharvest.sources.fetch import fetch_chain
+
+    p1 = _page("ListRecords", "<ListRecords>" + _record("a", "2024-01-01", "A") + "<resumptionToken>t</resumptionToken></ListRecords>")
+    p2 = _page("ListRecords", "<ListRecords>" + _record("b", "2024-01-02", "B") + "</ListRecords>")
+    calls = []
+
+    def fetch(url, form, timeout):
+        calls.append(dict(form))
+        if form.get("resumptionToken") == "t" and len(calls) == 2:
+            return 503, "text/html", "<html>busy</html>", "busy", 0
+        return 200, "text/xml", p2 if "resumptionToken" in form else p1, None
+
+    row = {"request_id": 7, "url": "https://repo.example/oai", "verb": "ListRecords", "metadata_prefix": "oai_dc",
+           "setspec": None, "from_arg": None, "until_arg": None, "identifier": None, "timeout": 5, "retries": 2}
+    pages = fetch_chain(row, fetch, backoff_s=0)
+    assert [(p["request_token"], p["http_status"]) for p in pages] == [(None, 200), ("t", 503), ("t", 200)]
+    assert calls[0] == {"verb": "ListRecords", "metadataPrefix": "oai_dc"}
+    assert calls[1] == {"verb": "ListRecords", "resumptionToken": "t"}
