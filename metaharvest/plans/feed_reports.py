@@ -191,16 +191,25 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that arrived after a newer version of the same record.
 
     A row is late when an earlier arrival of the same (identifier, format)
-    carries a newer datestamp.  The running maximum datestamp over strictly
-    earlier arrivals flags late rows with one sort per record key; only the
-    flagged rows are then paired with the earlier, newer rows of their key
-    to count them and find the first one's arrival.
+    carries a newer datestamp.  The newest datestamp among earlier arrivals
+    is a running maximum in arrival order, computed per arrival-hour bucket
+    (a running maximum over the record's buckets plus one within the
+    bucket), so no task sorts a whole record's history.  Only the late rows
+    are then paired with the earlier, newer rows of their record to count
+    them and find the first one's arrival.
     """
     rows = feed.keyed(spark, folder).select("change_id", "identifier", "metadata_prefix", "ts", "received_at")
     key = ["identifier", "metadata_prefix"]
-    rows = rows.withColumn("_at", _epoch_micros(F.col("received_at")))
-    before = Window.partitionBy(*key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = rows.withColumn("_max_before", F.max("ts").over(before))
+    rows = rows.withColumn("_at", _epoch_micros(F.col("received_at"))).withColumn(
+        "_hour", F.date_trunc("HOUR", "received_at")
+    )
+    hist = rows.groupBy(*key, "_hour").agg(F.max("ts").alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_max_before_bucket", F.max("_bucket_max").over(earlier_buckets)).drop("_bucket_max")
+    earlier_in_bucket = Window.partitionBy(*key, "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    flagged = rows.join(hist, [*key, "_hour"]).withColumn(
+        "_max_before", F.greatest(F.col("_max_before_bucket"), F.max("ts").over(earlier_in_bucket))
+    )
     late = flagged.where(F.col("_max_before") > F.col("ts")).select(
         "change_id", *key, F.col("ts").alias("r_ts"), F.col("received_at").alias("r_at")
     )
@@ -216,16 +225,29 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
 def change_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Versions per (identifier, format): each distinct datestamp is one
     version, valid until the next; the greatest change_id decides the
-    deletion flag of a datestamp seen several times."""
+    deletion flag of a datestamp seen several times.
+
+    A record may have millions of versions, so versions are not numbered
+    by one window over the whole record: they are counted per hour bucket,
+    a running count over the record's buckets gives each bucket's offset
+    (and the next bucket's first datestamp), and only the versions inside
+    one bucket are ranked together.
+    """
     rows = feed.keyed(spark, folder).select("identifier", "metadata_prefix", "ts", "change_id", "deleted")
-    versions = latest_by(rows, ["identifier", "metadata_prefix", "ts"], ["change_id"])
-    w = Window.partitionBy("identifier", "metadata_prefix").orderBy("ts")
-    return versions.select(
+    key = ["identifier", "metadata_prefix"]
+    versions = latest_by(rows, [*key, "ts"], ["change_id"]).withColumn("_hour", F.date_trunc("HOUR", "ts"))
+    hist = versions.groupBy(*key, "_hour").agg(F.count(F.lit(1)).alias("_c"), F.min("ts").alias("_first"))
+    buckets = Window.partitionBy(*key).orderBy("_hour")
+    hist = hist.withColumn("_offset", F.sum("_c").over(buckets.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c"))
+    hist = hist.withColumn("_next", F.lead("_first").over(buckets)).drop("_c", "_first")
+    inside = Window.partitionBy(*key, "_hour").orderBy("ts")
+    j = versions.join(hist, [*key, "_hour"])
+    return j.select(
         "identifier",
         "metadata_prefix",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("_offset") + F.row_number().over(inside)).cast("int").alias("version_no"),
         F.col("ts").alias("valid_from"),
-        F.lead("ts").over(w).alias("valid_until"),
+        F.coalesce(F.lead("ts").over(inside), F.col("_next")).alias("valid_until"),
         "deleted",
     )
 
