@@ -45,19 +45,21 @@ def similar_pairs(
     sig = sets.where(F.size(tokens) > 0).select(
         key, tokens, *extra, minhash_signature(F.col(tokens), bands * rows).alias("_mh")
     )
-    banded = sig.select(
-        key,
-        *extra,
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("_mh", b * rows + 1, rows)))
-        ).alias("band", "bucket"),
+    band_hashes = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("_mh", b * rows + 1, rows))
     )
-    a = banded.select(*[F.col(c).alias(c + "_a") for c in [key, *extra]], "band", "bucket")
-    b = banded.select(*[F.col(c).alias(c + "_b") for c in [key, *extra]], "band", "bucket")
+    hashed = sig.select(key, *extra, band_hashes.alias("_bh"))
+    banded = hashed.select(key, *extra, "_bh", F.posexplode("_bh").alias("band", "bucket"))
+    a = banded.select(*[F.col(c).alias(c + "_a") for c in [key, *extra, "_bh"]], "band", "bucket")
+    b = banded.select(*[F.col(c).alias(c + "_b") for c in [key, *extra, "_bh"]], "band", "bucket")
     cand = a.join(b, ["band", "bucket"]).where(F.col(key + "_a") < F.col(key + "_b"))
     if group:
         cand = cand.where(F.col(group + "_a") != F.col(group + "_b"))
-    cand = cand.select(F.col(key + "_a").alias("key_a"), F.col(key + "_b").alias("key_b")).distinct()
+    # A pair colliding in several bands is kept only in the first of them,
+    # so each candidate leaves the join once.
+    first_band = F.array_position(F.zip_with("_bh_a", "_bh_b", lambda x, y: x == y), True)
+    cand = cand.where(first_band == F.col("band") + 1)
+    cand = cand.select(F.col(key + "_a").alias("key_a"), F.col(key + "_b").alias("key_b"))
     toks = sets.select(F.col(key).alias("_k"), F.col(tokens).alias("_t"))
     j = cand.join(toks.withColumnRenamed("_k", "key_a").withColumnRenamed("_t", "t_a"), "key_a").join(
         toks.withColumnRenamed("_k", "key_b").withColumnRenamed("_t", "t_b"), "key_b"
