@@ -1,8 +1,9 @@
 """Learned reports: subject class, record language and volume anomalies.
 
-Models are Spark ML pipelines trained on the labelled part of the data
-and applied to the rest, so training (distributed gradient or count
-aggregation) and scoring run on the executors.  Every model also reports
+Models are Spark ML pipelines (hashed token or character-trigram counts
+and multinomial naive Bayes) trained on the labelled part of the data and
+applied to the rest; training is one distributed count aggregation and
+scoring runs on the executors.  Every model also reports
 its accuracy on a held-out split (records chosen by a hash of their
 identifier, so the split is stable).
 """
@@ -10,8 +11,8 @@ identifier, so the split is stable).
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +80,8 @@ def _fit(labelled: DataFrame, stages: list):
 def _subject_stages() -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(maxIter=30, regParam=0.01, family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
+        NaiveBayes(modelType="multinomial", smoothing=1.0),
     ]
 
 
