@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from metaharvest import tables
 from metaharvest.functions import payload
+from metaharvest.functions.identifiers import strip_whitespace
 from metaharvest.functions.datestamps import (
     canonical_datestamp,
     datestamp_granularity,
@@ -175,7 +176,7 @@ def identifier_hygiene(spark: SparkSession, folder: str) -> DataFrame:
     normalised value sees one row per raw identifier."""
     rows = feed.changes(spark, folder).where(F.col("identifier").isNotNull())
     raw = rows.groupBy("identifier").agg(F.count(F.lit(1)).alias("n"))
-    norm = F.lower(F.regexp_replace(F.col("identifier"), r"^\s+|\s+$", ""))
+    norm = F.lower(strip_whitespace(F.col("identifier")))
     g = raw.groupBy(norm.alias("normalized")).agg(
         F.array_sort(F.collect_list("identifier")).alias("variants"), F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("_v"),

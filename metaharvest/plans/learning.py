@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from metaharvest import tables
 from metaharvest.functions import payload
+from metaharvest.functions.identifiers import strip_whitespace
 from metaharvest.plans import harvest
 from metaharvest.sources import feed
 
@@ -133,7 +134,7 @@ def _language_data(spark: SparkSession, folder: str) -> DataFrame:
         "identifier",
         "repo_id",
         F.lower(text).alias("text"),
-        F.lower(F.trim(F.try_element_at("dc.languages", F.lit(1)))).alias("label_text"),
+        F.lower(strip_whitespace(F.try_element_at("dc.languages", F.lit(1)))).alias("label_text"),
     )
 
 
