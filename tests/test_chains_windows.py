@@ -74,8 +74,8 @@ def test_month_windows_clamp_and_accumulate(spark):
 
 
 def _serial_counts(spark, folder):
-    """Replay every run window by window in plain Python, as the reference
-    loop does, from the small tables."""
+    """Replay every run window by window in plain Python, as a serial
+    harvest loop would, from the small tables."""
     runs = [r.asDict() for r in harvest.runs(spark, folder).collect()]
     windows = [r.asDict() for r in harvest.harvest_windows_report(spark, folder).collect()]
     rows = [r.asDict() for r in feed.dated(spark, folder).where(F.col("identifier").isNotNull()).collect()]
