@@ -109,8 +109,8 @@ def retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ shredding
 
 
-def _record_items(spark: SparkSession, folder: str, want: str, verbs=None) -> DataFrame:
-    items = P.usable_items(spark, folder, want, verbs)
+def _record_items(spark: SparkSession, folder: str, want: str, verbs=None, requests: DataFrame | None = None) -> DataFrame:
+    items = P.usable_items(spark, folder, want, verbs, requests)
     return items.withColumn("datestamp", parse_datestamp("datestamp_raw"))
 
 
@@ -141,8 +141,8 @@ def scan_records(
     optional set and inclusive datestamp bounds (a day-only ``until``
     covers that whole day).  One row per (identifier, datestamp), the
     latest fetched copy winning."""
-    items = _record_items(spark, folder, "records", ("ListRecords",))
     reqs = _requests(spark, folder).where((F.col("verb") == "ListRecords") & (F.col("metadata_prefix") == prefix))
+    items = _record_items(spark, folder, "records", ("ListRecords",), reqs)
     j = items.join(reqs.select("request_id", "repo_id", "metadata_prefix"), "request_id")
     if setspec is not None:
         j = j.where(F.array_contains("sets", F.lit(setspec)))
@@ -159,8 +159,8 @@ def scan_records(
 
 def scan_headers(spark: SparkSession, folder: str, prefix: str = "oai_dc") -> DataFrame:
     """Distinct record headers of one format from landed ListIdentifiers pages."""
-    items = _record_items(spark, folder, "headers", ("ListIdentifiers",))
     reqs = _requests(spark, folder).where((F.col("verb") == "ListIdentifiers") & (F.col("metadata_prefix") == prefix))
+    items = _record_items(spark, folder, "headers", ("ListIdentifiers",), reqs)
     j = items.join(reqs.select("request_id", "repo_id", "metadata_prefix"), "request_id")
     return j.select("identifier", "datestamp", "sets", "deleted", "metadata_prefix", "repo_id").distinct()
 
@@ -200,9 +200,10 @@ def import_repository(spark: SparkSession, folder: str, prefix: str = "oai_dc")
         .select("repo_id")
         .distinct()
     )
-    items = _record_items(spark, folder, "records", ("ListRecords",))
     reqs = _requests(spark, folder).where(F.col("metadata_prefix") == prefix).select("request_id", "repo_id", "metadata_prefix")
-    j = items.join(reqs, "request_id").join(offering, "repo_id", "left_semi")
+    reqs = reqs.join(offering, "repo_id", "left_semi")
+    items = _record_items(spark, folder, "records", ("ListRecords",), reqs)
+    j = items.join(reqs, "request_id")
     rows = j.select("repo_id", "identifier", "datestamp", "sets", "deleted", "content", "metadata_prefix", "fetched_at", "response_id", "position")
     latest = latest_by(rows, ["repo_id", "identifier", "datestamp"], ["fetched_at", "response_id", "position"])
     return latest.select("repo_id", "identifier", "datestamp", "sets", "deleted", "content", "metadata_prefix")
@@ -371,8 +372,8 @@ def harvest_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     latest fetch, then later position), merged by identifier."""
     from metaharvest.plans.harvest import COPY_COLUMNS, upsert
 
-    items = _record_items(spark, folder, "records")
     reqs = _requests(spark, folder).where(F.col("metadata_prefix") == "oai_dc").select("request_id", "repo_id")
+    items = _record_items(spark, folder, "records", requests=reqs)
     j = items.join(reqs, "request_id").where(F.col("identifier").isNotNull() & F.col("datestamp").isNotNull())
     rows = j.select(
         "identifier", "repo_id", "content", "sets", "datestamp", F.lit("oai_dc").alias("metadata_prefix"), "deleted",

@@ -208,14 +208,22 @@ def triaged(spark: SparkSession, folder: str, want: str = "none") -> DataFrame:
     return parsed.withColumn("status", status).withColumn("status_code", code)
 
 
-def usable_items(spark: SparkSession, folder: str, want: str, verbs=None) -> DataFrame:
+def usable_items(
+    spark: SparkSession, folder: str, want: str, verbs=None, requests: DataFrame | None = None
+) -> DataFrame:
     """One row per list item of every usable page answering ``verbs``.
 
     Keeps the page columns (``response_id``, ``request_id``,
-    ``request_token``, ``fetched_at``) next to the item fields.
+    ``request_token``, ``fetched_at``) next to the item fields.  With
+    ``requests``, only pages of those requests are parsed: the semi join
+    runs before parsing (a broadcast when the requests are few), so page
+    bodies of other requests are never parsed.
     """
     verbs = verbs or VERBS_OF[want]
-    pages = parse_pages(responses(spark, folder).drop("content_type"), want)
+    landed = responses(spark, folder).drop("content_type")
+    if requests is not None:
+        landed = landed.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    pages = parse_pages(landed, want)
     pages = pages.where(is_usable(verbs)).dropDuplicates(["response_id"])
     items = pages.select(
         "response_id", "request_id", "request_token", "fetched_at", "verb", F.explode("items").alias("item")
