@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 from collections import defaultdict
 
@@ -14,7 +16,9 @@ from metaharvest.sources import feed
 from metaharvest.streaming import feed_streams
 
 
-def test_sessions_split_only_on_gaps_over_thirty_minutes(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_sessions_split_only_on_gaps_over_thirty_minutes(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     rows = tables.read(spark, sf001, "record_changes").select("repo_id", "received_at", "identifier").collect()
     per_repo = defaultdict(list)
     for r in rows:
@@ -40,7 +44,9 @@ def test_sessions_split_only_on_gaps_over_thirty_minutes(spark, sf001):
     assert got == want
 
 
-def test_host_item_roots_brute_force(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_host_item_roots_brute_force(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     current = feed.current_marc(spark, sf001, per_format=False).select(
         "identifier", "repo_id", "marc.control_001", "marc.control_003", "marc.host_links"
     ).collect()
@@ -85,7 +91,9 @@ def test_host_item_roots_brute_force(spark, sf001):
             assert got[k][1] == depth
 
 
-def test_page_bookkeeping_brute_force(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_page_bookkeeping_brute_force(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     pages = {r.response_id: r for r in tables.read(spark, sf001, "oai_responses").collect()}
     outcome = {}
     for rid, r in pages.items():

@@ -3,6 +3,8 @@ the same rows, and approximate reports against their stated error bounds."""
 
 from __future__ import annotations
 
+import pytest
+
 import math
 import re
 import xml.etree.ElementTree as ET
@@ -38,7 +40,9 @@ def _live_dc(spark, folder):
     return live
 
 
-def test_extract_dublin_core_brute_force(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_extract_dublin_core_brute_force(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     got = {r.change_id: r for r in payload_reports.extract_dublin_core(spark, sf001).collect()}
     rows = feed.changes(spark, sf001).where("metadata_prefix = 'oai_dc' AND content IS NOT NULL").collect()
     want = {}
@@ -60,7 +64,9 @@ def test_extract_dublin_core_brute_force(spark, sf001):
         assert (g.title, g.creators, g.subjects, g.date, g.language, g.dc_identifiers) == w
 
 
-def test_top_creators_and_languages_brute_force(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_top_creators_and_languages_brute_force(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     live = _live_dc(spark, sf001)
     counts = Counter()
     langs = Counter()
@@ -76,7 +82,9 @@ def test_top_creators_and_languages_brute_force(spark, sf001):
     assert got_langs == dict(langs)
 
 
-def test_cluster_shared_identifiers_brute_force(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_cluster_shared_identifiers_brute_force(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     live = _live_dc(spark, sf001)
     parent = {i: i for i in live}
 
@@ -163,7 +171,9 @@ def test_sample_sizes_per_repository(spark, sf001):
     assert got == {k: math.ceil(v / 100) for k, v in live.items()}
 
 
-def test_shredded_records_match_page_headers(spark, sf001):
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_shredded_records_match_page_headers(spark, request, store_name):
+    sf001 = request.getfixturevalue(store_name)
     shredded = page_reports.shred_record_pages(spark, sf001).collect()
     triage = {r.response_id: r for r in page_reports.triage_responses(spark, sf001).collect()}
     per_page = Counter(r.response_id for r in shredded)
