@@ -109,3 +109,19 @@ def test_shred_pages_stream_counts_pages_once(spark, sf001, split_store):
     assert rows_of_spark(got.select("response_id", "position", "identifier", "datestamp")) == rows_of_spark(
         want.select("response_id", "position", "identifier", "datestamp")
     )
+
+
+def test_stateful_streams_survive_a_restart(spark, sf001):
+    store, land = _landed_store(spark, sf001, 2)
+    dedup_root = tempfile.mkdtemp(prefix="run-stream-")
+    hourly_root = tempfile.mkdtemp(prefix="run-stream-")
+    land(0)
+    feed_streams.stream_dedup_deliveries(spark, store, root=dedup_root)
+    feed_streams.stream_hourly_set_changes(spark, store, root=hourly_root)
+    land(1)
+    dedup = feed_streams.stream_dedup_deliveries(spark, store, root=dedup_root)
+    hourly = feed_streams.stream_hourly_set_changes(spark, store, root=hourly_root)
+    once_dedup = feed_streams.stream_dedup_deliveries(spark, sf001)
+    once_hourly = feed_streams.stream_hourly_set_changes(spark, sf001)
+    assert rows_of_spark(dedup) == rows_of_spark(once_dedup)
+    assert rows_of_spark(hourly) == rows_of_spark(once_hourly)
