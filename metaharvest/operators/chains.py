@@ -54,7 +54,6 @@ def chain_pages(pages: DataFrame) -> DataFrame:
         )
         .select("request_id", "request_token", "a.response_id", "a.token", "a.item_count")
     )
-    answers = answers.checkpoint()
 
     # One step: where the page leads, or why it stops.
     targets = answers.where(F.col("request_token").isNotNull()).select(
@@ -64,6 +63,7 @@ def chain_pages(pages: DataFrame) -> DataFrame:
     step = answers.join(targets, ["request_id", "token"], "left")
     step = step.select(
         "request_id",
+        "request_token",
         "response_id",
         "item_count",
         F.when(continues, F.col("next_id")).alias("next_id"),
@@ -79,7 +79,7 @@ def chain_pages(pages: DataFrame) -> DataFrame:
     # jumps[k]: page 2^k steps ahead and the items on the 2^k pages from here.
     jump = step.select(
         "response_id", F.col("next_id").alias("to"), F.col("item_count").cast("long").alias("items")
-    ).checkpoint()
+    )
     jumps = [jump]
     for level in range(1, levels + 1):
         prev = jumps[-1]
@@ -96,7 +96,7 @@ def chain_pages(pages: DataFrame) -> DataFrame:
         jumps.append(jump)
 
     # Enumerate each chain from its first page, highest jump first.
-    path = answers.where(F.col("request_token").isNull()).select(
+    path = step.where(F.col("request_token").isNull()).select(
         "request_id", "response_id", F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("items_before")
     )
     for k in range(levels, -1, -1):
