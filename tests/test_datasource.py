@@ -96,3 +96,30 @@ def test_fetch_chain_retries_then_follows_tokens():
     assert [(p["request_token"], p["http_status"]) for p in pages] == [(None, 200), ("t", 503), ("t", 200)]
     assert calls[0] == {"verb": "ListRecords", "metadataPrefix": "oai_dc"}
     assert calls[1] == {"verb": "ListRecords", "resumptionToken": "t"}
+
+
+def test_discovery_of_several_repositories(spark):
+    from metaharvest.sources import discovery
+
+    ident = _page("Identify", "<Identify><repositoryName>R</repositoryName><granularity>YYYY-MM-DD</granularity></Identify>")
+    sets1 = _page("ListSets", "<ListSets><set><setSpec>a</setSpec><setName>A</setName></set><resumptionToken>n</resumptionToken></ListSets>")
+    sets2 = _page("ListSets", "<ListSets><set><setSpec>b</setSpec><setName>B</setName></set></ListSets>")
+    fmts = _page("ListMetadataFormats", "<ListMetadataFormats><metadataFormat><metadataPrefix>oai_dc</metadataPrefix>"
+                 "<schema>s</schema><metadataNamespace>n</metadataNamespace></metadataFormat></ListMetadataFormats>")
+
+    # Made-up repository answers for the test.
+    def fetch(url, form, timeout):
+        if "one.example" not in url:
+            return None, None, None, "unreachable"
+        if form.get("resumptionToken") == "n":
+            return 200, "text/xml", sets2, None
+        return 200, "text/xml", {"Identify": ident, "ListSets": sets1, "ListMetadataFormats": fmts}[form["verb"]], None
+
+    repos = spark.createDataFrame(
+        [(1, "https://one.example/oai", 5, 0), (2, "https://two.example/oai", 5, 0)],
+        "repo_id long, base_url string, connect_timeout int, connect_retry int",
+    )
+    out = discovery.discover(repos, fetch, backoff_s=0)
+    assert sorted((r.repo_id, r.setspec, r.setname) for r in out["sets"].collect()) == [(1, "a", "A"), (1, "b", "B")]
+    assert [(r.repo_id, r.metadata_prefix) for r in out["formats"].collect()] == [(1, "oai_dc")]
+    assert sorted((r.position, r.name) for r in out["identity"].collect()) == [(1, "repositoryName"), (2, "granularity")]
