@@ -89,6 +89,14 @@ def ship_package(spark: SparkSession) -> None:
         root_dir=os.path.dirname(package_dir),
         base_dir=os.path.basename(package_dir),
     )
+    if not sc.master.startswith("local"):
+        # On a cluster the archive goes to the shared folder, so executors
+        # fetch it from there rather than from the driver machine.
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(new_location(spark, "package") + "/metaharvest.zip")
+        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), target)
+        archive = target.toString()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
