@@ -397,3 +397,46 @@ def harvested_copies(spark: SparkSession, target_root: str) -> DataFrame:
         raise FileNotFoundError(f"no complete commit below {target_root}")
     copies = spark.read.parquet(f"{target_root.rstrip('/')}/commit={done[-1]}")
     return copies.select("run_id", *COPY_COLUMNS)
+
+_RUN_SOURCE = f"""
+SELECT r.run_id, r.repo_id, r.keyed, c.identifier, {_TS} AS ts
+FROM harvest_runs r JOIN record_changes c ON c.repo_id = r.repo_id AND c.metadata_prefix = r.metadata_prefix
+WHERE r.start_date <= r.end_date AND {_TS} IS NOT NULL AND (r.setspec IS NULL OR list_contains(c.sets, r.setspec))
+"""
+
+RUN_WINDOW_GAPS_SQL = f"""
+WITH w AS (SELECT * FROM ({HARVEST_WINDOWS_SQL})), s AS ({_RUN_SOURCE})
+SELECT w.run_id, w.window_from, w.window_until FROM w
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.run_id = w.run_id AND s.ts >= w.window_from AND s.ts < w.window_until)
+"""
+
+_WINDOW_COUNTS = f"""
+WITH w AS (SELECT * FROM ({HARVEST_WINDOWS_SQL})),
+m AS (SELECT w.run_id, w.window_no, s.repo_id, s.keyed, s.identifier FROM w
+      JOIN ({_RUN_SOURCE}) s ON s.run_id = w.run_id AND s.ts >= w.window_from AND s.ts < w.window_until
+      WHERE s.identifier IS NOT NULL),
+k AS (SELECT run_id, identifier, min(window_no) AS first_w FROM m GROUP BY ALL),
+f AS (SELECT m.*, (m.window_no = k.first_w AND h.identifier IS NULL) AS new_key FROM m
+      JOIN k ON k.run_id = m.run_id AND k.identifier = m.identifier
+      LEFT JOIN (SELECT DISTINCT identifier, repo_id FROM harvested_records) h
+        ON h.identifier = m.identifier AND h.repo_id = m.repo_id),
+c AS (SELECT run_id, window_no,
+             CASE WHEN bool_and(keyed) THEN count(DISTINCT identifier) FILTER (WHERE new_key) ELSE count(*) END AS inserted,
+             CASE WHEN bool_and(keyed) THEN count(DISTINCT identifier) - count(DISTINCT identifier) FILTER (WHERE new_key)
+                  ELSE 0 END AS updated
+      FROM f GROUP BY run_id, window_no)
+SELECT w.run_id, w.window_from, w.window_until, CAST(coalesce(c.inserted, 0) AS BIGINT) AS inserted,
+       CAST(coalesce(c.updated, 0) AS BIGINT) AS updated
+FROM w LEFT JOIN c ON c.run_id = w.run_id AND c.window_no = w.window_no
+"""
+
+HARVEST_TABLE_SQL = _WINDOW_COUNTS
+
+HARVEST_COUNTS_SQL = f"""
+WITH t AS ({_WINDOW_COUNTS})
+SELECT * FROM t
+UNION ALL
+SELECT r.run_id, CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP),
+       CAST(coalesce(sum(t.inserted), 0) AS BIGINT), CAST(coalesce(sum(t.updated), 0) AS BIGINT)
+FROM harvest_runs r LEFT JOIN t ON t.run_id = r.run_id WHERE r.start_date <= r.end_date GROUP BY r.run_id
+"""
