@@ -440,3 +440,5 @@ SELECT r.run_id, CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP),
        CAST(coalesce(sum(t.inserted), 0) AS BIGINT), CAST(coalesce(sum(t.updated), 0) AS BIGINT)
 FROM harvest_runs r LEFT JOIN t ON t.run_id = r.run_id WHERE r.start_date <= r.end_date GROUP BY r.run_id
 """
+
+REJECTED_RUNS_SQL = "SELECT run_id, 'start_date is after end_date' AS error FROM harvest_runs WHERE start_date > end_date"

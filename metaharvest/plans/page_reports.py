@@ -410,3 +410,8 @@ WITH s AS (
   WHERE q.verb IN ('ListRecords', 'ListIdentifiers'))
 SELECT *, coalesce(from_ts > until_ts, false) AS bad_range FROM s
 """
+
+REFUSED_IMPORTS_SQL = """
+SELECT repo_id, 'repository does not offer metadata format oai_dc' AS error FROM repositories
+WHERE repo_id NOT IN (SELECT repo_id FROM repository_formats WHERE metadata_prefix = 'oai_dc')
+"""
