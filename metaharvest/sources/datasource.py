@@ -1,7 +1,8 @@
 """``spark.read.format("oai")``: read a repository directly as a DataFrame.
 
 Options: ``url`` (http or https, required), ``metadataPrefix`` (required),
-``set``, ``from``, ``until`` (the default scope), ``window`` (an interval
+``set`` (one set, or several separated by commas: one request per set),
+``from``, ``until`` (the default scope), ``window`` (an interval
 such as ``1 day``: the time range is cut into one input partition per
 window, fetched in parallel), ``headersOnly`` (``true`` reads
 ListIdentifiers without payloads), ``connect_timeout`` and
@@ -67,10 +68,11 @@ def _fmt(ts: dt.datetime) -> str:
 
 
 class _Window(InputPartition):
-    def __init__(self, start, until, identifier=None):
+    def __init__(self, start, until, identifier=None, setspec=None):
         self.start = start
         self.until = until
         self.identifier = identifier
+        self.setspec = setspec
 
 
 class OaiDataSource(DataSource):
@@ -134,13 +136,14 @@ class OaiReader(DataSourceReader):
         # Windows are half-open [start, end); the last one ends just after
         # the inclusive upper bound.
         end = self.until + dt.timedelta(microseconds=1) if self.until is not None else None
+        sets = [s.strip() for s in self.options.get("set", "").split(",") if s.strip()] or [None]
         m = _INTERVAL.match(self.options.get("window", ""))
         if not m or self.start is None or end is None:
-            return [_Window(self.start, end)]
+            return [_Window(self.start, end, setspec=s) for s in sets]
         step = dt.timedelta(seconds=int(m.group(1)) * _SECONDS[m.group(2).lower()])
         out, t = [], self.start
         while t < end:
-            out.append(_Window(t, min(t + step, end)))
+            out.extend(_Window(t, min(t + step, end), setspec=s) for s in sets)
             t += step
         return out
 
@@ -159,7 +162,7 @@ class OaiReader(DataSourceReader):
             "url": opts["url"],
             "verb": verb,
             "metadata_prefix": opts["metadataprefix"],
-            "setspec": None if partition.identifier else opts.get("set"),
+            "setspec": partition.setspec,
             "from_arg": _fmt(partition.start) if partition.start else None,
             "until_arg": _fmt(partition.until - dt.timedelta(microseconds=1)) if partition.until else None,
             "identifier": partition.identifier,
@@ -185,6 +188,19 @@ class OaiReader(DataSourceReader):
                     yield (item["identifier"], item["content"], item["sets"], ts, opts["metadataprefix"], item["deleted"])
 
 
+def read_repository(spark: SparkSession, url: str, metadata_prefix: str, sets=None, **options):
+    """Read a repository with the ``oai`` source; with several ``sets`` the
+    per-set answers are merged so a record listed in two sets appears once."""
+    register(spark)
+    reader = spark.read.format("oai").option("url", url).option("metadataPrefix", metadata_prefix)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    if sets:
+        reader = reader.option("set", ",".join(sets))
+    df = reader.load()
+    return df.dropDuplicates(["identifier", "datestamp"]) if sets and len(sets) > 1 else df
+
+
 def _safe_ts(text):
     try:
         return _parse_ts(text)

@@ -123,3 +123,15 @@ def test_discovery_of_several_repositories(spark):
     assert sorted((r.repo_id, r.setspec, r.setname) for r in out["sets"].collect()) == [(1, "a", "A"), (1, "b", "B")]
     assert [(r.repo_id, r.metadata_prefix) for r in out["formats"].collect()] == [(1, "oai_dc")]
     assert sorted((r.position, r.name) for r in out["identity"].collect()) == [(1, "repositoryName"), (2, "granularity")]
+
+
+def test_several_sets_are_read_once_each_and_merged(spark):
+    p1 = _page("ListRecords", "<ListRecords>" + _record("a", "2024-01-01", "A", ["x", "y"]) + "</ListRecords>")
+    p2 = _page("ListRecords", "<ListRecords>" + _record("a", "2024-01-01", "A", ["x", "y"]) +
+               _record("b", "2024-01-02", "B", ["y"]) + "</ListRecords>")
+    path = _replay_file([
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "set": "x"}, p1),
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "set": "y"}, p2),
+    ])
+    df = datasource.read_repository(spark, "https://repo.example/oai", "oai_dc", sets=["x", "y"], replay=path)
+    assert sorted(r.identifier for r in df.collect()) == ["a", "b"]
