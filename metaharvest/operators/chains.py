@@ -73,8 +73,11 @@ def chain_pages(pages: DataFrame) -> DataFrame:
         .alias("stop"),
     ).checkpoint()
 
+    # Positions 0 .. 2^(levels+1)-1 are enumerated; a chain revisits a page
+    # at the latest at position n (its number of pages), so that range
+    # must exceed n.
     longest = step.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
-    levels = max(1, int(longest).bit_length())
+    levels = max(0, int(longest).bit_length() - 1)
 
     # jumps[k]: page 2^k steps ahead and the items on the 2^k pages from here.
     jump = step.select(

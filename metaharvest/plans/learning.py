@@ -69,13 +69,14 @@ def _fit(labelled: DataFrame, stages: list):
 
     The labelled frame is persisted first: feature statistics and every
     optimiser iteration pass over it, and the payload parsing behind it
-    should run once.  Returns ``(model, labels)``; the model scores rows
+    should run once.  Returns ``(model, indexer)``; the model scores rows
     without a label, as the label indexer is not part of it.
     """
     data = labelled.persist()
     indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(data)
     model = Pipeline(stages=stages).fit(indexer.transform(data))
-    return model, indexer, data
+    data.unpersist()
+    return model, indexer
 
 
 def _subject_stages() -> list:
@@ -96,7 +97,7 @@ def classify_subject_class(spark: SparkSession, folder: str) -> DataFrame:
     learned from records whose sets carry a ``ddc`` class."""
     data = _subject_data(spark, folder)
     labelled = data.where(F.col("label_text").isNotNull())
-    model, indexer, _ = _fit(labelled, _subject_stages())
+    model, indexer = _fit(labelled, _subject_stages())
     labels = indexer.labels
     unlabelled = data.where(F.col("label_text").isNull())
     scored = model.transform(unlabelled)
@@ -114,7 +115,7 @@ def subject_class_accuracy(spark: SparkSession, folder: str) -> float:
     data = _subject_data(spark, folder).where(F.col("label_text").isNotNull())
     train = data.where(~_holdout(F.col("identifier")))
     test = data.where(_holdout(F.col("identifier")))
-    model, indexer, _ = _fit(train, _subject_stages())
+    model, indexer = _fit(train, _subject_stages())
     scored = model.transform(indexer.setHandleInvalid("skip").transform(test))
     row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"] or 0.0)
@@ -153,7 +154,7 @@ def detect_record_language(spark: SparkSession, folder: str) -> DataFrame:
     records that have one."""
     data = _language_data(spark, folder)
     labelled = data.where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    model, indexer, _ = _fit(labelled, _language_stages())
+    model, indexer = _fit(labelled, _language_stages())
     labels = indexer.labels
     unlabelled = data.where(F.col("label_text").isNull() | (F.col("label_text") == ""))
     scored = model.transform(unlabelled)
@@ -169,7 +170,7 @@ def detect_record_language(spark: SparkSession, folder: str) -> DataFrame:
 def language_accuracy(spark: SparkSession, folder: str) -> float:
     """Accuracy of the language model on held-out records with a language."""
     data = _language_data(spark, folder).where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
-    model, indexer, _ = _fit(data.where(~_holdout(F.col("identifier"))), _language_stages())
+    model, indexer = _fit(data.where(~_holdout(F.col("identifier"))), _language_stages())
     scored = model.transform(indexer.setHandleInvalid("skip").transform(data.where(_holdout(F.col("identifier")))))
     row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"] or 0.0)

@@ -24,7 +24,7 @@ def test_language_model_separates_made_up_languages(spark):
     data = _texts(spark)
     train = data.where(F.abs(F.xxhash64("identifier")) % 100 >= 20)
     test = data.where(F.abs(F.xxhash64("identifier")) % 100 < 20)
-    model, indexer, _ = learning._fit(train, learning._language_stages())
+    model, indexer = learning._fit(train, learning._language_stages())
     scored = model.transform(indexer.transform(test))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.95
@@ -32,7 +32,7 @@ def test_language_model_separates_made_up_languages(spark):
 
 def test_subject_model_separates_made_up_classes(spark):
     data = _texts(spark).withColumn("label_text", F.concat(F.lit("ddc:"), F.col("label_text")))
-    model, indexer, _ = learning._fit(data, learning._subject_stages())
+    model, indexer = learning._fit(data, learning._subject_stages())
     scored = model.transform(indexer.transform(data))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.95
