@@ -100,7 +100,8 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, want: str = "none") -> DataFrame:
-    """Parse the ``body`` of every page; keeps all other columns.
+    """Parse the ``body`` of every page answered with HTTP 200 (other pages
+    are errors whatever they say); keeps all other columns.
 
     Adds the envelope columns (``well_formed``, ``verb``, ``has_error``,
     ``error_code``, ``token``, ``complete_list_size``, ``item_count``) and,
@@ -124,10 +125,14 @@ def parse_pages(pages: DataFrame, want: str = "none") -> DataFrame:
 
         for batch in batches:
             bodies = batch.column(batch.schema.get_field_index("body")).to_pylist()
+            # A page answered with another HTTP status is an error whatever
+            # its body says, so its body is not parsed.
+            status_at = batch.schema.get_field_index("http_status")
+            statuses = batch.column(status_at).to_pylist() if status_at >= 0 else [200] * len(bodies)
             cols = {n: [] for n in ("well_formed", "verb", "has_error", "error_code", "token", "complete_list_size", "item_count")}
             items_col = []
-            for body in bodies:
-                parsed = _x.parse_page(body, want if item_keys is not None else "none")
+            for body, http in zip(bodies, statuses):
+                parsed = _x.parse_page(body if http == 200 else None, want if item_keys is not None else "none")
                 for n in cols:
                     cols[n].append(parsed[n])
                 if item_keys is not None:
