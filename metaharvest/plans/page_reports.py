@@ -149,7 +149,12 @@ def scan_records(
     if start is not None:
         j = j.where(F.col("datestamp") >= parse_datestamp(F.lit(start)))
     if until is not None:
-        j = j.where(F.col("datestamp") <= parse_until(F.lit(until)))
+        bound = parse_datestamp(F.lit(until))
+        if len(until.strip()) == 10:
+            # A day-only bound covers the whole day, fractions of a second included.
+            j = j.where(F.col("datestamp") < bound + F.expr("INTERVAL 1 DAY"))
+        else:
+            j = j.where(F.col("datestamp") <= bound)
     rows = j.select(
         "identifier", "datestamp", "content", "sets", "metadata_prefix", "deleted", "repo_id", "fetched_at", "position"
     )

@@ -192,3 +192,16 @@ def test_limit_scan_returns_distinct_records(spark, sf001):
     assert all(r.response_id in listed for r in got)
     small = page_reports.limit_scan(spark, sf001, n=5).collect()
     assert len(small) == 5
+
+
+def test_scan_records_scope(spark, sf001):
+    everything = page_reports.scan_records(spark, sf001).collect()
+    stamps = sorted(r.datestamp for r in everything if r.datestamp is not None)
+    day = stamps[len(stamps) // 2].date()
+    start = day.isoformat()
+    scoped = page_reports.scan_records(spark, sf001, start=start, until=start).collect()
+    want = [r for r in everything if r.datestamp is not None and r.datestamp.date() == day]
+    assert sorted(r.identifier for r in scoped) == sorted(r.identifier for r in want)
+    in_set = page_reports.scan_records(spark, sf001, setspec="open_access").collect()
+    assert all("open_access" in (r.sets or []) for r in in_set)
+    assert len(in_set) == sum("open_access" in (r.sets or []) for r in everything)
