@@ -232,8 +232,10 @@ def write_repository_tables(df: DataFrame, path: str) -> None:
 
 
 def _discovery(spark: SparkSession, folder: str, want: str) -> DataFrame:
-    items = P.usable_items(spark, folder, want)
-    reqs = _requests(spark, folder).select("request_id", "repo_id")
+    """Items of usable discovery pages with the repository of their request;
+    only pages of requests with the matching verb are parsed."""
+    reqs = _requests(spark, folder).where(F.col("verb").isin(*P.VERBS_OF[want])).select("request_id", "repo_id")
+    items = P.usable_items(spark, folder, want, requests=reqs)
     return items.join(reqs, "request_id")
 
 
