@@ -101,3 +101,42 @@ def test_column_mapping_checks_and_unmapped_tables(spark, sf001):
     assert map_columns(records, {"foo": None}).count() == 0
     typed = map_columns(records, {"id": "identifier", "n": None}, {"n": "bigint"})
     assert dict(typed.dtypes) == {"id": "string", "n": "bigint"}
+
+
+def _python_datestamp(text):
+    """Independent reading of a datestamp: day form, or day, T or blank,
+    time, optional fraction (kept to microseconds), optional Z."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?Z?)?", text)
+    if not m or not text.isascii():
+        return None
+    y, mo, d, hh, mi, ss, frac = m.groups()
+    try:
+        return dt.datetime(
+            int(y), int(mo), int(d), int(hh or 0), int(mi or 0), int(ss or 0), int((frac or "0")[:6].ljust(6, "0"))
+        )
+    except ValueError:
+        return None
+
+
+def test_datestamp_parser_matches_independent_reading(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["2024", "2023", "0999", "-", "01", "02", "13", "29", "30", "31", "T", " ", "t", "00", "23", "24", "59",
+              "60", ":", ".", "5", "123456789", "Z", "z", "+01:00", ""]
+    samples = []
+    for _ in range(300):
+        y, m, d = rng.choice(["2024", "2023", "1999"]), f"{rng.randint(0, 13):02d}", f"{rng.randint(0, 32):02d}"
+        base = f"{y}-{m}-{d}"
+        if rng.random() < 0.6:
+            base += rng.choice(["T", " ", "t"]) + f"{rng.randint(0, 24):02d}:{rng.randint(0, 60):02d}:{rng.randint(0, 60):02d}"
+            base += rng.choice(["", "", ".5", ".123456789", "."]) + rng.choice(["", "Z", "Z", "+01:00", "z"])
+        samples.append(base)
+    samples += ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 8))) for _ in range(300)]
+    df = spark.createDataFrame([(s,) for s in samples], "d string")
+    got = [r.ts for r in df.select(parse_datestamp("d").alias("ts")).collect()]
+    assert got == [_python_datestamp(s) for s in samples]
