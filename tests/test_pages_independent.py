@@ -75,3 +75,49 @@ def test_triage_and_shredding_match_elementtree(spark, request, store_name):
             else:
                 assert _tree_key(ET.fromstring(row.content)) == _tree_key(payload)
     assert set(records) == seen_records
+
+
+@pytest.mark.parametrize("store_name", ["sf001", "odd"])
+def test_page_chains_match_a_serial_walk(spark, request, store_name):
+    from metaharvest.functions import xmldoc
+
+    folder = request.getfixturevalue(store_name)
+    verbs = {r.request_id: r.verb for r in tables.read(spark, folder, "harvest_requests").collect()
+             if r.verb in ("ListRecords", "ListIdentifiers", "ListSets")}
+    answers = {}
+    for r in tables.read(spark, folder, "oai_responses").collect():
+        if r.request_id not in verbs or r.http_status != 200:
+            continue
+        parsed = xmldoc.parse_page(r.body, "none")
+        if not parsed["well_formed"] or parsed["has_error"] or parsed["verb"] != verbs[r.request_id]:
+            continue
+        key = (r.request_id, r.request_token)
+        cand = (r.fetched_at, r.response_id, parsed["token"], parsed["item_count"])
+        if key not in answers or cand[:2] < answers[key][:2]:
+            answers[key] = cand
+    want = []
+    for req in verbs:
+        if (req, None) not in answers:
+            continue
+        rows, sent, token, status = [], set(), None, None
+        while True:
+            _, rid, nxt, items = answers[(req, token)]
+            rows.append((req, len(rows) + 1, rid, items))
+            if items == 0:
+                status = "empty_stop"
+                break
+            if not nxt:
+                status = "complete"
+                break
+            if nxt in sent:
+                status = "loop"
+                break
+            if (req, nxt) not in answers:
+                status = "broken"
+                break
+            sent.add(nxt)
+            token = nxt
+        want += [row + (status,) for row in rows]
+    got = [(r.request_id, r.page_no, r.response_id, r.item_count, r.chain_status)
+           for r in page_reports.order_page_chains(spark, folder).collect()]
+    assert sorted(got) == sorted(want)
