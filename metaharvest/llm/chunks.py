@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 #: Characters of text cut into chunks at a time.
-GROUP = 1 << 20
+GROUP = 1 << 22
 #: Longer chunks are encoded anew each time rather than kept.
 LONG = 100
 
@@ -31,48 +31,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 class ChunkTable:
     """A table from chunks to what ``encode`` makes of them.
 
-    Holds at most ``most`` chunks besides the ``fixed`` ones; beyond that it
-    starts afresh, which costs time but never changes a result.
+    Holds about ``most`` chunks besides the ``fixed`` ones, the ones used
+    last.  Forgetting costs time but never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], fixed: dict[str, Any] | None = None, most: int = 250_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], fixed: dict[str, Any] | None = None, most: int = 300_000) -> None:
         self._encode, self._fixed, self._most = encode, fixed or {}, most
-        self._known = dict(self._fixed)
-
-    def lookup(self, chunks: list[str]) -> list[Any]:
-        """The value of each chunk, in order."""
-        if missing := list(set(chunks).difference(self._known)):
-            if len(self._known) - len(self._fixed) + len(missing) > self._most:
-                self._known = dict(self._fixed)
-                missing = list(set(chunks).difference(self._known))
-            self._known.update(zip(missing, self._encode(missing), strict=True))
-        found = list(map(self._known.__getitem__, chunks))
-        for chunk in missing:
-            if len(chunk) > LONG:
-                del self._known[chunk]
+        self._recent: dict[str, Any] = {}
+        self._older: dict[str, Any] = {}
+
+    def __call__(self, distinct: set[str]) -> dict[str, Any]:
+        """The values of a set of chunks."""
+        found, missing = {}, []
+        for table in (self._fixed, self._recent, self._older):
+            missing = []
+            for chunk in distinct:
+                if chunk in table:
+                    found[chunk] = table[chunk]
+                else:
+                    missing.append(chunk)
+            if table is self._older:
+                break
+            distinct = missing
+        if len(self._recent) > self._most // 2:
+            self._older, self._recent = self._recent, {}
+        found.update(zip(missing, self._encode(missing), strict=True))
+        self._recent.update((chunk, found[chunk]) for chunk in distinct if len(chunk) <= LONG)
         return found
 
 
-def encode_texts(texts: Iterable[str | None], cut: Callable[[str], list[str]], table: ChunkTable) -> Iterator[list[Any]]:
-    """The chunk values of each text, looked up for many texts at once.
-    A missing text is treated as an empty one."""
+def encode_texts(
+    texts: Iterable[str | None], cut: Callable[[str], list[str]], values: Callable[[set[str]], dict[str, Any]]
+) -> Iterator[Iterator[Any]]:
+    """The chunk values of each text, to be read before the next text's.
+
+    Texts are cut and looked up in groups, each distinct chunk of a group
+    once.  A missing text is treated as an empty one.
+    """
     waiting: list[list[str]] = []
     size = 0
     for text in texts:
         waiting.append(cut(text or ""))
         size += len(text or "")
         if size >= GROUP:
-            yield from _look_up(waiting, table)
+            yield from _look_up(waiting, values)
             waiting, size = [], 0
-    yield from _look_up(waiting, table)
+    yield from _look_up(waiting, values)
 
 
-def _look_up(texts: list[list[str]], table: ChunkTable) -> Iterator[list[Any]]:
-    values = table.lookup([chunk for chunks in texts for chunk in chunks])
-    end = 0
+def _look_up(texts: list[list[str]], values: Callable[[set[str]], dict[str, Any]]) -> Iterator[Iterator[Any]]:
+    table = values(set().union(*texts))
     for chunks in texts:
-        start, end = end, end + len(chunks)
-        yield values[start:end]
+        yield map(table.__getitem__, chunks)
 
 
 def id_bytes(ids: list[int]) -> bytes:

@@ -9,9 +9,9 @@ most as many pieces as tokens, so it always fits one row.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,38 +29,45 @@ NEARLY_FULL = 8
 #: A round that removes a smaller share of the sequences is the last one.
 WORTHWHILE = 0.002
 
-_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_SIMPLE = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
 _TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+#: Byte-level tokenizers spell bytes as letters: printable bytes as
+#: themselves, the others by code points from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 MEMBER = "struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint, offset: bigint>"
 
 
-def _encoder(content: bytes) -> chunks.ChunkTable:
-    """A table from words to their token ids.
+def cut(text: str) -> list[str]:
+    """Parts of a text that the tokenizer encodes independently.
 
-    Words of common letters and signs are lower-cased and split by pattern
-    first, as the tokenizer would do, so that each of their parts is encoded
-    once; all others go to the tokenizer as they are.
+    A text of common letters and signs is lower-cased and split by pattern,
+    as the tokenizer would do.  Any other text is split into its words only.
     """
-    import tokenizers
+    if _SIMPLE.fullmatch(text) and "<|" not in text:  # which may start a special token
+        return _TOKEN.findall(text.lower())
+    return text.replace("\n", " ").split(" ")
 
-    whole = tokenizers.Tokenizer.from_buffer(content)
-    rules = json.loads(content)
-    specials = [x["content"] for x in rules["added_tokens"]]
-    byte_level = next(x for x in rules["pre_tokenizer"]["pretokenizers"] if x["type"] == "ByteLevel")
-    part = tokenizers.Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "pre_tokenizer": byte_level, "added_tokens": []}))
 
-    def encode(tokenizer, words: list[str]) -> list[bytes]:
-        return [chunks.id_bytes(x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+@lru_cache(maxsize=1)  # kept by a worker from task to task
+def _token_table(content: bytes) -> chunks.ChunkTable:
+    """The token ids of parts of texts.  A part that is one token of the split
+    pattern goes straight to the tokenizer's model, any other one through
+    the whole tokenizer."""
+    import tokenizers
 
-    parts = chunks.ChunkTable(lambda words: encode(part, words), most=700_000)
+    whole = tokenizers.Tokenizer.from_buffer(content)
+    model = whole.model
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        simple = [bool(_SIMPLE.fullmatch(w)) and not any(s in w for s in specials) for w in words]
-        split = chunks.encode_texts([w.lower() for w, ok in zip(words, simple, strict=True) if ok], _TOKEN.findall, parts)
-        others = iter(encode(whole, [w for w, ok in zip(words, simple, strict=True) if not ok]))
-        return [b"".join(next(split)) if ok else next(others) for ok in simple]
+    def encode(parts: list[str]) -> Iterator[bytes]:
+        for part in parts:
+            if _TOKEN.fullmatch(part):
+                letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                yield chunks.id_bytes([token.id for token in model.tokenize(letters)])
+            else:
+                yield chunks.id_bytes(whole.encode(part, add_special_tokens=False).ids)
 
-    return chunks.ChunkTable(encode_words, {"": b""}, most=250_000)
+    return chunks.ChunkTable(encode, most=600_000)
 
 
 def token_ids(text: Column, content: bytes, separator: int = 0) -> Column:
@@ -70,9 +77,9 @@ def token_ids(text: Column, content: bytes, separator: int = 0) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, end = _encoder(content), chunks.id_bytes([separator])
+        table, end = _token_table(content), chunks.id_bytes([separator])
         for batch in batches:
-            found = chunks.encode_texts((x.as_py() for x in batch), lambda t: t.replace("\n", " ").split(" "), table)
+            found = chunks.encode_texts((x.as_py() for x in batch), cut, table)
             yield pa.array([b"".join(x) + end for x in found], pa.binary())
 
     return encode(text)
