@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from metaharvest import session
 
 
-def connected_components(edges: DataFrame, node: str = "node", value: str = "value", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
     """Components of the bipartite graph node -- value.
 
     ``edges`` holds (``node``, ``value``) pairs.  Returns one row per node
     with ``component`` = the smallest node id of its component.  Each round
     spreads the minimum label node -> value -> node (two grouped ``min``s)
     and then shortcuts labels through the label of the label (pointer
-    jumping), which shortens long chains exponentially.
+    jumping), which shortens long chains exponentially.  Rounds go on until
+    no label changes, however long the chains are.
     """
     spark = edges.sparkSession
     session.shared_dir(spark)
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_value = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         spread = e.join(via_value, "v").groupBy("n").agg(F.min("vl").alias("label"))
         jumped = spread.alias("a").join(
