@@ -277,29 +277,35 @@ def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_key, kept`` of each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Documents
-    without words link with nothing.
+    without words link with nothing.  ``kept`` marks one text of each
+    component; ``text_key`` tells apart documents that share an id.
     """
     session.shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     frequent = frequent_shingles(docs)
     described = describe(docs, frequent).checkpoint()
-    one = F.min(F.struct("doc_id", "text_key")).alias("one")
-    sets = described.where("size > 0").groupBy("set").agg(one, F.first("group").alias("group"))
-    sets = sets.select("set", "group", "one.doc_id", "one.text_key").checkpoint()
+    least = F.min(F.struct("doc_id", "text_key")).alias("least")
+    sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"))
+    sets = sets.select("set", "group", "least.doc_id", "least.text_key").checkpoint()
     posted = postings(docs, frequent)
     pivots = posted.groupBy("shingle").agg(F.min("group").alias("pivot"), F.max("group").alias("last")).where("pivot <> last")
     shared = posted.join(pivots.drop("last"), "shingle").distinct().checkpoint()
     links = _verify(_central_pairs(sets, shared), sets, docs).checkpoint()
     more = _verify(_open_pairs(_label(sets, links).checkpoint(), shared), sets, docs).checkpoint()
-    labelled = _label(sets, links.unionByName(more)).select("set", "component")
-    known = described.where("size > 0").join(labelled, "set")
-    least = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    places = labelled.join(least, "component").select("set", "component_id")
+    labelled = _label(sets, links.unionByName(more)).checkpoint()
+    places = labelled.join(labelled.groupBy("component").agg(least), "component").select("set", "least")
     found = described.withColumn("set", F.when(F.col("size") > 0, F.col("set"))).join(places, "set", "left")
-    return found.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    own = F.struct("doc_id", "text_key")
+    return found.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        "text_key",
+        F.coalesce(F.col("least") == own, F.lit(True)).alias("kept"),
+    )
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +314,9 @@ def document_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component: the one whose id names it."""
+    """One document of each component: the one with the smallest id.  Of
+    repeated rows, one stays; documents without words all stay."""
     session.prepare(spark)
-    kept = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    gone = link_documents(docs).where("not kept").select("doc_id", "text_key").distinct()
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return keyed.join(gone, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)

@@ -193,3 +193,9 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", tokeni
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, piece by piece, in sequences of 2,048 tokens."""
     return pack_documents(corpus.read(spark, folder, "documents"))
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The place of every given document in sequences of 2,048 tokens."""
+    session.prepare(spark)
+    return pack_documents(docs)
