@@ -34,11 +34,11 @@ WORDS = 5
 SIMILAR = 75
 #: Bytes of text hashed at a time; a longer text is hashed alone.
 BLOCK = 1 << 20
-#: Shingles seen this often among the documents of one task are candidates
-#: for the frequent ones, of which at most FREQUENT are put last in the order.
-#: Neither number changes the result, only the time to find it.
-OFTEN = 6
+#: About how many of the most frequent shingles are put last in the order.
+#: The number does not change the result, only the time to find it.
 FREQUENT = 400_000
+#: Shingles counted at a time within a task.
+COUNTED = 4_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -113,13 +113,15 @@ def prefix_length(size: Column | int) -> Column | int:
 
 
 def _prefix(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The first shingles in the global order: rare before frequent, then by hash."""
+    """The first shingles in the global order: by hash, then the frequent ones,
+    the most frequent last.  ``frequent`` has their hashes in its first row,
+    sorted, and their ranks in the second."""
     if not len(shingles):
         return shingles
-    if len(frequent):
-        place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        common = frequent[place] == shingles
-        shingles = np.concatenate((shingles[~common], shingles[common]))
+    if frequent.shape[1]:
+        place = np.minimum(np.searchsorted(frequent[0], shingles), frequent.shape[1] - 1)
+        common = frequent[0][place] == shingles
+        shingles = np.concatenate((shingles[~common], shingles[common][np.argsort(frequent[1][place[common]])]))
     return shingles[: prefix_length(len(shingles))]
 
 
@@ -133,7 +135,12 @@ def _each_batch(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles of many different documents, sorted; at most ``FREQUENT``."""
+    """About ``FREQUENT`` shingles that occur in the most documents, as
+    ``_prefix`` takes them.
+
+    Every document is counted; a shingle that is alone among the documents
+    that a task counts at a time is left out there, as it cannot be frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -142,7 +149,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
         def count() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            often = counts >= OFTEN
+            often = counts > 1
             return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "docs"])
 
         for batch in batches:
@@ -151,15 +158,20 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                     seen.add(key)
                     waiting.append(shingles)
                     size += len(shingles)
-            if size > 4_000_000:
+            if size > COUNTED:
                 yield count()
                 waiting, size = [], 0
         if waiting:
             yield count()
 
     counts = _each_batch(docs, run, "shingle bigint, docs bigint").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    top = counts.orderBy(F.desc("docs"), "shingle").limit(FREQUENT).select("shingle").toArrow()
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+    counts = counts.checkpoint()
+    total = counts.count()
+    if total > FREQUENT:
+        counts = counts.where(F.col("docs") > counts.agg(F.percentile_approx("docs", 1 - FREQUENT / total)).first()[0])
+    top = counts.orderBy("docs", "shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(top)
+    return np.stack((top[order], order.astype(np.uint64)))
 
 
 def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -238,7 +250,9 @@ def _central_pairs(sets: DataFrame, shared: DataFrame) -> DataFrame:
     first of the group with which its own shares most prefix shingles."""
     leaders = sets.groupBy("group").agg(F.min("set").alias("leader"))
     inside = sets.join(leaders, "group").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b"))
-    best = shared.where("group <> pivot").groupBy("group", "pivot").count().groupBy("group").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    met = shared.where("group <> pivot").groupBy("group", "pivot", "size").count()
+    # Partners with little in common are left to the exhaustive search.
+    best = met.where(F.col("count") * 4 >= prefix_length(F.col("size"))).groupBy("group").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     between = best.join(leaders, "group").withColumnRenamed("leader", "a").drop("group")
     between = between.join(leaders.select(F.col("group").alias("pivot"), F.col("leader").alias("b")), "pivot").select("a", "b")
     return inside.unionByName(between).distinct()
@@ -290,7 +304,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     least = F.min(F.struct("doc_id", "text_key")).alias("least")
     sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"))
     sets = sets.select("set", "group", "least.doc_id", "least.text_key").checkpoint()
-    posted = postings(docs, frequent)
+    # Dealt once for both uses.  A group posts a quarter of its shingles, so no
+    # shingle has more than a small part of the rows.
+    posted = postings(docs, frequent).repartition("shingle")
     pivots = posted.groupBy("shingle").agg(F.min("group").alias("pivot"), F.max("group").alias("last")).where("pivot <> last")
     shared = posted.join(pivots.drop("last"), "shingle").distinct().checkpoint()
     links = _verify(_central_pairs(sets, shared), sets, docs).checkpoint()
