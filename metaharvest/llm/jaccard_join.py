@@ -4,7 +4,7 @@ Grouped prefix join.  Shingles have one global order in which frequent ones
 come last.  Documents can only be similar if the first quarter of their
 shingles, the prefix, has one in common.  Documents with the same prefix and
 size form a group that is posted once; group pairs are filtered by size and
-by the number of shared prefix shingles, then expanded to their members and
+by the places of the shingles they share, then expanded to their members and
 verified on the texts.
 
 The result is the connected components of the similarity links, so groups of
@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,8 @@ BLOCK = 1 << 20
 #: About how many of the most frequent shingles are put last in the order.
 #: The number does not change the result, only the time to find it.
 FREQUENT = 400_000
+#: Up to so many keys of documents (24 bytes each) are broadcast.
+BROADCAST = 500_000
 #: Shingles counted at a time within a task.
 COUNTED = 4_000_000
 
@@ -195,7 +197,7 @@ def _group(shingles: np.ndarray, frequent: np.ndarray) -> int:
 
 
 def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The prefix shingles of each group, at least once."""
+    """The prefix shingles of each group with their places, at least once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         posted: set[int] = set()
@@ -209,10 +211,13 @@ def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     sizes.append(len(found))
             if groups:
                 lengths = [len(x) for x in shingles]
-                columns = [np.concatenate(shingles).view(np.int64), np.repeat(np.array(groups, np.int64), lengths), np.repeat(np.array(sizes, np.int32), lengths)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["shingle", "group", "size"])
+                columns = [
+                    np.concatenate(shingles).view(np.int64), np.repeat(np.array(groups, np.int64), lengths),
+                    np.repeat(np.array(sizes, np.int32), lengths), np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["shingle", "group", "size", "place"])
 
-    return _each_batch(docs, run, "shingle bigint, group bigint, size int")
+    return _each_batch(docs, run, "shingle bigint, group bigint, size int, place int")
 
 
 @F.arrow_udf(T.BooleanType())
@@ -227,11 +232,14 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets whose documents link."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    keys = sets.select("set", "doc_id", "text_key")
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = sets.select("set", "doc_id", "text_key").join(wanted, "set").checkpoint()
+    # With few enough documents to compare, only their texts are moved.
+    few = wanted.count() <= BROADCAST
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(F.broadcast(wanted) if few else wanted, ["doc_id", "text_key"])
     for side in "ab":
-        known = keys.select(F.col("set").alias(side), F.col("doc_id").alias("doc_id"), "text_key")
-        pairs = pairs.join(known, side).join(texts, ["doc_id", "text_key"]).withColumnRenamed("text", f"text_{side}").drop("doc_id", "text_key")
+        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
@@ -247,47 +255,46 @@ def _label(sets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _central_pairs(sets: DataFrame, shared: DataFrame) -> DataFrame:
     """One partner for each set: the first of its group, and for that one the
-    first of the group with which its own shares most prefix shingles."""
+    first of a central group with which its own shares many prefix shingles.
+
+    The central group of a shingle is the one with the fewest shingles of its
+    own, as the least edited of many copies has.
+    """
     leaders = sets.groupBy("group").agg(F.min("set").alias("leader"))
     inside = sets.join(leaders, "group").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b"))
-    met = shared.where("group <> pivot").groupBy("group", "pivot", "size").count()
-    # Partners with little in common are left to the exhaustive search.
-    best = met.where(F.col("count") * 4 >= prefix_length(F.col("size"))).groupBy("group").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    common = shared.groupBy("group", "size").count().select("group", (F.col("count") / prefix_length(F.col("size"))).alias("common"))
+    central = shared.join(common, "group").groupBy("shingle").agg(F.max_by("group", F.struct("common", "group")).alias("pivot"))
+    met = shared.join(central, "shingle").where("group <> pivot").groupBy("group", "pivot").count()
+    best = met.groupBy("group").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     between = best.join(leaders, "group").withColumnRenamed("leader", "a").drop("group")
     between = between.join(leaders.select(F.col("group").alias("pivot"), F.col("leader").alias("b")), "pivot").select("a", "b")
     return inside.unionByName(between).distinct()
 
 
 def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that may still link."""
+    """All pairs of sets in different components that may still link.
+
+    At the first shingle that two documents share, what follows it must
+    suffice for the overlap that a link needs.
+    """
     units = labelled.select("group", "component").distinct()
-    rows = shared.select("shingle", "group", "size").join(units, "group")
+    rows = shared.join(units, "group")
     counts = rows.groupBy("shingle", "component").count()
     # The component most frequent at a shingle is never paired with itself.
     main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
     rows = rows.join(main.where("components > 1").drop("components"), "shingle")
-    a = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("group", "component", "size")))
-    b = rows.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("group", "component", "size")), (F.col("component") == F.col("main")).alias("is_main"))
-    close = (F.col("size_a") * 100 >= F.col("size_b") * SIMILAR) & (F.col("size_b") * 100 >= F.col("size_a") * SIMILAR)
+    columns = ("group", "component", "size", "place")
+    a = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = rows.select("shingle", *(F.col(c).alias(f"{c}_b") for c in columns), (F.col("component") == F.col("main")).alias("is_main"))
     once = F.col("is_main") | (F.col("component_a") < F.col("component_b"))
-    met = a.join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & close & once)
-    sides = [f"{c}_{x}" for x in "ab" for c in ("group", "component", "size")]
-    # A pair can meet as (a, b) at one shingle and as (b, a) at another.
-    swap = F.col("component_a") > F.col("component_b")
-    other = {"a": "b", "b": "a"}
-    met = met.select(*(F.when(swap, F.col(s[:-1] + other[s[-1]])).otherwise(F.col(s)).alias(s) for s in sides))
-    pairs = met.groupBy(*sides).agg(F.count("*").alias("shared"))
-    least = F.ceil((F.col("size_a") + F.col("size_b")) * SIMILAR / (100 + SIMILAR))
-
-    def may_link(size: Column) -> Column:
-        # Prefix shingles that the other document lacks must fit into what may differ.
-        return prefix_length(size) - F.col("shared") <= size - least
-
-    pairs = pairs.where(may_link(F.col("size_a")) | may_link(F.col("size_b")))
+    following = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = following * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
+    pairs = a.join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & once & enough)
+    pairs = pairs.select("group_a", "component_a", "group_b", "component_b").distinct()
     for side in "ab":
         members = labelled.select(F.col("group").alias(f"group_{side}"), F.col("component").alias(f"component_{side}"), F.col("set").alias(side))
         pairs = pairs.join(members, [f"group_{side}", f"component_{side}"])
-    return pairs.select("a", "b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -304,11 +311,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     least = F.min(F.struct("doc_id", "text_key")).alias("least")
     sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"))
     sets = sets.select("set", "group", "least.doc_id", "least.text_key").checkpoint()
-    # Dealt once for both uses.  A group posts a quarter of its shingles, so no
-    # shingle has more than a small part of the rows.
-    posted = postings(docs, frequent).repartition("shingle")
-    pivots = posted.groupBy("shingle").agg(F.min("group").alias("pivot"), F.max("group").alias("last")).where("pivot <> last")
-    shared = posted.join(pivots.drop("last"), "shingle").distinct().checkpoint()
+    # A group posts a quarter of its shingles, each once, so no shingle has more
+    # than a small part of the rows.
+    here = Window.partitionBy("shingle")
+    posted = postings(docs, frequent).select("*", F.min("group").over(here).alias("first"), F.max("group").over(here).alias("last"))
+    shared = posted.where("first <> last").drop("first", "last").distinct().checkpoint()
     links = _verify(_central_pairs(sets, shared), sets, docs).checkpoint()
     more = _verify(_open_pairs(_label(sets, links).checkpoint(), shared), sets, docs).checkpoint()
     labelled = _label(sets, links.unionByName(more)).checkpoint()
