@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted datestamp forms: day, or day + time with optional fraction and Z.
-DATESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?Z?)?$"
+DATESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?Z?)?\z"
 # Canonical second-granularity output form.
 CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 

@@ -118,26 +118,30 @@ class OaiReader(DataSourceReader):
     def pushFilters(self, filters):
         for f in filters:
             col = f.attribute[0] if f.attribute else None
-            if col == "datestamp" and isinstance(f.value, dt.datetime):
-                v = f.value.replace(tzinfo=None)
+            value = getattr(f, "value", None)  # null checks have none
+            if col == "datestamp" and isinstance(value, dt.datetime):
+                v = value.replace(tzinfo=None)
                 if isinstance(f, (GreaterThan, GreaterThanOrEqual)) and (self.start is None or v > self.start):
                     self.start = v
                 elif isinstance(f, (LessThan, LessThanOrEqual)) and (self.until is None or v < self.until):
                     self.until = v
                 elif isinstance(f, EqualTo):
-                    self.start = self.until = v
+                    self.start = v if self.start is None else max(v, self.start)
+                    self.until = v if self.until is None else min(v, self.until)
             elif col == "identifier" and isinstance(f, EqualTo) and not self.headers_only:
-                self.identifier = f.value
+                self.identifier = value
             yield f
 
     def partitions(self):
-        if self.identifier is not None:
-            return [_Window(None, None, self.identifier)]
         # Windows are half-open [start, end); the last one ends just after
         # the inclusive upper bound.
         end = self.until + dt.timedelta(microseconds=1) if self.until is not None else None
         sets = [s.strip() for s in self.options.get("set", "").split(",") if s.strip()] or [None]
+        if self.identifier is not None:
+            return [_Window(self.start, end, self.identifier, s) for s in sets]
         m = _INTERVAL.match(self.options.get("window", ""))
+        if not m and self.options.get("window"):
+            raise ValueError(f"not a window length: {self.options['window']!r}")
         if not m or self.start is None or end is None:
             return [_Window(self.start, end, setspec=s) for s in sets]
         step = dt.timedelta(seconds=int(m.group(1)) * _SECONDS[m.group(2).lower()])
@@ -162,15 +166,17 @@ class OaiReader(DataSourceReader):
             "url": opts["url"],
             "verb": verb,
             "metadata_prefix": opts["metadataprefix"],
-            "setspec": partition.setspec,
-            "from_arg": _fmt(partition.start) if partition.start else None,
-            "until_arg": _fmt(partition.until - dt.timedelta(microseconds=1)) if partition.until else None,
+            "setspec": None if partition.identifier else partition.setspec,
+            "from_arg": _fmt(partition.start) if partition.start and not partition.identifier else None,
+            "until_arg": _fmt(partition.until - dt.timedelta(microseconds=1)) if partition.until and not partition.identifier else None,
             "identifier": partition.identifier,
             "timeout": float(opts.get("connect_timeout", 300)),
             "retries": int(opts.get("connect_retry", 3)),
         }
         want = "headers" if self.headers_only else "records"
-        for page in fetch_chain(row, fetch, backoff_s=1.0):
+        pages = fetch_chain(row, fetch, backoff_s=1.0)
+        _require_complete(pages)
+        for page in pages:
             if page["http_status"] != 200 or page["body"] is None:
                 continue
             parsed = xmldoc.parse_page(page["body"], want)
@@ -178,6 +184,8 @@ class OaiReader(DataSourceReader):
                 continue
             for item in parsed["items"]:
                 ts = _safe_ts(item.get("datestamp"))
+                if partition.identifier and partition.setspec and not _in_set(item["sets"], partition.setspec):
+                    continue
                 if partition.start is not None and (ts is None or ts < partition.start):
                     continue
                 if partition.until is not None and (ts is None or ts >= partition.until):
@@ -188,6 +196,25 @@ class OaiReader(DataSourceReader):
                     yield (item["identifier"], item["content"], item["sets"], ts, opts["metadataprefix"], item["deleted"])
 
 
+def _require_complete(pages: list[dict]) -> None:
+    """Raise unless the last page of a chain was answered properly: a failure
+    that its retries did not mend would leave the read incomplete."""
+    from metaharvest.functions import xmldoc
+
+    last = pages[-1]
+    if last["http_status"] == 200 and last["body"] is not None and not last["error"]:
+        status, code = xmldoc.page_status(xmldoc.parse_page(last["body"], "none"), 200)
+        if status != "error":
+            return
+        last = last | {"error": code or "unreadable page"}
+    raise RuntimeError(f"the repository's answer is incomplete: {last['error'] or last['http_status']}")
+
+
+def _in_set(sets: list[str] | None, wanted: str) -> bool:
+    """Whether a record is in a set or in one below it."""
+    return any(s == wanted or s.startswith(wanted + ":") for s in sets or [])
+
+
 def read_repository(spark: SparkSession, url: str, metadata_prefix: str, sets=None, **options):
     """Read a repository with the ``oai`` source; with several ``sets`` the
     per-set answers are merged so a record listed in two sets appears once."""

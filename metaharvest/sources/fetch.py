@@ -80,15 +80,31 @@ def request_form(row: dict) -> dict:
     return form
 
 
+def _page(row: dict, token: str | None, status: int | None, content_type: str | None, body: str | None, error: str | None) -> dict:
+    return {
+        "request_id": row["request_id"],
+        "request_token": token,
+        "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        "http_status": status,
+        "content_type": content_type,
+        "body": body,
+        "error": error,
+    }
+
+
 def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
     """Fetch one request and follow its resumption tokens.
 
     A failed attempt (no answer, HTTP error, malformed page) is landed and
     retried with the same token up to ``retries`` times with exponential
-    backoff, or after the server's ``Retry-After`` delay; a token already
-    sent ends the chain to avoid loops.
+    backoff, or after the server's ``Retry-After`` delay.  Pages without
+    records are followed like others.  A token already sent ends the chain,
+    with an error on its last page; an address that is not http or https
+    gives one page with an error.
     """
     url = row["url"]
+    if not isinstance(url, str) or not url.lower().startswith(("http://", "https://")):
+        return [_page(row, None, None, None, None, f"not an http or https address: {url}")]
     timeout = float(row["timeout"])
     retries = int(row["retries"])
     token = None
@@ -101,17 +117,7 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
             answer = fetch(url, form, timeout)
             status, ctype, body, error = answer[:4]
             retry_after = answer[4] if len(answer) > 4 else None
-            pages.append(
-                {
-                    "request_id": row["request_id"],
-                    "request_token": token,
-                    "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                    "http_status": status,
-                    "content_type": ctype,
-                    "body": body,
-                    "error": error,
-                }
-            )
+            pages.append(_page(row, token, status, ctype, body, error))
             if status == 200 and body is not None:
                 parsed = xmldoc.parse_page(body, "none")
                 page_status, _ = xmldoc.page_status(parsed, status)
@@ -124,7 +130,10 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
         if parsed is None or parsed["has_error"]:
             break
         nxt = parsed["token"]
-        if not nxt or parsed["item_count"] == 0 or nxt in sent:
+        if not nxt:
+            break
+        if nxt in sent:
+            pages[-1]["error"] = "the repository handed out a resumption token twice"
             break
         sent.add(nxt)
         token = nxt
@@ -140,7 +149,8 @@ def fetch_requests(requests: DataFrame, repositories: DataFrame, fetch: Fetch |
         F.coalesce("connect_timeout", F.lit(DEFAULT_CONNECT_TIMEOUT)).alias("timeout"),
         F.coalesce("connect_retry", F.lit(DEFAULT_CONNECT_RETRY)).alias("retries"),
     )
-    work = requests.join(repos, "repo_id").where(F.col("url").rlike("^(?i)https?://"))
+    defaults = {"timeout": DEFAULT_CONNECT_TIMEOUT, "retries": DEFAULT_CONNECT_RETRY}
+    work = requests.join(repos, "repo_id", "left").fillna(defaults)
     # An explicit partition count keeps adaptive execution from merging
     # the endpoints back into a few serial tasks.
     parts = max(1, requests.sparkSession.sparkContext.defaultParallelism)
