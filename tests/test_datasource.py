@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from metaharvest.sources import datasource
 
 NS = 'xmlns="http://ns.harvest.example/oai/2.0/"'
@@ -135,3 +137,26 @@ def test_several_sets_are_read_once_each_and_merged(spark):
     ])
     df = datasource.read_repository(spark, "https://repo.example/oai", "oai_dc", sets=["x", "y"], replay=path)
     assert sorted(r.identifier for r in df.collect()) == ["a", "b"]
+
+
+def test_date_filters_and_pages_without_records(spark):
+    datasource.register(spark)
+    first = _page("ListRecords", "<ListRecords><resumptionToken>t1</resumptionToken></ListRecords>")
+    second = _page("ListRecords", "<ListRecords>" + _record("a", "2024-01-01", "A") + _record("b", "2024-01-05", "B") + "</ListRecords>")
+    path = _replay_file([
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc"}, first),
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "from": "2024-01-03T00:00:00Z"}, first),
+        ({"verb": "ListRecords", "resumptionToken": "t1"}, second),
+    ])
+    df = spark.read.format("oai").option("url", "https://repo.example/oai").option("metadataPrefix", "oai_dc").option("replay", path).load()
+    assert sorted(r.identifier for r in df.collect()) == ["a", "b"]
+    assert [r.identifier for r in df.where("datestamp >= timestamp_ntz'2024-01-03'").collect()] == ["b"]
+
+
+def test_a_missing_page_fails_the_read(spark):
+    datasource.register(spark)
+    only = _page("ListRecords", "<ListRecords>" + _record("a", "2024-01-01", "A") + "<resumptionToken>t1</resumptionToken></ListRecords>")
+    path = _replay_file([({"verb": "ListRecords", "metadataPrefix": "oai_dc"}, only)])
+    reader = spark.read.format("oai").option("url", "https://repo.example/oai").option("metadataPrefix", "oai_dc")
+    with pytest.raises(Exception, match="incomplete"):
+        reader.option("replay", path).option("connect_retry", "0").load().collect()
