@@ -68,7 +68,7 @@ def _well_formed(texts: pd.Series) -> pd.Series:
 @F.pandas_udf(T.BooleanType())
 def _strict_document(texts: pd.Series) -> pd.Series:
     return pd.Series(
-        [xmldoc.well_formed(t, allow_doctype=False) if t is not None else None for t in texts],
+        [xmldoc.well_formed(t, allow_doctype=False, namespaces=True) if t is not None else None for t in texts],
         dtype=object,
     )
 
@@ -123,6 +123,33 @@ def dublin_core(c) -> Column:
     return _dublin_core(_col(c))
 
 
+DC_TEXTS_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("element", T.StringType()),
+            T.StructField("text", T.StringType()),
+            T.StructField("nth", T.IntegerType()),
+        ]
+    )
+)
+
+
+@F.pandas_udf(DC_TEXTS_TYPE)
+def _dublin_core_texts(texts: pd.Series) -> pd.Series:
+    names = ("element", "text", "nth")
+    found = (xmldoc.dublin_core_texts(t) for t in texts)
+    return pd.Series([None if x is None else [dict(zip(names, e)) for e in x] for x in found], dtype=object)
+
+
+_dublin_core_texts = _dublin_core_texts.asNondeterministic()
+
+
+def dublin_core_texts(c) -> Column:
+    """All Dublin Core elements of a payload with their trimmed texts; ``nth``
+    numbers equal ones.  Null for missing or malformed payloads."""
+    return _dublin_core_texts(_col(c))
+
+
 @F.pandas_udf(MARC_TYPE)
 def _marc(texts: pd.Series) -> pd.DataFrame:
     rows = []

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import xml.etree.ElementTree as ET
 import xml.parsers.expat as expat
+from collections import Counter
 
 # Namespace URIs of the formats this library understands.  Payloads are
 # matched by namespace URI, never by prefix.  The first entry of each tuple
@@ -63,15 +64,16 @@ def _ns(name: str) -> str | None:
 # ---------------------------------------------------------------- well-formed
 
 
-def well_formed(text: str | None, allow_doctype: bool = True) -> bool | None:
-    """True when ``text`` is one well-formed, namespace-well-formed XML document.
+def well_formed(text: str | None, allow_doctype: bool = True, namespaces: bool = False) -> bool | None:
+    """True when ``text`` is one well-formed XML 1.0 document.
 
     ``None`` for ``None``.  A document type declaration (internal subset
-    included) is accepted unless ``allow_doctype`` is false.
+    included) is accepted unless ``allow_doctype`` is false.  With
+    ``namespaces``, every prefix must also be bound.
     """
     if text is None:
         return None
-    parser = expat.ParserCreate(namespace_separator="}")
+    parser = expat.ParserCreate(namespace_separator="}" if namespaces else None)
     seen = []
     parser.StartDoctypeDeclHandler = lambda *args: seen.append(True)
     try:
@@ -109,6 +111,28 @@ def _text(elem) -> str:
 # ---------------------------------------------------------------- Dublin Core
 
 
+def _dublin_core_elements(root, bindings: dict[str, str], namespaces):
+    uris = {bindings["dc"]} if "dc" in bindings else set(namespaces)
+    for elem in root.iter():
+        if isinstance(elem.tag, str) and _ns(elem.tag) in uris:
+            yield _local(elem.tag), elem
+
+
+def dublin_core_texts(text: str | None, namespaces=DC_NAMESPACES) -> list[tuple[str, str, int]] | None:
+    """Every Dublin Core element of a payload as (local name, trimmed text,
+    number among equal ones); ``None`` if the payload is not well-formed."""
+    parsed = _tree(text)
+    if parsed is None:
+        return None
+    seen: Counter = Counter()
+    out = []
+    for local, elem in _dublin_core_elements(*parsed, namespaces):
+        value = (local, _text(elem).strip())
+        seen[value] += 1
+        out.append((*value, seen[value]))
+    return out
+
+
 def dublin_core(text: str | None, namespaces=DC_NAMESPACES) -> dict | None:
     """Dublin Core elements of a payload, or ``None`` if it is not well-formed.
 
@@ -122,18 +146,10 @@ def dublin_core(text: str | None, namespaces=DC_NAMESPACES) -> dict | None:
     parsed = _tree(text)
     if parsed is None:
         return None
-    root, bindings = parsed
-    uris = {bindings["dc"]} if "dc" in bindings else set(namespaces)
     out: dict[str, list] = {name: [] for name in DC_CORE_ELEMENTS}
     isbn: list[str] = []
     present: list[str] = []
-    for elem in root.iter():
-        tag = elem.tag
-        if not isinstance(tag, str) or not tag.startswith("{"):
-            continue
-        uri, local = tag[1:].split("}", 1)
-        if uri not in uris:
-            continue
+    for local, elem in _dublin_core_elements(*parsed, namespaces):
         if local not in present:
             present.append(local)
         if local in out:

@@ -48,33 +48,28 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per node with a resolved parent (``child``,
     ``parent``).  Returns ``child``, ``root`` (the last node reached) and
-    ``depth`` (links followed); nodes on or leading into a cycle get a
-    null root.  Pointers are doubled each round (a node's pointer jumps to
-    its pointer's pointer), so a chain of length L needs log2(L) rounds.
+    ``depth`` (links followed); nodes on or leading into a cycle get a null
+    root and depth 0.  Pointers are doubled each round (a node's pointer
+    jumps to its pointer's pointer), so a chain of length L needs log2(L)
+    rounds.  A round that brings no node to its root shows that all open
+    ones lead into cycles.
     """
-    spark = links.sparkSession
-    session.shared_dir(spark)
-    state = links.select("child", F.col("parent").alias("ptr"), F.lit(1).alias("depth")).checkpoint()
-    nxt = links.select(F.col("child").alias("ptr"), F.col("parent").alias("ptr2"))
-    # A path without a cycle has at most as many links as there are nodes,
-    # so bit_length(n) + 1 doublings reach every root.
-    rounds = state.count().bit_length() + 1
-    for _ in range(rounds):
-        step = state.join(state.select(F.col("child").alias("ptr"), F.col("ptr").alias("p2"), F.col("depth").alias("d2")), "ptr", "left")
-        moved = step.select(
+    session.shared_dir(links.sparkSession)
+    state = links.select("child", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("depth")).checkpoint()
+    before, open_nodes = None, state.count()
+    while open_nodes and open_nodes != before:
+        onward = state.select(F.col("child").alias("ptr"), F.col("ptr").alias("next"), F.col("depth").alias("more"))
+        state = state.join(onward, "ptr", "left").select(
             "child",
-            F.coalesce(F.col("p2"), F.col("ptr")).alias("ptr"),
-            (F.col("depth") + F.coalesce(F.col("d2"), F.lit(0))).alias("depth"),
+            F.coalesce("next", "ptr").alias("ptr"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("open"),
         ).checkpoint()
-        progressing = moved.join(nxt, "ptr").limit(1).count()
-        state = moved
-        if progressing == 0:
-            break
-    open_ends = state.join(nxt, "ptr", "left").select(
-        "child", "ptr", "depth", F.col("ptr2").isNotNull().alias("cyclic")
-    )
-    return open_ends.select(
+        before, open_nodes = open_nodes, state.where("open").count()
+    if before is None:
+        return state.select("child", F.col("ptr").alias("root"), F.col("depth").cast("int").alias("depth"))
+    return state.select(
         "child",
-        F.when(~F.col("cyclic"), F.col("ptr")).alias("root"),
-        F.col("depth").cast("int").alias("depth"),
+        F.when(~F.col("open"), F.col("ptr")).alias("root"),
+        F.when(F.col("open"), 0).otherwise(F.col("depth")).cast("int").alias("depth"),
     )

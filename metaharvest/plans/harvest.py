@@ -141,8 +141,8 @@ def rejected_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_source(spark: SparkSession, folder: str, run_rows: DataFrame) -> DataFrame:
     """Feed rows each run harvests, joined to the run: same repository and
-    format, the run's set (if any) among the record's sets, parseable
-    datestamp.  Identifiers may still be null here."""
+    format, the run's set (if any) among the record's sets, a datestamp
+    within the run's dates.  Identifiers may still be null here."""
     rows = feed.dated(spark, folder).select(
         "change_id", "identifier", "repo_id", "metadata_prefix", "sets", "ts", "deleted", "content"
     )
@@ -150,7 +150,7 @@ def _run_source(spark: SparkSession, folder: str, run_rows: DataFrame) -> DataFr
         "run_id", "repo_id", "metadata_prefix", F.col("setspec").alias("run_setspec"),
         "start_date", "end_date", "step_seconds", "step_months", "keyed",
     )
-    joined = rows.join(r, ["repo_id", "metadata_prefix"])
+    joined = rows.join(r, ["repo_id", "metadata_prefix"]).where("ts >= start_date and ts < end_date")
     return joined.where(F.col("run_setspec").isNull() | F.array_contains(F.col("sets"), F.col("run_setspec")))
 
 
@@ -243,21 +243,6 @@ def run_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.select("run_id", "window_from", "window_until")
 
 
-def run_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Source rows of each keyed run reduced to one row per (run, window,
-    identifier): latest datestamp, then greater change_id."""
-    _, src = _windowed_source(spark, folder)
-    rows = src.where(F.col("keyed") & F.col("identifier").isNotNull()).select(
-        "run_id", "window_no", "identifier", "repo_id", "content", "sets", "ts", "metadata_prefix", "deleted", "change_id"
-    )
-    return latest_by(rows, ["run_id", "window_no", "identifier"], ["ts", "change_id"])
-
-
-def group_changes_by_set(rows: DataFrame) -> DataFrame:
-    """Explode each row into its distinct sets (null for none)."""
-    return rows.withColumn("setspec", F.explode(distinct_members(F.col("sets"))))
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what
 # the merges and windows above return.
 

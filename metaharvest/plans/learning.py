@@ -179,31 +179,22 @@ def language_accuracy(spark: SparkSession, folder: str) -> float:
 # ------------------------------------------------------------ volume anomalies
 
 
-def harvest_volume_anomalies(spark: SparkSession, folder: str, threshold: float = 3.5) -> DataFrame:
-    """Days on which a repository's change volume departs from its normal
-    pattern.
-
-    Daily arrivals per repository are laid on a complete day grid (quiet
-    days count as zero), the normal level per repository and weekday is the
-    median with the median absolute deviation as spread (robust to the
-    very outliers being looked for, computed with mergeable quantile
-    summaries), and days whose robust z-score exceeds ``threshold`` are
-    flagged as ``spike`` (mass re-stamping, bulk loads) or ``drop``
-    (outages).  Error pages landed that day are reported alongside.
+def harvest_volume_anomalies(spark: SparkSession, folder: str, threshold: float = 3.5, sparse: float = 5.0) -> DataFrame:
+    """Days or weeks in which a repository's change volume departs from its
+    normal pattern.
+
+    Arrivals are laid on a grid of all days from the repository's first
+    arrival to the last day of the whole feed, so a repository that went
+    silent shows as such.  Repositories with fewer than ``sparse`` changes a
+    day are judged by whole weeks, as single days say little about them.  The
+    normal level is the median per repository (and weekday), with the median
+    absolute deviation as spread; both ignore the outliers being looked for.
+    Robust scores beyond ``threshold`` are flagged as ``spike`` (mass
+    re-stamping, bulk loads) or ``drop`` (outages).  ``day`` is the first of
+    the ``days`` days judged; error pages landed in them are reported too.
     """
     changes = feed.changes(spark, folder).select("repo_id", F.to_date("received_at").alias("day"))
     daily = changes.groupBy("repo_id", "day").agg(F.count(F.lit(1)).alias("changes"))
-    span = daily.groupBy("repo_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    grid = span.select("repo_id", F.explode(F.sequence("d0", "d1")).alias("day"))
-    full = grid.join(daily, ["repo_id", "day"], "left").withColumn("changes", F.coalesce("changes", F.lit(0)))
-    full = full.withColumn("weekday", F.dayofweek("day"))
-    med = full.groupBy("repo_id", "weekday").agg(F.percentile_approx("changes", 0.5, 10000).alias("median"))
-    dev = full.join(med, ["repo_id", "weekday"]).withColumn("absdev", F.abs(F.col("changes") - F.col("median")))
-    mad = dev.groupBy("repo_id", "weekday").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
-    scored = dev.join(mad, ["repo_id", "weekday"]).withColumn(
-        "score", (F.col("changes") - F.col("median")) / (F.col("mad") * F.lit(1.4826) + F.lit(1.0))
-    )
-    flagged = scored.where(F.abs("score") > threshold)
     pages = (
         tables.read(spark, folder, "oai_responses")
         .dropDuplicates(["response_id"])
@@ -212,13 +203,31 @@ def harvest_volume_anomalies(spark: SparkSession, folder: str, threshold: float
         .groupBy("repo_id", "day")
         .agg(F.count_if("failed").alias("failed_pages"))
     )
-    out = flagged.join(pages, ["repo_id", "day"], "left")
-    return out.select(
+    span = daily.groupBy("repo_id").agg(F.min("day").alias("d0"), F.sum("changes").alias("total"))
+    span = span.withColumn("d1", changes.agg(F.max("day")).scalar())
+    weekly = F.col("total") < sparse * (F.date_diff("d1", "d0") + 1)
+    grid = span.select("repo_id", weekly.alias("weekly"), F.explode(F.sequence("d0", "d1")).alias("day"))
+    full = grid.join(daily, ["repo_id", "day"], "left").join(pages, ["repo_id", "day"], "left")
+    first_day = F.when(F.col("weekly"), F.trunc("day", "week")).otherwise(F.col("day"))
+    full = full.groupBy("repo_id", "weekly", first_day.alias("first_day")).agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum(F.coalesce("changes", F.lit(0))).alias("changes"),
+        F.sum(F.coalesce("failed_pages", F.lit(0))).alias("failed_pages"),
+    )
+    full = full.where("not weekly or days = 7").withColumn("weekday", F.when(F.col("weekly"), 0).otherwise(F.dayofweek("first_day")))
+    med = full.groupBy("repo_id", "weekday").agg(F.percentile_approx("changes", 0.5, 10000).alias("median"))
+    dev = full.join(med, ["repo_id", "weekday"]).withColumn("absdev", F.abs(F.col("changes") - F.col("median")))
+    mad = dev.groupBy("repo_id", "weekday").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
+    scored = dev.join(mad, ["repo_id", "weekday"]).withColumn(
+        "score", (F.col("changes") - F.col("median")) / (F.col("mad") * F.lit(1.4826) + F.lit(1.0))
+    )
+    return scored.where(F.abs("score") > threshold).select(
         "repo_id",
-        "day",
-        F.col("changes").cast("long").alias("changes"),
+        F.col("first_day").alias("day"),
+        "changes",
         F.col("median").cast("double").alias("expected"),
         "score",
         F.when(F.col("score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("kind"),
-        F.coalesce("failed_pages", F.lit(0)).cast("long").alias("failed_pages"),
+        "failed_pages",
+        "days",
     )

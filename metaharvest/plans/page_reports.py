@@ -54,6 +54,11 @@ def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
     return t.select("response_id", "request_id", "request_token", "fetched_at", "http_status", reason.alias("reason"))
 
 
+def write_page_quarantine(spark: SparkSession, folder: str, path: str) -> None:
+    """Store the rejected pages with their reasons as a new table at ``path``."""
+    quarantine_pages(spark, folder).write.mode("errorifexists").parquet(path)
+
+
 def error_code_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Pages per repository, fetch day, outcome and error code."""
     t = P.triaged(spark, folder).select("request_id", "fetched_at", "status", "status_code")
@@ -195,16 +200,24 @@ def limit_scan(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return spark.createDataFrame(rows, "response_id long, identifier string")
 
 
-def import_repository(spark: SparkSession, folder: str, prefix: str = "oai_dc") -> DataFrame:
+def import_repository(spark: SparkSession, folder: str, prefix: str = "oai_dc", repo_id: int | None = None) -> DataFrame:
     """Records of every repository that offers ``prefix``, from its landed
     ListRecords pages in that format; one row per (repo_id, identifier,
-    datestamp), the latest fetched copy winning."""
+    datestamp), the latest fetched copy winning.
+
+    With ``repo_id``, only that repository is imported, and a ``ValueError``
+    says so if it does not offer the format.
+    """
     offering = (
         tables.read(spark, folder, "repository_formats")
         .where(F.col("metadata_prefix") == prefix)
         .select("repo_id")
         .distinct()
     )
+    if repo_id is not None:
+        offering = offering.where(F.col("repo_id") == repo_id)
+        if offering.isEmpty():
+            raise ValueError(f"repository {repo_id} does not offer metadata format {prefix}")
     reqs = _requests(spark, folder).where(F.col("metadata_prefix") == prefix).select("request_id", "repo_id", "metadata_prefix")
     reqs = reqs.join(offering, "repo_id", "left_semi")
     items = _record_items(spark, folder, "records", ("ListRecords",), reqs)
@@ -328,9 +341,7 @@ def missing_from_source(spark: SparkSession, folder: str) -> DataFrame:
 def complete_list_size_check(spark: SparkSession, folder: str) -> DataFrame:
     """Declared list size (resumption token ``completeListSize``) against
     the items landed, per list request."""
-    parsed = P.parse_pages(P.responses(spark, folder).drop("content_type"), "none").dropDuplicates(["response_id"])
-    reqs = _requests(spark, folder).where(F.col("verb").isin("ListRecords", "ListIdentifiers")).select("request_id", F.col("verb").alias("req_verb"))
-    ok = parsed.join(reqs, "request_id").where(P.is_usable() & (F.col("verb") == F.col("req_verb")))
+    ok = _chain_input(spark, folder, ("ListRecords", "ListIdentifiers"))
     first = earliest_by(
         ok.select("request_id", "request_token", "fetched_at", "response_id", "item_count", "complete_list_size"),
         ["request_id", "request_token"],
@@ -348,8 +359,9 @@ def complete_list_size_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chain_input(spark: SparkSession, folder: str, verbs, want: str = "none") -> DataFrame:
-    parsed = P.parse_pages(P.responses(spark, folder).drop("content_type"), want).dropDuplicates(["response_id"])
     reqs = _requests(spark, folder).where(F.col("verb").isin(*verbs)).select("request_id", F.col("verb").alias("req_verb"))
+    landed = P.responses(spark, folder).drop("content_type").join(reqs, "request_id", "left_semi")
+    parsed = P.parse_pages(landed, want).dropDuplicates(["response_id"])
     return parsed.join(reqs, "request_id").where(P.is_usable() & (F.col("verb") == F.col("req_verb")))
 
 
