@@ -136,6 +136,17 @@ def _each_batch(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, with their counts.  Sorts
+    ``values`` in place and needs little memory beside them."""
+    values.sort()
+    same = np.zeros(len(values) + 1, np.int8)
+    same[1:-1] = values[1:] == values[:-1]
+    steps = np.diff(same)
+    first = np.flatnonzero(steps == 1)
+    return values[first], np.flatnonzero(steps == -1) - first + 1
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """About ``FREQUENT`` shingles that occur in the most documents, as
     ``_prefix`` takes them.
@@ -150,9 +161,10 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         size = 0
 
         def count() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            often = counts > 1
-            return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "docs"])
+            values = np.concatenate(waiting)
+            waiting.clear()
+            shingles, counts = _repeated(values)
+            return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts)], names=["shingle", "docs"])
 
         for batch in batches:
             for key, shingles in zip(batch["text_key"].to_pylist(), shingle_sets(batch["text"]), strict=True):
@@ -162,7 +174,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                     size += len(shingles)
             if size > COUNTED:
                 yield count()
-                waiting, size = [], 0
+                size = 0
         if waiting:
             yield count()
 
