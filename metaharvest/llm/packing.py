@@ -67,7 +67,7 @@ def _token_table(content: bytes) -> chunks.ChunkTable:
             else:
                 yield chunks.id_bytes(whole.encode(part, add_special_tokens=False).ids)
 
-    return chunks.ChunkTable(encode, most=600_000)
+    return chunks.ChunkTable(encode)
 
 
 def token_ids(text: Column, content: bytes, separator: int = 0) -> Column:
@@ -186,8 +186,12 @@ def pack(parts: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", tokenizer_folder: str | None = None) -> DataFrame:
     """Tokenise documents and pack them into sequences."""
+    session.shared_dir(docs.sparkSession)
     content = chunks.tokenizer_file(tokenizer, tokenizer_folder)
-    return pack(pieces(docs.select("doc_id", token_ids(F.col("text"), content).alias("ids"))))
+    parts = pieces(docs.select("doc_id", token_ids(F.col("text"), content).alias("ids")))
+    # Written first, as tokenising and packing in one task would keep two
+    # Python workers a core, each with a token table.
+    return pack(parts.checkpoint())
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
