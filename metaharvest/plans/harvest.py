@@ -154,7 +154,8 @@ def _run_source(spark: SparkSession, folder: str, run_rows: DataFrame) -> DataFr
     return joined.where(F.col("run_setspec").isNull() | F.array_contains(F.col("sets"), F.col("run_setspec")))
 
 
-def _windowed_source(spark: SparkSession, folder: str):
+def windowed_source(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All windows, and the feed rows of each run with the window they fall in."""
     from metaharvest.operators.windows import with_page_size
 
     all_runs = with_page_size(runs(spark, folder))
@@ -172,7 +173,7 @@ def _counts(spark: SparkSession, folder: str):
     Keyless runs insert every source row.  The feed is read, windowed and
     aggregated once; a ``rollup`` yields the run totals alongside.
     """
-    windows, src = _windowed_source(spark, folder)
+    windows, src = windowed_source(spark, folder)
     rows = src.where(F.col("identifier").isNotNull())
     per_window = rows.groupBy("run_id", "repo_id", "keyed", "identifier", "window_no").agg(F.count(F.lit(1)).alias("n"))
     # The windows a key appears in are bounded by the run's window count.
@@ -237,7 +238,7 @@ def harvest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Windows in which the source had no record at all."""
-    windows, src = _windowed_source(spark, folder)
+    windows, src = windowed_source(spark, folder)
     hit = src.select("run_id", "window_no").distinct()
     gaps = windows.join(hit, ["run_id", "window_no"], "left_anti")
     return gaps.select("run_id", "window_from", "window_until")
@@ -347,7 +348,7 @@ def run_harvest(
     from metaharvest.operators.windows import with_page_size
 
     valid = with_page_size(runs(spark, folder)).where(F.col("start_date") <= F.col("end_date"))
-    windows, src = _windowed_source(spark, folder)
+    windows, src = windowed_source(spark, folder)
     rows = src.where(F.col("identifier").isNotNull()).select(
         "run_id", "window_no", "keyed", "identifier", "repo_id", "content", "sets",
         F.col("ts").alias("datestamp"), "metadata_prefix", "deleted", "change_id",
