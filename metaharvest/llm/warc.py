@@ -4,13 +4,16 @@ A payload travels as rows of record id and chunk number, so neither writer
 nor reader holds more than one chunk of it at a time; both carry the digest
 of the payload along.  Each writing task makes its own archive files below
 the given folder and reports them; only files of successful tasks are in
-the returned list, so repeated or lost tasks leave no trace in it.
+the returned list, so repeated or lost tasks leave no trace in it.  As usual
+for archives, each record is a gzip member of its own.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -27,6 +30,8 @@ CHUNK = 1 << 18
 FILE_BYTES = 1 << 30
 #: Smaller payloads are stored again rather than revisited.
 REVISIT_FROM = 1000
+#: Of gzip; higher ones take several times as long for little.
+COMPRESSION = 3
 
 FILES = "path string, records bigint"
 RECORDS = "page_id bigint, chunk int, content binary, last boolean, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
@@ -88,9 +93,13 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _file_system(folder)
-        out, path, records, digest = None, "", 0, hashlib.sha1()
+        out, record, path, records, digest = None, None, "", 0, hashlib.sha1()
         expected = None
 
+        def end_record() -> None:
+            record.write(b"\r\n\r\n")
+            record.close()
+
         def finish() -> pa.RecordBatch:
             out.close()
             return pa.RecordBatch.from_pylist([{"path": path, "records": records}], pa.schema([("path", pa.string()), ("records", pa.int64())]))
@@ -100,23 +109,24 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
                 if row["chunk"] == 0:
                     if expected not in (None, digest.hexdigest()):
                         raise ValueError("a payload changed while it was written")
+                    if out is not None:
+                        end_record()
                     if out is not None and out.tell() >= FILE_BYTES:
                         yield finish()
                         out = None
                     if out is None:
                         system.create_dir(root, recursive=True)
-                        path, records = f"{root}/{uuid.uuid4().hex}.warc", 0
-                        out = system.open_output_stream(path)
-                    elif records:
-                        out.write(b"\r\n\r\n")
-                    out.write(_header(row))
+                        path, records = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
+                        out = system.open_output_stream(path, compression=None)
+                    record = gzip.GzipFile("", "wb", COMPRESSION, out, mtime=0)
+                    record.write(_header(row))
                     records += 1
                     digest, expected = hashlib.sha1(), None if row["refers_to"] is not None else row["digest"]
                 if row["content"]:
                     digest.update(row["content"])
-                    out.write(row["content"])
+                    record.write(row["content"])
         if out is not None:
-            out.write(b"\r\n\r\n")
+            end_record()
             yield finish()
 
     return rows.mapInArrow(run, FILES)
@@ -175,7 +185,7 @@ def read(files: DataFrame, folder: str, contents: bool = True) -> DataFrame:
         rows: list[dict] = []
         for batch in batches:
             for path in batch["path"].to_pylist():
-                with system.open_input_stream(path, buffer_size=CHUNK) as raw, _buffered(raw) as stream:
+                with system.open_input_stream(path, compression=None, buffer_size=CHUNK) as raw, _records_of(raw) as stream:
                     for row in _read_records(stream):
                         if contents or row["last"]:
                             rows.append(row if contents else row | {"content": None})
@@ -188,10 +198,8 @@ def read(files: DataFrame, folder: str, contents: bool = True) -> DataFrame:
     return files.select("path").mapInArrow(run, RECORDS)
 
 
-def _buffered(raw):
-    import io
-
-    return io.BufferedReader(raw, CHUNK)
+def _records_of(raw) -> io.BufferedReader:
+    return io.BufferedReader(gzip.GzipFile(fileobj=raw), CHUNK)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ known answers.  All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -137,6 +138,8 @@ def test_archives_round_trip(spark, tmp_path):
     long = "é" * 300_000
     rows = [(1, "http://a.example/", long), (2, "u", long), (3, None, None), (4, "u", "x" * 999), (5, "u", "x" * 999), (6, "u", ""), (7, "a\nb", "WARC/1.1\r\n\r\n")]
     files = warc.write(table(spark, rows, "page_id long, url string, html string"), str(tmp_path)).checkpoint()
+    for path in tmp_path.glob("*.warc.gz"):
+        assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
     found = {}
     for r in warc.read(files, str(tmp_path)).orderBy("page_id", "chunk").collect():
         found.setdefault(r.page_id, []).append(r)
