@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metaharvest import session
 from metaharvest.operators.latest import latest_by
 from metaharvest.operators.windows import assign_windows, harvest_windows, with_page_size
 from metaharvest.plans import harvest
@@ -23,13 +24,14 @@ def harvest_table_versions(spark: SparkSession, folder: str) -> DataFrame:
     keyed run replaces the row of an identifier even by an older one, a
     keyless run appends.
     """
+    session.shared_dir(spark)
     runs = with_page_size(harvest.runs(spark, folder)).where("start_date <= end_date")
     windows = harvest_windows(harvest.runs(spark, folder))
     scope = runs.select("run_id", "repo_id", "keyed", "start_date", "end_date", "step_seconds", "step_months")
     start = harvest.local_copy(spark, folder).select("identifier", "repo_id", "deleted", "datestamp").join(scope, "repo_id")
 
     _, source = harvest.windowed_source(spark, folder)
-    source = source.where("identifier is not null").select("run_id", "keyed", "identifier", "window_no", "ts", "change_id", "deleted")
+    source = source.where("identifier is not null").select("run_id", "keyed", "identifier", "window_no", "ts", "change_id", "deleted").checkpoint()
     replacing = latest_by(source.where("keyed"), ["run_id", "identifier", "window_no"], ["ts", "change_id"])
 
     # A key has at most one row per window of its run.
