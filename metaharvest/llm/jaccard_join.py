@@ -287,10 +287,14 @@ def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
     """All pairs of sets in different components that may still link.
 
     At the first shingle that two documents share, what follows it must
-    suffice for the overlap that a link needs.
+    suffice for the overlap that a link needs.  Sets of one group share their
+    first shingle, posted by others or not: a group that is in several
+    components meets itself under its own digest.
     """
     units = labelled.select("group", "component").distinct()
-    rows = shared.join(units, "group")
+    divided = labelled.groupBy("group").agg(F.first("size").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
+    itself = divided.select(F.col("group").alias("shingle"), "group", "size", F.lit(0).alias("place"))
+    rows = shared.unionByName(itself).join(units, "group")
     counts = rows.groupBy("shingle", "component").count()
     # The component most frequent at a shingle is never paired with itself.
     main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
@@ -321,8 +325,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     frequent = frequent_shingles(docs)
     described = describe(docs, frequent).checkpoint()
     least = F.min(F.struct("doc_id", "text_key")).alias("least")
-    sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"))
-    sets = sets.select("set", "group", "least.doc_id", "least.text_key").checkpoint()
+    sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"), F.first("size").alias("size"))
+    sets = sets.select("set", "group", "size", "least.doc_id", "least.text_key").checkpoint()
     # A group posts a quarter of its shingles, each once, so no shingle has more
     # than a small part of the rows.
     here = Window.partitionBy("shingle")

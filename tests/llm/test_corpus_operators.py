@@ -114,6 +114,15 @@ def test_jaccard_join_finds_the_same_components_as_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_jaccard_join_links_sets_that_differ_only_from_the_first_of_their_group(spark):
+    middle = [words(12, 10_000 + k) for k in range(400)]
+    copies = [middle, [[*w[:-1], "last"] for w in middle], [["first", *w[1:]] for w in middle]]
+    # Made-up texts; the three of each kind are in different partitions.
+    parts = [table(spark, [(3 * k + i, " ".join(w)) for k, w in enumerate(texts)]) for i, texts in enumerate(copies)]
+    found = jaccard_join.link_documents(parts[0].union(parts[1]).union(parts[2])).collect()
+    assert [r for r in found if r.component_id != r.doc_id // 3 * 3] == []
+
+
 def test_fingerprints(spark):
     texts = ["", None, *(" ".join(words(40 + 60 * k, k)) for k in range(12))]
     texts += [texts[-1], texts[-1] + " and more words than before"]
