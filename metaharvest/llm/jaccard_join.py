@@ -242,6 +242,15 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _row() -> Column:
+    """Tells documents apart and orders them by id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+
+
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of sets whose documents link."""
     pairs = pairs.checkpoint()
@@ -249,7 +258,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = sets.select("set", "doc_id", "text_key").join(wanted, "set").checkpoint()
     # With few enough documents to compare, only their texts are moved.
     few = wanted.count() <= BROADCAST
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(F.broadcast(wanted) if few else wanted, ["doc_id", "text_key"])
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = texts.join(F.broadcast(wanted) if few else wanted, _same_row(texts, wanted)).select("set", "text")
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.where(similar("text_a", "text_b")).select("a", "b").distinct()
@@ -316,7 +326,8 @@ def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, text_key, kept`` of each row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to.  Documents
+    ``component_id`` is the smallest ``doc_id`` that links lead to; rows without
+    an id link like others but give no component its id.  Documents
     without words link with nothing.  ``kept`` marks one text of each
     component; ``text_key`` tells apart documents that share an id.
     """
@@ -324,7 +335,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     frequent = frequent_shingles(docs)
     described = describe(docs, frequent).checkpoint()
-    least = F.min(F.struct("doc_id", "text_key")).alias("least")
+    least = F.min(_row()).alias("least")
     sets = described.where("size > 0").groupBy("set").agg(least, F.first("group").alias("group"), F.first("size").alias("size"))
     sets = sets.select("set", "group", "size", "least.doc_id", "least.text_key").checkpoint()
     # A group posts a quarter of its shingles, each once, so no shingle has more
@@ -337,13 +348,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     labelled = _label(sets, links.unionByName(more)).checkpoint()
     places = labelled.join(labelled.groupBy("component").agg(least), "component").select("set", "least")
     found = described.withColumn("set", F.when(F.col("size") > 0, F.col("set"))).join(places, "set", "left")
-    own = F.struct("doc_id", "text_key")
     return found.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
         "text_key",
-        F.coalesce(F.col("least") == own, F.lit(True)).alias("kept"),
+        F.coalesce(F.col("least") == _row(), F.lit(True)).alias("kept"),
     )
 
 
@@ -358,4 +368,4 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     session.prepare(spark)
     gone = link_documents(docs).where("not kept").select("doc_id", "text_key").distinct()
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return keyed.join(gone, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    return keyed.join(gone, _same_row(keyed, gone), "left_anti").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)

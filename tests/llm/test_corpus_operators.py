@@ -123,6 +123,16 @@ def test_jaccard_join_links_sets_that_differ_only_from_the_first_of_their_group(
     assert [r for r in found if r.component_id != r.doc_id // 3 * 3] == []
 
 
+def test_jaccard_join_with_missing_ids(spark):
+    text = words(60, 77)
+    near, alone = " ".join([*text[:-1], "changed"]), " ".join(words(60, 78))
+    docs = table(spark, [(None, " ".join(text)), (4, " ".join(text)), (7, near), (None, alone), (None, None)])
+    found = jaccard_join.link_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found) == [(0, 0, 0, True), (0, 56, 0, True), (0, 56, 4, False), (4, 56, 4, True), (7, 56, 4, False)]
+    kept = jaccard_join.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, alone), (4, " ".join(text))]
+
+
 def test_fingerprints(spark):
     texts = ["", None, *(" ".join(words(40 + 60 * k, k)) for k in range(12))]
     texts += [texts[-1], texts[-1] + " and more words than before"]
