@@ -6,9 +6,11 @@ close to each other.  It is refined by comparing each vector with the
 neighbours of its neighbours, and judged by comparing a bounded set of query
 vectors with all rows: while links are missed, further orders are added.
 
-Links are pairs with a cosine of ``SIMILAR`` or more.  A neighbour list that
-is full of links may be too short; the lists are therefore completed within
-each connected component, in blocks of bounded size that only give counts.
+Links are pairs with a cosine of ``SIMILAR`` or more.  Equal vectors are
+searched as one.  A neighbour list that is full of links goes on below
+``SIMILAR``, and all vectors that links connect within a block stay connected,
+so dense groups do not hide their links to others.  Links are then counted
+within each connected component, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metaharvest import session
@@ -62,6 +64,11 @@ def usable(rows: DataFrame) -> DataFrame:
     return one.where(F.size("embedding") == (length or 0))
 
 
+def _distinct(vectors: DataFrame) -> DataFrame:
+    """Each vector once, with the smallest of its ids and the number of them."""
+    return vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+
+
 def _in_orders(vectors: DataFrame, first: int) -> DataFrame:
     """Each vector once per order, with its place in it: the sides of random
     planes as a binary number, then the distance from another plane."""
@@ -82,18 +89,39 @@ def _in_orders(vectors: DataFrame, first: int) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(run, "order int, place double, vec_id bigint, embedding array<float>")
 
 
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all that ``linked`` connects, at most one from each row."""
+    open_rows = np.ones(len(linked), bool)
+    children, parents = [], []
+    for start in range(len(linked)):
+        waiting = [start] if open_rows[start] else []
+        open_rows[start] = False
+        while waiting:
+            parent = waiting.pop()
+            found = np.flatnonzero(linked[parent] & open_rows)
+            open_rows[found] = False
+            children.append(found)
+            parents.append(np.full(len(found), parent))
+            waiting.extend(found.tolist())
+    return np.concatenate(children), np.concatenate(parents)
+
+
 def _neighbours(ordered: DataFrame) -> DataFrame:
-    """The best neighbours of each vector among those near it in an order."""
+    """``a, b, cosine``: the best neighbours ``b`` of each vector ``a`` among
+    those near it in an order, the best ones that do not link, and links that
+    connect all that is connected there."""
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         unit, ids = _unit(_matrix(rows["embedding"].combine_chunks())), rows["vec_id"].to_numpy()
         cosines = unit @ unit.T
         cosines[ids[:, None] == ids[None, :]] = -1
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, :NEIGHBOURS]
-        at, to = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+        linked = cosines >= SIMILAR
+        best = [np.argsort(-x, axis=1, kind="stable")[:, :NEIGHBOURS] for x in (cosines, np.where(linked, -1, cosines))]
+        children, parents = _spanning(linked)
+        at = np.concatenate([*(np.repeat(np.arange(len(ids)), x.shape[1]) for x in best), children])
+        to = np.concatenate([*(x.ravel() for x in best), parents])
         near = cosines[at, to] >= FOLLOWED
-        a, b = ids[at[near]], ids[to[near]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(cosines[at, to][near])], names=["a", "b", "cosine"])
+        return pa.RecordBatch.from_arrays([pa.array(ids[at[near]]), pa.array(ids[to[near]]), pa.array(cosines[at, to][near])], names=["a", "b", "cosine"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -107,7 +135,12 @@ def _neighbours(ordered: DataFrame) -> DataFrame:
             yield compare(waiting)
 
     dealt = ordered.repartitionByRange("order", "place", "vec_id").sortWithinPartitions("order", "place", "vec_id")
-    return dealt.select("vec_id", "embedding").mapInArrow(run, "a bigint, b bigint, cosine double").distinct()
+    return _once(dealt.select("vec_id", "embedding").mapInArrow(run, "a bigint, b bigint, cosine double"))
+
+
+def _once(edges: DataFrame) -> DataFrame:
+    """Each pair once; its cosine can differ in the last digits."""
+    return edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
 
 
 def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -121,17 +154,21 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _descend(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Compare vectors with the neighbours of their neighbours.
+    """New edges from each vector to the neighbours of its neighbours.
 
-    Vectors whose lists are full of links are left out: they are linked
-    already, and their lists are completed within the component.
+    The best links and the best other neighbours of each vector are followed.
+    Pairs that links connect already are not compared.
     """
-    both = edges.select(F.col("a").alias("x"), F.col("b").alias("y"), "cosine").union(edges.select("b", "a", "cosine"))
-    full = both.where(F.col("cosine") >= SIMILAR).groupBy("x").count().where(F.col("count") >= NEIGHBOURS).select("x")
-    steps = both.join(full, "x", "left_anti").select("x", "y")
-    further = steps.join(steps.select(F.col("x"), F.col("y").alias("z")), "x").where("y < z")
-    found = further.select(F.col("y").alias("a"), F.col("z").alias("b")).distinct().join(edges, ["a", "b"], "left_anti")
-    return edges.unionByName(_cosines(found, vectors).where(F.col("cosine") >= FOLLOWED))
+    best = Window.partitionBy("a", F.col("cosine") >= SIMILAR).orderBy(F.desc("cosine"), "b")
+    lists = edges.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEIGHBOURS).select("a", "b")
+    components = _components(edges)
+    for side in "ab":
+        lists = lists.join(components.select(F.col("vec_id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+    lists = lists.select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).checkpoint()
+    onward = lists.select(F.col("a").alias("by"), F.col("b").alias("to"), F.col("in_b").alias("in_to"))
+    further = lists.withColumnRenamed("b", "by").join(onward, "by").where("in_a <> in_to")
+    found = further.select("a", F.col("to").alias("b")).distinct().join(edges, ["a", "b"], "left_anti")
+    return _cosines(found, vectors).where(F.col("cosine") >= FOLLOWED)
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -164,7 +201,8 @@ def audit(vectors: DataFrame, components: DataFrame) -> tuple[int, int]:
 
 
 def _count_links(vectors: DataFrame, components: DataFrame) -> DataFrame:
-    """Number of links of each vector of a component, counted in block pairs."""
+    """Number of links of each vector of a component, counted in block pairs.
+    A vector links with its own copies, too."""
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("blocks"))
     rows = components.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -175,10 +213,11 @@ def _count_links(vectors: DataFrame, components: DataFrame) -> DataFrame:
         unit = _unit(np.stack(group["embedding"].to_numpy()))
         block, ids = group["block"].to_numpy(), group["vec_id"].to_numpy()
         linked = unit @ unit.T >= SIMILAR
-        np.fill_diagonal(linked, False)
-        if group["i"].iloc[0] != group["j"].iloc[0]:  # pairs within a block have their own group
+        np.fill_diagonal(linked, True)
+        within = group["i"].iloc[0] == group["j"].iloc[0]
+        if not within:  # pairs within a block have their own group
             linked &= block[:, None] != block[None, :]
-        return pd.DataFrame({"vec_id": ids, "links": linked.sum(axis=1).astype(np.int64)})
+        return pd.DataFrame({"vec_id": ids, "links": linked @ group["copies"].to_numpy() - int(within)})
 
     counted = rows.join(vectors, "vec_id").groupBy("component", "i", "j").applyInPandas(count, "vec_id bigint, links bigint")
     return counted.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
@@ -193,17 +232,23 @@ def link_vectors(rows: DataFrame) -> DataFrame:
     """
     session.shared_dir(rows.sparkSession)
     rows = rows.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    vectors = usable(rows).checkpoint()
+    given = usable(rows).checkpoint()
+    vectors = _distinct(given).checkpoint()
     edges = None
     for turn in range(MOST_AUDITS):
         found = _neighbours(_in_orders(vectors, turn * ORDERS))
-        edges = _descend((found if edges is None else edges.unionByName(found).distinct()).checkpoint(), vectors).checkpoint()
+        edges = (found if edges is None else _once(edges.unionByName(found))).checkpoint()
+        edges = edges.unionByName(_descend(edges, vectors)).checkpoint()
         components = _components(edges)
         links, together = audit(vectors, components)
         if together >= RECALL * links:
             break
     counts = _count_links(vectors, components)
-    found = rows.select("vec_id").distinct().join(components, "vec_id", "left").join(counts, "vec_id", "left")
+    places = vectors.join(components, "vec_id", "left").join(counts, "vec_id", "left").select(
+        "embedding", F.coalesce("component", "vec_id").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")
+    )
+    places = given.join(places, "embedding").select("vec_id", "component", "n_links")
+    found = rows.select("vec_id").distinct().join(places, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 

@@ -181,6 +181,24 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(900, 905))
 
 
+def between(a, b, cosine):
+    """A unit vector with this cosine to ``a``, towards ``b``."""
+    side = b - (a @ b) * a
+    return cosine * a + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side)
+
+
+def test_vector_links_leave_dense_groups(spark):
+    rng = np.random.default_rng(8)
+    a, c, other, *noise = (x / np.linalg.norm(x) for x in rng.normal(size=(83, 32)))
+    copies = [a] * 20 + [between(a, other, 0.96)] * 20
+    # Two groups of nearly equal vectors, and copies that link with nothing else.
+    near = [v + 0.002 * x for v, x in zip([c] * 40 + [between(c, other, 0.96)] * 40, noise, strict=True)]
+    vectors = np.array([*copies, *near, other, other], np.float32)
+    found = {r.vec_id: r for r in vector_links.link_vectors(table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")).collect()}
+    expected = [(39, 0)] * 40 + [(79, 40)] * 80 + [(1, 120)] * 2
+    assert [(found[i].n_links, found[i].component_id) for i in range(len(vectors))] == expected
+
+
 def test_language_is_recognised():
     texts = {"en": "the cat sat on the mat with another cat ", "de": "die Katze saß auf der Matte und schlief ", "fr": "le chat était assis sur le tapis avec "}
     rows = [(text * (1 + k % 3), name) for k in range(40) for name, text in texts.items()]
