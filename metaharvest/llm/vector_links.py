@@ -3,8 +3,9 @@
 A neighbour graph starts from several orders of the vectors, each sorted by
 the side of random planes on which they lie, so that close vectors come
 close to each other.  It is refined by comparing each vector with the
-neighbours of its neighbours, and judged by comparing a bounded set of query
-vectors with all rows: while links are missed, further orders are added.
+neighbours of its neighbours until that adds nothing, and judged by comparing
+a bounded set of query vectors with all rows: while links are missed, further
+orders are added.  If that does not suffice, all vectors are compared.
 
 Links are pairs with a cosine of ``SIMILAR`` or more.  Equal vectors are
 searched as one.  A neighbour list that is full of links goes on below
@@ -35,7 +36,8 @@ ORDERS = 12
 NEIGHBOURS = 10
 #: Vectors compared with each other at a time.
 BLOCK = 512
-#: Audit: number of query vectors, and the share of their links to be found.
+#: Audit: number of query vectors, and the share of their links to be found,
+#: on average over their components.
 QUERIES = 1000
 RECALL = 0.995
 MOST_AUDITS = 8
@@ -153,7 +155,7 @@ def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.select("a", "b", cosine("v_a", "v_b").alias("cosine"))
 
 
-def _descend(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+def _descend(edges: DataFrame, components: DataFrame, vectors: DataFrame) -> DataFrame:
     """New edges from each vector to the neighbours of its neighbours.
 
     The best links and the best other neighbours of each vector are followed.
@@ -161,7 +163,6 @@ def _descend(edges: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     best = Window.partitionBy("a", F.col("cosine") >= SIMILAR).orderBy(F.desc("cosine"), "b")
     lists = edges.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEIGHBOURS).select("a", "b")
-    components = _components(edges)
     for side in "ab":
         lists = lists.join(components.select(F.col("vec_id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
     lists = lists.select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).checkpoint()
@@ -177,37 +178,62 @@ def _components(edges: DataFrame) -> DataFrame:
     return graph.connected_components(nodes).withColumnRenamed("node", "vec_id")
 
 
-def audit(vectors: DataFrame, components: DataFrame) -> tuple[int, int]:
-    """Links of the query vectors to all rows: how many there are, and how
-    many of them lie within one component."""
-    queries = corpus.bounded_sample(vectors, "vec_id", QUERIES).select("vec_id", "embedding").toArrow()
-    if not queries.num_rows:
-        return 0, 0
-    ids, units = queries["vec_id"].to_numpy(), _unit(_matrix(queries["embedding"].combine_chunks()))
+def audit(vectors: DataFrame, components: DataFrame, turn: int) -> tuple[float, DataFrame]:
+    """Search the links of some query vectors, others each turn, in all rows.
+
+    Returns the share of links that lie within one component, averaged over
+    the components of the queries so that a large one does not hide the
+    others, and links to all components that were missed.
+    """
+    drawn = vectors.withColumn("draw", F.xxhash64(F.lit(turn), "vec_id"))
+    queries = corpus.bounded_sample(drawn, "draw", QUERIES).select("vec_id", "embedding").toArrow()
+    ids = queries["vec_id"].to_numpy()
+    units = _unit(_matrix(queries["embedding"].combine_chunks())) if len(ids) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                others = batch["vec_id"].to_numpy()
-                row, query = np.nonzero(_unit(_matrix(batch["embedding"])) @ units.T >= SIMILAR)
-                apart = others[row] != ids[query]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query][apart]), pa.array(others[row][apart])], names=["a", "b"])
+            if batch.num_rows and len(ids):
+                others, cosines = batch["vec_id"].to_numpy(), _unit(_matrix(batch["embedding"])) @ units.T
+                row, query = np.nonzero((cosines >= SIMILAR) & (others[:, None] != ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(others[row]), pa.array(cosines[row, query])], names=["a", "b", "cosine"])
 
-    pairs = vectors.select("vec_id", "embedding").mapInArrow(run, "a bigint, b bigint")
+    pairs = vectors.select("vec_id", "embedding").mapInArrow(run, "a bigint, b bigint, cosine double")
     for side in "ab":
         pairs = pairs.join(components.select(F.col("vec_id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    found = pairs.agg(F.count("*"), F.count_if(F.col("in_a") == F.col("in_b"))).first()
-    return found[0], found[1]
+        pairs = pairs.withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    met = pairs.groupBy("a", "in_a", "in_b").agg(F.max(F.struct("cosine", "b")).alias("best"), F.count("*").alias("links")).checkpoint()
+    together = F.sum(F.when(F.col("in_a") == F.col("in_b"), F.col("links")).otherwise(0))
+    recall = met.groupBy("in_a").agg((together / F.sum("links")).alias("found")).agg(F.avg("found")).first()[0]
+    return 1.0 if recall is None else recall, met.where("in_a <> in_b").select("a", "best.b", "best.cosine")
+
+
+def _in_block_pairs(places: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The vectors of each component, dealt so that any two of them meet in a
+    group ``component, i, j`` of bounded size."""
+    sizes = places.groupBy("component").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("blocks"))
+    rows = places.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = rows.select("vec_id", "component", "block", other.alias("other"))
+    rows = rows.select("vec_id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return rows.join(vectors, "vec_id")
+
+
+def _compare_all(vectors: DataFrame) -> DataFrame:
+    """Links that connect all that is connected, from comparing all vectors."""
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        unit, ids = _unit(np.stack(group["embedding"].to_numpy())), group["vec_id"].to_numpy()
+        cosines = unit @ unit.T
+        a, b = _spanning(cosines >= SIMILAR)
+        return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosines[a, b]})
+
+    dealt = _in_block_pairs(vectors.select("vec_id", F.lit(0).alias("component")), vectors)
+    return dealt.groupBy("component", "i", "j").applyInPandas(connect, "a bigint, b bigint, cosine double")
 
 
 def _count_links(vectors: DataFrame, components: DataFrame) -> DataFrame:
     """Number of links of each vector of a component, counted in block pairs.
     A vector links with its own copies, too."""
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("blocks"))
-    rows = components.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.select("vec_id", "component", "block", other.alias("other"))
-    rows = rows.select("vec_id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         unit = _unit(np.stack(group["embedding"].to_numpy()))
@@ -219,7 +245,7 @@ def _count_links(vectors: DataFrame, components: DataFrame) -> DataFrame:
             linked &= block[:, None] != block[None, :]
         return pd.DataFrame({"vec_id": ids, "links": linked @ group["copies"].to_numpy() - int(within)})
 
-    counted = rows.join(vectors, "vec_id").groupBy("component", "i", "j").applyInPandas(count, "vec_id bigint, links bigint")
+    counted = _in_block_pairs(components, vectors).groupBy("component", "i", "j").applyInPandas(count, "vec_id bigint, links bigint")
     return counted.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
 
 
@@ -238,11 +264,18 @@ def link_vectors(rows: DataFrame) -> DataFrame:
     for turn in range(MOST_AUDITS):
         found = _neighbours(_in_orders(vectors, turn * ORDERS))
         edges = (found if edges is None else _once(edges.unionByName(found))).checkpoint()
-        edges = edges.unionByName(_descend(edges, vectors)).checkpoint()
-        components = _components(edges)
-        links, together = audit(vectors, components)
-        if together >= RECALL * links:
+        added = True
+        while added:
+            components = _components(edges)
+            further = _descend(edges, components, vectors).checkpoint()
+            edges, added = edges.unionByName(further), not further.isEmpty()
+        recall, missed = audit(vectors, components, turn)
+        edges = edges.unionByName(missed)
+        if recall >= RECALL:
             break
+    else:
+        edges = _compare_all(vectors)
+    components = _components(edges) if recall < 1 else components
     counts = _count_links(vectors, components)
     places = vectors.join(components, "vec_id", "left").join(counts, "vec_id", "left").select(
         "embedding", F.coalesce("component", "vec_id").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")

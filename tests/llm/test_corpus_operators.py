@@ -199,6 +199,19 @@ def test_vector_links_leave_dense_groups(spark):
     assert [(found[i].n_links, found[i].component_id) for i in range(len(vectors))] == expected
 
 
+def test_vector_links_missed_beside_a_large_group_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(31, 32))
+    vectors = np.concatenate([base[:1].repeat(600, 0), base[1:].repeat(2, 0)]) + rng.normal(scale=0.01, size=(660, 32))
+    search = vector_links._neighbours
+    # The search finds the large group only, and the audits see a part of the pairs.
+    monkeypatch.setattr(vector_links, "_neighbours", lambda ordered: search(ordered).where("a < 600"))
+    monkeypatch.setattr(vector_links, "QUERIES", 200)
+    monkeypatch.setattr(vector_links, "MOST_AUDITS", 2)
+    found = {r.vec_id: r for r in vector_links.link_vectors(table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")).collect()}
+    assert [(found[i].n_links, found[i].component_id) for i in range(660)] == [(599, 0)] * 600 + [(1, i // 2 * 2) for i in range(600, 660)]
+
+
 def test_language_is_recognised():
     texts = {"en": "the cat sat on the mat with another cat ", "de": "die Katze saß auf der Matte und schlief ", "fr": "le chat était assis sur le tapis avec "}
     rows = [(text * (1 + k % 3), name) for k in range(40) for name, text in texts.items()]
