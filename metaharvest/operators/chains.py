@@ -30,6 +30,57 @@ STATUS_BROKEN = "broken"
 CHECKPOINT_EVERY = 3
 
 
+def follow(starts: DataFrame, steps: DataFrame, longest: int) -> DataFrame:
+    """Every page reached from the first page of each chain.
+
+    ``starts`` holds ``chain`` and its first ``page``; ``steps`` holds for each
+    page its ``next_page`` (null at the end) and its number of ``items``; no
+    chain has more than ``longest`` different pages.  Returns ``chain, page,
+    position, items_before, loop_at``: a chain that comes back to a page ends
+    before it, with ``loop_at`` set to the position where that happened.
+    """
+    # Positions 0 .. 2^(levels+1)-1 are enumerated; a chain revisits a page
+    # at the latest at position ``longest``, so that range must exceed it.
+    levels = max(0, int(longest).bit_length() - 1)
+
+    # jumps[k]: page 2^k steps ahead and the items on the 2^k pages from here.
+    jump = steps.select("page", F.col("next_page").alias("to"), F.col("items").cast("long")).where(F.col("to").isNotNull())
+    jumps = [jump]
+    for level in range(1, levels + 1):
+        prev = jumps[-1]
+        jump = prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.page")).select(
+            F.col("a.page").alias("page"), F.col("b.to").alias("to"), (F.col("a.items") + F.col("b.items")).alias("items")
+        )
+        # Each level joins the previous one twice; cutting the lineage every
+        # few levels keeps plans small without a checkpoint per round.
+        if level % CHECKPOINT_EVERY == 0 or level == levels:
+            jump = jump.checkpoint()
+            if jump.isEmpty():  # all chains are shorter than this
+                break
+        jumps.append(jump)
+
+    # Enumerate each chain from its first page, highest jump first.
+    none = F.lit(0).cast("long")
+    path = starts.select("chain", "page", none.alias("position"), none.alias("items_before"))
+    for k in range(len(jumps) - 1, -1, -1):
+        moved = path.join(jumps[k], "page").select(
+            "chain",
+            F.col("to").alias("page"),
+            (F.col("position") + F.lit(1 << k)).alias("position"),
+            (F.col("items_before") + F.col("items")).alias("items_before"),
+        )
+        path = path.unionByName(moved)
+        if k % CHECKPOINT_EVERY == 0:
+            path = path.checkpoint()
+
+    # Cut each chain before the first page it revisits.
+    first_seen = path.groupBy("chain", "page").agg(F.min("position").alias("first"))
+    repeats = path.join(first_seen, ["chain", "page"]).where(F.col("position") > F.col("first"))
+    cut = repeats.groupBy("chain").agg(F.min("position").alias("loop_at"))
+    path = path.join(cut, "chain", "left")
+    return path.where(F.col("loop_at").isNull() | (F.col("position") < F.col("loop_at")))
+
+
 def chain_pages(pages: DataFrame) -> DataFrame:
     """Order the pages of every request chain.
 
@@ -73,52 +124,12 @@ def chain_pages(pages: DataFrame) -> DataFrame:
         .alias("stop"),
     ).checkpoint()
 
-    # Positions 0 .. 2^(levels+1)-1 are enumerated; a chain revisits a page
-    # at the latest at position n (its number of pages), so that range
-    # must exceed n.
-    longest = step.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
-    levels = max(0, int(longest).bit_length() - 1)
-
-    # jumps[k]: page 2^k steps ahead and the items on the 2^k pages from here.
-    jump = step.select(
-        "response_id", F.col("next_id").alias("to"), F.col("item_count").cast("long").alias("items")
+    path = follow(
+        step.where(F.col("request_token").isNull()).select(F.col("request_id").alias("chain"), F.col("response_id").alias("page")),
+        step.select(F.col("response_id").alias("page"), F.col("next_id").alias("next_page"), F.col("item_count").alias("items")),
+        step.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0,
     )
-    jumps = [jump]
-    for level in range(1, levels + 1):
-        prev = jumps[-1]
-        nxt = prev.alias("a").join(prev.alias("b"), F.col("a.to") == F.col("b.response_id"))
-        jump = nxt.select(
-            F.col("a.response_id").alias("response_id"),
-            F.col("b.to").alias("to"),
-            (F.col("a.items") + F.col("b.items")).alias("items"),
-        ).where(F.col("to").isNotNull())
-        # Each level joins the previous one twice; cutting the lineage every
-        # few levels keeps plans small without a checkpoint per round.
-        if level % CHECKPOINT_EVERY == 0 or level == levels:
-            jump = jump.checkpoint()
-        jumps.append(jump)
-
-    # Enumerate each chain from its first page, highest jump first.
-    path = step.where(F.col("request_token").isNull()).select(
-        "request_id", "response_id", F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("items_before")
-    )
-    for k in range(levels, -1, -1):
-        j = jumps[k]
-        moved = path.join(j, "response_id").select(
-            "request_id",
-            F.col("to").alias("response_id"),
-            (F.col("pos") + F.lit(1 << k)).alias("pos"),
-            (F.col("items_before") + F.col("items")).alias("items_before"),
-        ).where(F.col("response_id").isNotNull())
-        path = path.unionByName(moved)
-        if k % CHECKPOINT_EVERY == 0:
-            path = path.checkpoint()
-
-    # Cut each chain before the first page it revisits.
-    first_seen = path.groupBy("request_id", "response_id").agg(F.min("pos").alias("first_pos"))
-    repeats = path.join(first_seen, ["request_id", "response_id"]).where(F.col("pos") > F.col("first_pos"))
-    cut = repeats.groupBy("request_id").agg(F.min("pos").alias("loop_at"))
-    path = path.join(cut, "request_id", "left").where(F.col("loop_at").isNull() | (F.col("pos") < F.col("loop_at")))
+    path = path.withColumnsRenamed({"chain": "request_id", "page": "response_id", "position": "pos"})
     path = path.join(step.select("response_id", "item_count", "stop"), "response_id")
 
     last = path.groupBy("request_id").agg(F.max_by("stop", "pos").alias("last_stop"), F.max("loop_at").alias("loop_at"))

@@ -59,19 +59,21 @@ def _months_between(a: Column, b: Column) -> Column:
     return (F.year(b) - F.year(a)) * 12 + (F.month(b) - F.month(a))
 
 
-def harvest_windows(runs: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
+def harvest_windows(runs: DataFrame, start: str = "start_date", end: str = "end_date", tail: bool = False) -> DataFrame:
     """One row per window of every run with ``start <= end``.
 
     Input needs ``run_id``, ``page_size`` and the bounds; output keeps all
     run columns and adds ``window_no`` (from 1), ``window_from`` and
-    ``window_until``.
+    ``window_until``.  With ``tail``, a shorter last window covers the rest
+    of the range.
     """
     runs = with_page_size(runs).where(F.col(start) <= F.col(end))
     s, e = F.col(start), F.col(end)
     step_us = F.col("step_seconds") * F.lit(1_000_000)
 
     fixed = runs.where(F.col("step_seconds").isNotNull())
-    count = F.floor(_micros_between(s, e) / step_us)
+    count = _micros_between(s, e) / step_us
+    count = (F.ceil(count) if tail else F.floor(count)).cast("long")
     fixed = fixed.withColumn("_n", count).where(F.col("_n") >= 1)
     fixed = fixed.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)))
     fixed = fixed.withColumn("window_from", F.timestamp_add("MICROSECOND", F.col("_i") * step_us, s))
@@ -90,10 +92,13 @@ def harvest_windows(runs: DataFrame, start: str = "start_date", end: str = "end_
     monthly = monthly.withColumn("_b", boundary)
     nxt = Window.partitionBy("run_id").orderBy("_i")
     monthly = monthly.withColumn("window_from", F.col("_b")).withColumn("window_until", F.lead("_b").over(nxt))
-    monthly = monthly.where(F.col("window_until").isNotNull() & (F.col("window_until") <= e))
+    monthly = monthly.where(F.col("window_until").isNotNull())
+    monthly = monthly.where(F.col("window_from") < e) if tail else monthly.where(F.col("window_until") <= e)
 
     cols = runs.columns + ["window_no", "window_from", "window_until"]
     out = fixed.unionByName(monthly, allowMissingColumns=True)
+    if tail:
+        out = out.withColumn("window_until", F.least("window_until", e))
     return out.withColumn("window_no", (F.col("_i") + 1).cast("int")).select(*cols)
 
 

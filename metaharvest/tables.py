@@ -20,6 +20,8 @@ TABLES = (
     "record_changes",
     "harvested_records",
     "harvest_runs",
+    "live_endpoints",
+    "recorded_exchanges",
 )
 
 
