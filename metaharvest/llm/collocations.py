@@ -38,6 +38,8 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefg
 BITS = 1 << 27
 #: Distinct phrases a task holds before it hands on their counts.
 HELD = 600_000
+#: Keys over which the phrases of one group are spread.
+SPREAD = 64
 
 Run = list[bytes | None]
 
@@ -234,7 +236,8 @@ def collocations(
     phrase.
     """
     found = frequent_phrases(documents, text, group, least, longest)
-    totals = found.where(F.col("phrase") == "").select("group", F.col("n").alias("total"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    totals = found.where(F.col("phrase") == "").select("group", F.col("n").alias("total"), part.alias("part"))
     parts = found.where(F.col("phrase") != "").select("group", "phrase", "n")
     longer = found.where(F.col("length") > 1).withColumn("words", F.split("phrase", " "))
 
@@ -246,12 +249,15 @@ def collocations(
     covered = covered.groupBy("group", "phrase").agg(F.max("n").alias("longer"))
     alone = longer.join(covered, ["group", "phrase"], "left").where(F.coalesce("longer", F.lit(0)) < F.col("n"))
 
-    cuts = alone.select("group", "phrase", "words", "length", F.col("n").alias("a"), F.explode(F.expr("sequence(1, length - 1)")).alias("k"))
+    cuts = alone.select(
+        "group", "phrase", "words", "length", F.col("n").alias("a"), F.pmod(F.hash("phrase"), F.lit(SPREAD)).alias("part"),
+        F.explode(F.expr("sequence(1, length - 1)")).alias("k"),
+    )
     cuts = cuts.withColumn("first", F.expr(_part("1", "k"))).withColumn("rest", F.expr(_part("k + 1", "length - k")))
     cuts = (
         cuts.join(parts.select("group", F.col("phrase").alias("first"), F.col("n").alias("l")), ["group", "first"])
         .join(parts.select("group", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["group", "rest"])
-        .join(totals, "group")
+        .join(totals, ["group", "part"])
     )
     exact = "cast({} as decimal(19, 0))".format
     score = F.expr(f"(1000 * {exact('a')} * {exact('total')}) div ({exact('l')} * {exact('r')})")

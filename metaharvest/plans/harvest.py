@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaharvest import session, tables
 from metaharvest.functions.datestamps import duckdb_parse_datestamp
 from metaharvest.operators.latest import latest_by
 from metaharvest.operators.sets import distinct_members
+from metaharvest.operators.versioned_copy import VersionedCopy
 from metaharvest.operators.windows import assign_windows, harvest_windows
 from metaharvest.sources import feed
 
@@ -304,85 +305,83 @@ FROM b WHERE t + step <= end_date
 # ------------------------------------------------------------------ harvest job
 
 
-def _copy_rows_per_run(spark: SparkSession, folder: str, valid_runs: DataFrame) -> DataFrame:
-    """Starting copy of every run: the local records of its repository."""
-    stored = local_copy(spark, folder).select(*COPY_COLUMNS)
-    r = valid_runs.select("run_id", "repo_id", "keyed")
-    return stored.join(r, "repo_id").select("run_id", "keyed", *COPY_COLUMNS)
-
-
-def _commit_dirs(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("commit=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def run_harvest(
-    spark: SparkSession, folder: str, target_root: str, windows_per_commit: int = 100, max_commits: int | None = None
-) -> DataFrame:
-    """Harvest every requested run into its local copy and report counts.
-
-    Runs with ``start_date`` after ``end_date`` are refused and recorded in
-    ``target_root/errors``.  The copies of all runs are merged together,
-    one group of ``windows_per_commit`` consecutive windows at a time: each
-    commit writes ``target_root/commit=G`` (every run's copy after the
-    windows of groups up to G, partitioned by run) and is complete once its
-    success marker exists.  A window's row replaces every column of its key,
-    even when older; keyless runs append, so a rerun of a keyless run
-    duplicates rows.  A restart reads the last complete commit and goes on
-    with the next group, producing the same copies.  Returns the per-window
-    inserted / updated counts plus one total row per run.  ``max_commits``
-    stops after that many new commits (the next call continues).
+#: A run's copy: keyless runs append, so each of their rows has a key of its own.
+RUN_COPY_SCHEMA = (
+    "run_id long, row_key string, identifier string, repo_id long, content string, sets array<string>, "
+    "datestamp timestamp_ntz, metadata_prefix string, deleted boolean, change_id long"
+)
+
+
+def refused_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that cannot be harvested, with the reason: the dates are reversed,
+    or their repository has no local copy yet and none may be created."""
+    targets = local_copy(spark, folder).select("repo_id").distinct()
+    missing = runs(spark, folder).where(~F.col("create_table")).join(targets, "repo_id", "left_anti")
+    missing = missing.where(F.col("start_date") <= F.col("end_date"))
+    reason = F.lit("the target does not exist and create_table is false").alias("error")
+    return rejected_runs(spark, folder).unionByName(missing.select("run_id", reason))
+
+
+def run_copies(spark: SparkSession, target_root: str) -> VersionedCopy:
+    """The local copies of all runs of a harvest job, one version per window."""
+    return VersionedCopy(
+        spark, f"{target_root.rstrip('/')}/copies", RUN_COPY_SCHEMA, ["run_id", "row_key"], ["version", "datestamp", "change_id"]
+    )
+
+
+def run_harvest(spark: SparkSession, folder: str, target_root: str, max_commits: int | None = None) -> DataFrame:
+    """Harvest every requested run into its local copy, window by window.
+
+    Version 0 holds the copies that the runs start from.  Version N adds the
+    rows of each run's window N and is committed before the next window
+    begins.  A window's row replaces every column of its key, even when older;
+    keyless runs append, so another harvest into the same copy duplicates rows.
+    A restart goes on after the last committed window with the same result;
+    ``max_commits`` stops after that many windows.  Refused runs are written to
+    ``target_root/errors`` with the reason.  Returns the inserted and updated
+    counts of the harvested runs per window, with a total per run.
     """
     session.prepare(spark)
     root = target_root.rstrip("/")
-    rejected_runs(spark, folder).write.mode("overwrite").parquet(f"{root}/errors")
-    from metaharvest.operators.windows import with_page_size
-
-    valid = with_page_size(runs(spark, folder)).where(F.col("start_date") <= F.col("end_date"))
+    refused = refused_runs(spark, folder)
+    copies = run_copies(spark, root)
+    done = copies.versions()
+    valid = runs(spark, folder).join(refused, "run_id", "left_anti")
     windows, src = windowed_source(spark, folder)
-    rows = src.where(F.col("identifier").isNotNull()).select(
-        "run_id", "window_no", "keyed", "identifier", "repo_id", "content", "sets",
-        F.col("ts").alias("datestamp"), "metadata_prefix", "deleted", "change_id",
-    )
-    max_window = windows.agg(F.max("window_no")).first()[0] or 0
-    groups = (max_window + windows_per_commit - 1) // windows_per_commit
-    done = _commit_dirs(spark, root)
-    start = done[-1] + 1 if done else 0
-    stop = groups if max_commits is None else min(groups, start + max_commits)
-    for g in range(start, stop):
-        if g == 0:
-            previous = _copy_rows_per_run(spark, folder, valid).withColumn("_w", F.lit(0)).withColumn(
-                "change_id", F.lit(None).cast("long")
-            )
-        else:
-            previous = spark.read.parquet(f"{root}/commit={g - 1}")
-        lo, hi = g * windows_per_commit + 1, (g + 1) * windows_per_commit
-        batch = rows.where(F.col("window_no").between(lo, hi)).withColumnRenamed("window_no", "_w")
-        cols = ["run_id", "keyed", *COPY_COLUMNS, "_w", "change_id"]
-        union = previous.select(*cols).unionByName(batch.select(*cols))
-        keyed_part = latest_by(union.where(F.col("keyed")), ["run_id", "identifier"], ["_w", "datestamp", "change_id"])
-        keyless_part = union.where(~F.col("keyed"))
-        merged = keyed_part.select(*cols).unionByName(keyless_part.select(*cols))
-        merged.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/commit={g}")
-    return harvest_counts(spark, folder)
-
-
-def harvested_copies(spark: SparkSession, target_root: str) -> DataFrame:
-    """The run copies of the last complete commit of a harvest job."""
-    done = _commit_dirs(spark, target_root.rstrip("/"))
+    last = windows.join(valid, "run_id", "left_semi").agg(F.max("window_no")).first()[0] or 0
+
+    def key(keyed: str) -> Column:
+        return F.when(F.col(keyed), F.concat(F.lit("="), "identifier")).otherwise(F.expr("uuid()")).alias("row_key")
+
     if not done:
+        refused.write.parquet(f"{root}/errors")
+        stored = local_copy(spark, folder).select(*COPY_COLUMNS).join(valid.select("run_id", "repo_id", "keyed"), "repo_id")
+        copies.commit(0, stored.select("*", key("keyed"), F.lit(None).cast("long").alias("change_id")))
+        done = [0]
+    stop = last if max_commits is None else min(last, done[-1] + max_commits)
+    if done[-1] < stop:
+        # The feed is read and dealt into windows once, then read window by window.
+        landed = session.new_location(spark, "harvest-windows")
+        rows = src.where(F.col("identifier").isNotNull() & (F.col("window_no") > done[-1])).join(valid, "run_id", "left_semi")
+        rows = rows.withColumn("datestamp", F.col("ts"))
+        rows.write.partitionBy("window_no").parquet(landed)
+        feed_rows = spark.read.schema(rows.schema).parquet(landed)
+    for window in range(done[-1] + 1, stop + 1):
+        batch = feed_rows.where(F.col("window_no") == window)
+        replacing = latest_by(batch.where("keyed"), ["run_id", "identifier"], ["datestamp", "change_id"])
+        batch = replacing.unionByName(batch.where("not keyed"))
+        copies.commit(window, batch.select("*", key("keyed")))
+        copies.compact()
+    return harvest_counts(spark, folder).join(valid, "run_id", "left_semi")
+
+
+def harvested_copies(spark: SparkSession, target_root: str, window: int | None = None) -> DataFrame:
+    """The run copies of a harvest job after a window, by default the last."""
+    copies = run_copies(spark, target_root)
+    if not copies.versions():
         raise FileNotFoundError(f"no complete commit below {target_root}")
-    copies = spark.read.parquet(f"{target_root.rstrip('/')}/commit={done[-1]}")
-    return copies.select("run_id", *COPY_COLUMNS)
+    return copies.read(window).select("run_id", *COPY_COLUMNS)
+
 
 _RUN_SOURCE = f"""
 SELECT r.run_id, r.repo_id, r.keyed, c.identifier, {_TS} AS ts

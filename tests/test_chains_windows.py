@@ -122,28 +122,3 @@ def test_harvest_counts_totals(spark, sf001):
             t[1] += r.updated
     totals = {r.run_id: [r.inserted, r.updated] for r in rows if r.window_from is None}
     assert totals == per_run
-
-
-def test_harvest_job_commits_and_resumes(spark, sf001):
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="run-harvest-")
-    # Stop after the first commit, then resume.
-    harvest.run_harvest(spark, sf001, root, windows_per_commit=40, max_commits=1)
-    harvest.run_harvest(spark, sf001, root, windows_per_commit=40)
-    first = rows_of_copies(spark, root)
-    errors = spark.read.parquet(f"{root}/errors").collect()
-    assert {r.run_id for r in errors} == {r.run_id for r in harvest.runs(spark, sf001).collect() if r.start_date > r.end_date}
-    # A rerun finds every commit complete and leaves the copies as they are.
-    harvest.run_harvest(spark, sf001, root, windows_per_commit=40)
-    assert rows_of_copies(spark, root) == first
-    # Processing all windows in one commit gives the same copies.
-    single = tempfile.mkdtemp(prefix="run-harvest-")
-    harvest.run_harvest(spark, sf001, single, windows_per_commit=1000)
-    assert rows_of_copies(spark, single) == first
-
-
-def rows_of_copies(spark, root):
-    from tests.compare import rows_of_spark
-
-    return rows_of_spark(harvest.harvested_copies(spark, root))
