@@ -1,33 +1,48 @@
-"""``spark.read.format("oai")``: read a repository directly as a DataFrame.
-
-Options: ``url`` (http or https, required), ``metadataPrefix`` (required),
-``set`` (one set, or several separated by commas: one request per set),
-``from``, ``until`` (the default scope), ``window`` (an interval
-such as ``1 day``: the time range is cut into one input partition per
-window, fetched in parallel), ``headersOnly`` (``true`` reads
-ListIdentifiers without payloads), ``connect_timeout`` and
-``connect_retry``.
-
-Filters on ``datestamp`` (comparisons) tighten the request bounds and an
-equality on ``identifier`` turns the scan into a GetRecord lookup (which
-ignores set and date scope); every filter is still rechecked by Spark.
-The ``replay`` option names a JSON-lines file of recorded responses
-(``{"form": ..., "body": ...}``) used instead of HTTP.
+"""``spark.read.format("oai")``: a live repository as a DataFrame or a stream.
+
+Scope: ``url`` (http or https) and ``metadataPrefix`` are required; ``set``
+names one set or several separated by commas, ``from`` and ``until`` bound the
+datestamps (a day as ``until`` is included), and ``headersOnly`` leaves out the
+payloads.  ``window``, an interval such as ``6 hours`` or ``1 month``, cuts the
+dates into parts that are fetched in parallel.  ``granularity`` is the form of
+the repository's date bounds, ``YYYY-MM-DD`` or, by default, whole seconds.
+
+Connection: ``connect_timeout``, ``request_timeout``, ``connect_retry``,
+``request_redirect``, ``request_max_redirect``, ``http_proxy``, ``proxy_user``,
+``proxy_password``, ``user`` and ``password``.
+
+Filters on ``datestamp`` narrow the requests and an equality on ``identifier``
+asks for that record only; filters never widen the scope and are checked again
+by Spark.  A record that is in several of the sets appears once.  Pages are
+turned into rows as they arrive, so a limit stops the reading early.  A read
+that cannot be completed raises an error.
+
+As a stream, each micro-batch reads the records changed since the last one.
+``lookback`` (an interval) starts it a little earlier, for repositories that
+show changes late; records read again that way replace themselves in a keyed
+copy.
+
+``replay`` names a file of recorded responses on the local machine, as JSON
+lines (``{"form": ..., "body": ...}``), used in place of HTTP in tests.
 
 Register once per session with ``register(spark)``.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import json
 import re
 import urllib.parse
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     EqualTo,
     GreaterThan,
     GreaterThanOrEqual,
@@ -36,14 +51,18 @@ from pyspark.sql.datasource import (
     LessThanOrEqual,
 )
 
+from metaharvest.operators.windows import FIXED_UNITS, MONTH_UNITS
+
 RECORD_SCHEMA = (
     "identifier string, content string, sets array<string>, datestamp timestamp_ntz, "
     "metadata_prefix string, deleted boolean"
 )
 HEADER_SCHEMA = "identifier string, sets array<string>, datestamp timestamp_ntz, metadata_prefix string, deleted boolean"
 
-_INTERVAL = re.compile(r"^\s*(\d+)\s*(second|minute|hour|day|week)s?\s*$", re.I)
-_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+_SCOPE = {"url", "metadataprefix", "set", "from", "until", "window", "granularity", "headersonly", "lookback", "replay", "path"}
+_NUMBERS = {"connect_timeout": 300, "request_timeout": 0, "connect_retry": 3, "request_max_redirect": 0}
+_TEXTS = {"request_redirect", "http_proxy", "proxy_user", "proxy_password", "user", "password"}
+_MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def register(spark: SparkSession) -> None:
@@ -63,16 +82,29 @@ def _parse_ts(text: str | None) -> dt.datetime | None:
     return value
 
 
-def _fmt(ts: dt.datetime) -> str:
-    return ts.strftime("%Y-%m-%dT%H:%M:%SZ")
+def step(start: dt.datetime, interval: str) -> dt.datetime:
+    """The time one interval after ``start``.  Months keep the day where they
+    can and end on their last day otherwise."""
+    found = re.fullmatch(r"\s*([1-9]\d*)\s*([a-z]+)\s*", interval.lower())
+    count, unit = (int(found[1]), found[2]) if found else (0, "")
+    if unit in FIXED_UNITS:
+        return start + dt.timedelta(seconds=count * FIXED_UNITS[unit])
+    if unit not in MONTH_UNITS:
+        raise ValueError(f"not an interval: {interval!r}")
+    year, month = divmod(start.year * 12 + start.month - 1 + count * MONTH_UNITS[unit], 12)
+    return start.replace(year=year, month=month + 1, day=min(start.day, calendar.monthrange(year, month + 1)[1]))
 
 
-class _Window(InputPartition):
-    def __init__(self, start, until, identifier=None, setspec=None):
-        self.start = start
-        self.until = until
-        self.identifier = identifier
-        self.setspec = setspec
+@dataclass
+class Part(InputPartition):
+    """One request: datestamps from ``start`` up to but not including ``end``,
+    in the set numbered ``place``, or a single record."""
+
+    start: dt.datetime | None = None
+    end: dt.datetime | None = None
+    place: int = 0
+    identifier: str | None = None
+    nothing: bool = False
 
 
 class OaiDataSource(DataSource):
@@ -81,133 +113,173 @@ class OaiDataSource(DataSource):
         return "oai"
 
     def schema(self) -> str:
-        return HEADER_SCHEMA if self._headers_only() else RECORD_SCHEMA
-
-    def _headers_only(self) -> bool:
-        opts = {k.lower(): v for k, v in self.options.items()}
-        return opts.get("headersonly", "false").lower() == "true"
+        return HEADER_SCHEMA if _Repository(self.options).headers_only else RECORD_SCHEMA
 
     def reader(self, schema):
-        return OaiReader({k.lower(): v for k, v in self.options.items()}, self._headers_only())
+        return OaiReader(_Repository(self.options))
 
+    def streamReader(self, schema):
+        return OaiStreamReader(_Repository(self.options))
 
-class OaiReader(DataSourceReader):
-    def __init__(self, options: dict, headers_only: bool):
-        url = options.get("url")
-        if not url or not re.match(r"https?://", url, re.I):
-            raise ValueError("option url must be an http or https URL")
-        prefix = options.get("metadataprefix")
-        if not prefix:
-            raise ValueError("option metadataPrefix is required")
-        known = {"url", "metadataprefix", "set", "from", "until", "window", "headersonly", "connect_timeout",
-                 "connect_retry", "replay", "path"}
+
+class _Repository:
+    """A repository with the scope and the connection given by options."""
+
+    def __init__(self, options: dict) -> None:
+        options = {key.lower(): value for key, value in options.items()}
         for key, value in options.items():
-            if key.lower() not in known:
+            if key not in _SCOPE | _NUMBERS.keys() | _TEXTS:
                 raise ValueError(f"unknown option {key!r}")
             if value == "":
                 raise ValueError(f"option {key!r} is empty")
+            if key in _NUMBERS and not value.isdigit():
+                raise ValueError(f"option {key!r} must be a number, 0 or more")
+        if not re.match(r"https?://", options.get("url", ""), re.I):
+            raise ValueError("option url must be an http or https URL")
+        if "metadataprefix" not in options:
+            raise ValueError("option metadataPrefix is required")
         self.options = options
-        self.headers_only = headers_only
-        self.start = _parse_ts(options.get("from"))
-        until = options.get("until")
-        self.until = _parse_ts(until)
-        if self.until is not None and until and len(until.strip()) == 10:
-            self.until = self.until + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
-        self.identifier = None
+        self.headers_only = options.get("headersonly", "false").lower() == "true"
+        self.sets = [s.strip() for s in options.get("set", "").split(",") if s.strip()] or [None]
+        self.start, self.end = _parse_ts(options.get("from")), _parse_ts(options.get("until"))
+        if self.end is not None:
+            self.end += dt.timedelta(days=1) if len(options["until"].strip()) == 10 else _MICROSECOND
+
+    def parts(self, start: dt.datetime | None, end: dt.datetime | None) -> list[Part]:
+        """The requests that cover ``start`` up to but not including ``end``."""
+        if start is not None and end is not None and start >= end:
+            return [Part(nothing=True)]
+        if "window" not in self.options or start is None or end is None:
+            return [Part(start, end, place) for place in range(len(self.sets))]
+        found = []
+        while start < end:
+            after = step(start, self.options["window"])
+            found += [Part(start, min(after, end), place) for place in range(len(self.sets))]
+            start = after
+        return found
+
+    def _bound(self, bound: dt.datetime | None) -> str | None:
+        day = len(self.options.get("granularity", "")) == 10
+        return None if bound is None else bound.strftime("%Y-%m-%d" if day else "%Y-%m-%dT%H:%M:%SZ")
+
+    def _fetcher(self):
+        from metaharvest.sources.fetch import Connection
+
+        get = self.options.get
+        if get("replay"):
+            return _replay(get("replay"))
+        return Connection(
+            float(get("request_timeout", 0)), get("request_redirect", "false").lower() in ("true", "1"), int(get("request_max_redirect", 0)),
+            get("http_proxy"), get("proxy_user"), get("proxy_password"), get("user"), get("password"),
+        )
+
+    def read(self, part: Part) -> Iterator[tuple]:
+        """The rows of one request, page by page."""
+        from metaharvest.sources.fetch import fetch_chain
+
+        if part.nothing:
+            return
+        single = part.identifier is not None
+        row = {
+            "request_id": 0,
+            "url": self.options["url"],
+            "verb": "GetRecord" if single else "ListIdentifiers" if self.headers_only else "ListRecords",
+            "metadata_prefix": self.options["metadataprefix"],
+            "setspec": None if single else self.sets[part.place],
+            "from_arg": None if single else self._bound(part.start),
+            "until_arg": None if single or part.end is None else self._bound(part.end - _MICROSECOND),
+            "identifier": part.identifier,
+            "timeout": float(self.options.get("connect_timeout", _NUMBERS["connect_timeout"])),
+            "retries": int(self.options.get("connect_retry", _NUMBERS["connect_retry"])),
+        }
+        page = None
+        for page in fetch_chain(row, self._fetcher(), want="headers" if self.headers_only else "records"):
+            if page["parsed"] is not None and not page["parsed"]["has_error"]:
+                yield from self._rows(part, page["parsed"]["items"])
+        _require_complete(page)
+
+    def _rows(self, part: Part, items: list[dict]) -> Iterator[tuple]:
+        for item in items:
+            stamp, sets = _safe_ts(item.get("datestamp")), item["sets"]
+            if part.identifier is not None and self.sets != [None] and not any(_in_set(sets, s) for s in self.sets):
+                continue
+            # A record in several of the sets comes with the first one.
+            if part.identifier is None and any(_in_set(sets, s) for s in self.sets[: part.place]):
+                continue
+            if part.start is not None and (stamp is None or stamp < part.start):
+                continue
+            if part.end is not None and (stamp is None or stamp >= part.end):
+                continue
+            content = () if self.headers_only else (item["content"],)
+            yield (item["identifier"], *content, sets, stamp, self.options["metadataprefix"], item["deleted"])
+
+
+class OaiReader(DataSourceReader):
+    def __init__(self, repository: _Repository) -> None:
+        self.repository = repository
+        self.start, self.end, self.identifier = repository.start, repository.end, None
 
     def pushFilters(self, filters):
         for f in filters:
-            col = f.attribute[0] if f.attribute else None
             value = getattr(f, "value", None)  # null checks have none
-            if col == "datestamp" and isinstance(value, dt.datetime):
-                v = value.replace(tzinfo=None)
-                if isinstance(f, (GreaterThan, GreaterThanOrEqual)) and (self.start is None or v > self.start):
-                    self.start = v
-                elif isinstance(f, (LessThan, LessThanOrEqual)) and (self.until is None or v < self.until):
-                    self.until = v
-                elif isinstance(f, EqualTo):
-                    self.start = v if self.start is None else max(v, self.start)
-                    self.until = v if self.until is None else min(v, self.until)
-            elif col == "identifier" and isinstance(f, EqualTo) and not self.headers_only:
+            if f.attribute == ("datestamp",) and isinstance(value, dt.datetime):
+                value = value.replace(tzinfo=None)
+                if isinstance(f, (GreaterThan, GreaterThanOrEqual, EqualTo)):
+                    self.start = value if self.start is None else max(value, self.start)
+                if isinstance(f, (LessThan, LessThanOrEqual, EqualTo)):
+                    self.end = value + _MICROSECOND if self.end is None else min(value + _MICROSECOND, self.end)
+            elif f.attribute == ("identifier",) and isinstance(f, EqualTo) and not self.repository.headers_only:
                 self.identifier = value
             yield f
 
     def partitions(self):
-        # Windows are half-open [start, end); the last one ends just after
-        # the inclusive upper bound.
-        end = self.until + dt.timedelta(microseconds=1) if self.until is not None else None
-        sets = [s.strip() for s in self.options.get("set", "").split(",") if s.strip()] or [None]
-        if self.identifier is not None:
-            return [_Window(self.start, end, self.identifier, s) for s in sets]
-        m = _INTERVAL.match(self.options.get("window", ""))
-        if not m and self.options.get("window"):
-            raise ValueError(f"not a window length: {self.options['window']!r}")
-        if not m or self.start is None or end is None:
-            return [_Window(self.start, end, setspec=s) for s in sets]
-        step = dt.timedelta(seconds=int(m.group(1)) * _SECONDS[m.group(2).lower()])
-        out, t = [], self.start
-        while t < end:
-            out.extend(_Window(t, min(t + step, end), setspec=s) for s in sets)
-            t += step
-        return out
+        if self.identifier is None:
+            return self.repository.parts(self.start, self.end)
+        return [Part(self.start, self.end, identifier=self.identifier)]
 
     def read(self, partition):
-        from metaharvest.functions import xmldoc
-        from metaharvest.sources.fetch import fetch_chain, http_post
-
-        opts = self.options
-        fetch = _replay(opts["replay"]) if opts.get("replay") else http_post
-        if partition.identifier is not None:
-            verb = "GetRecord"
-        else:
-            verb = "ListIdentifiers" if self.headers_only else "ListRecords"
-        row = {
-            "request_id": 0,
-            "url": opts["url"],
-            "verb": verb,
-            "metadata_prefix": opts["metadataprefix"],
-            "setspec": None if partition.identifier else partition.setspec,
-            "from_arg": _fmt(partition.start) if partition.start and not partition.identifier else None,
-            "until_arg": _fmt(partition.until - dt.timedelta(microseconds=1)) if partition.until and not partition.identifier else None,
-            "identifier": partition.identifier,
-            "timeout": float(opts.get("connect_timeout", 300)),
-            "retries": int(opts.get("connect_retry", 3)),
-        }
-        want = "headers" if self.headers_only else "records"
-        pages = fetch_chain(row, fetch, backoff_s=1.0)
-        _require_complete(pages)
-        for page in pages:
-            if page["http_status"] != 200 or page["body"] is None:
-                continue
-            parsed = xmldoc.parse_page(page["body"], want)
-            if xmldoc.page_status(parsed, 200)[0] != "ok":
-                continue
-            for item in parsed["items"]:
-                ts = _safe_ts(item.get("datestamp"))
-                if partition.identifier and partition.setspec and not _in_set(item["sets"], partition.setspec):
-                    continue
-                if partition.start is not None and (ts is None or ts < partition.start):
-                    continue
-                if partition.until is not None and (ts is None or ts >= partition.until):
-                    continue
-                if self.headers_only:
-                    yield (item["identifier"], item["sets"], ts, opts["metadataprefix"], item["deleted"])
-                else:
-                    yield (item["identifier"], item["content"], item["sets"], ts, opts["metadataprefix"], item["deleted"])
-
-
-def _require_complete(pages: list[dict]) -> None:
+        return self.repository.read(partition)
+
+
+class OaiStreamReader(DataSourceStreamReader):
+    """Reads up to the present, or up to ``until``; offsets are datestamps."""
+
+    def __init__(self, repository: _Repository) -> None:
+        if repository.start is None:
+            raise ValueError("a stream needs the option from")
+        self.repository = repository
+
+    def initialOffset(self):
+        return {"end": self.repository.start.isoformat()}
+
+    def latestOffset(self):
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        end = now if self.repository.end is None else min(now, self.repository.end)
+        return {"end": max(end, self.repository.start).isoformat()}
+
+    def partitions(self, start, end):
+        first, last = dt.datetime.fromisoformat(start["end"]), dt.datetime.fromisoformat(end["end"])
+        lookback = self.repository.options.get("lookback")
+        if lookback and first > self.repository.start:
+            first = max(first - (step(first, lookback) - first), self.repository.start)
+        return self.repository.parts(first, last)
+
+    def read(self, partition):
+        return self.repository.read(partition)
+
+
+def _require_complete(last: dict) -> None:
     """Raise unless the last page of a chain was answered properly: a failure
     that its retries did not mend would leave the read incomplete."""
     from metaharvest.functions import xmldoc
 
-    last = pages[-1]
-    if last["http_status"] == 200 and last["body"] is not None and not last["error"]:
-        status, code = xmldoc.page_status(xmldoc.parse_page(last["body"], "none"), 200)
+    error = last["error"]
+    if last["parsed"] is not None and not error:
+        status, code = xmldoc.page_status(last["parsed"], 200)
         if status != "error":
             return
-        last = last | {"error": code or "unreadable page"}
-    raise RuntimeError(f"the repository's answer is incomplete: {last['error'] or last['http_status']}")
+        error = code or "unreadable page"
+    raise RuntimeError(f"the repository's answer is incomplete: {error or last['http_status']}")
 
 
 def _in_set(sets: list[str] | None, wanted: str) -> bool:
@@ -216,16 +288,12 @@ def _in_set(sets: list[str] | None, wanted: str) -> bool:
 
 
 def read_repository(spark: SparkSession, url: str, metadata_prefix: str, sets=None, **options):
-    """Read a repository with the ``oai`` source; with several ``sets`` the
-    per-set answers are merged so a record listed in two sets appears once."""
+    """Read a repository with the ``oai`` source."""
     register(spark)
     reader = spark.read.format("oai").option("url", url).option("metadataPrefix", metadata_prefix)
     for key, value in options.items():
         reader = reader.option(key, value)
-    if sets:
-        reader = reader.option("set", ",".join(sets))
-    df = reader.load()
-    return df.dropDuplicates(["identifier", "datestamp"]) if sets and len(sets) > 1 else df
+    return reader.option("set", ",".join(sets)).load() if sets else reader.load()
 
 
 def _safe_ts(text):

@@ -1,23 +1,26 @@
 """Fetching protocol pages over HTTP.
 
-Each request row is sent to its repository and the resumption-token chain
-is followed to its end; every response page is landed as one row with the
-request it answers.  Requests are spread over tasks by repository, so one
-task talks to one endpoint at a time (token chains are serial and expire,
-and repositories throttle parallel harvesters), while different
-repositories are fetched in parallel.  Fetching is done by a Python
-function per request row inside ``mapInPandas``; the function can be
-replaced (for tests or recorded responses) by passing ``fetch``.
+Each request is sent to its repository and the resumption-token chain is
+followed to its end.  Pages are handed on one by one as they arrive, so a
+task needs the memory of one page however long a list is, and every page is
+landed as one row with the request it answers.  A repository is asked by a
+limited number of tasks at a time, because token chains are serial and
+repositories throttle parallel harvesters; different repositories are
+fetched in parallel.  The function that sends a request can be replaced, for
+recorded responses or tests.
 """
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,23 +49,77 @@ PAGE_SCHEMA = T.StructType(
 Fetch = Callable[[str, dict, float], tuple]
 
 
-def http_post(url: str, form: dict, timeout: float) -> tuple:
-    """POST the protocol arguments as a form; never raises."""
-    data = urllib.parse.urlencode(form).encode("utf-8")
-    req = urllib.request.Request(url, data=data, method="POST")
-    req.add_header("Content-Type", "application/x-www-form-urlencoded")
-    try:
-        with urllib.request.urlopen(req, timeout=timeout or None) as resp:
-            body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", errors="replace")
-            return resp.status, resp.headers.get("Content-Type"), body, None
-    except urllib.error.HTTPError as exc:
-        body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-        headers = exc.headers or {}
-        retry_after = headers.get("Retry-After")
-        delay = float(retry_after) if retry_after and retry_after.strip().isdigit() else None
-        return exc.code, headers.get("Content-Type"), body, str(exc), delay
-    except (urllib.error.URLError, OSError, ValueError) as exc:
-        return None, None, None, str(exc)
+@dataclass(frozen=True)
+class Connection:
+    """How requests reach a repository.
+
+    ``request_timeout`` limits a whole answer in seconds (0: no limit).
+    Redirects are followed only if ``redirect`` is set, at most ``max_redirect``
+    times (0: ten).  Names and passwords appear in no text made from this.
+    """
+
+    request_timeout: float = 0
+    redirect: bool = False
+    max_redirect: int = 0
+    proxy: str | None = None
+    proxy_user: str | None = field(default=None, repr=False)
+    proxy_password: str | None = field(default=None, repr=False)
+    user: str | None = field(default=None, repr=False)
+    password: str | None = field(default=None, repr=False)
+
+    def opener(self) -> urllib.request.OpenerDirector:
+        proxies = {}
+        if self.proxy:
+            scheme, _, host = self.proxy.rpartition("://")
+            if self.proxy_user:
+                login = urllib.parse.quote(self.proxy_user, safe="") + ":" + urllib.parse.quote(self.proxy_password or "", safe="")
+                host = f"{login}@{host}"
+            proxies = dict.fromkeys(("http", "https"), f"{scheme or 'http'}://{host}")
+        return urllib.request.build_opener(urllib.request.ProxyHandler(proxies), _Redirects(self))
+
+    def __call__(self, url: str, form: dict, timeout: float) -> tuple:
+        """POST the protocol arguments as a form; never raises."""
+        request = urllib.request.Request(url, urllib.parse.urlencode(form).encode(), method="POST")
+        if self.user is not None:
+            login = base64.b64encode(f"{self.user}:{self.password or ''}".encode()).decode()
+            # Not repeated after a redirect, which may lead to another host.
+            request.add_unredirected_header("Authorization", f"Basic {login}")
+        try:
+            with self.opener().open(request, timeout=timeout or None) as answer:
+                charset = answer.headers.get_content_charset() or "utf-8"
+                return answer.status, answer.headers.get("Content-Type"), self._read(answer).decode(charset, "replace"), None
+        except urllib.error.HTTPError as exc:
+            wait = (exc.headers or {}).get("Retry-After") or ""
+            body = exc.read().decode("utf-8", "replace") if exc.fp else None
+            return exc.code, (exc.headers or {}).get("Content-Type"), body, str(exc), float(wait) if wait.strip().isdigit() else None
+        except (OSError, ValueError, LookupError, http.client.HTTPException) as exc:
+            return None, None, None, f"{type(exc).__name__}: {getattr(exc, 'reason', exc)}"
+
+    def _read(self, answer) -> bytes:
+        if not self.request_timeout:
+            return answer.read()
+        end, parts = time.monotonic() + self.request_timeout, []
+        while part := answer.read1(1 << 16):
+            parts.append(part)
+            if time.monotonic() > end:
+                raise TimeoutError(f"no complete answer within {self.request_timeout} seconds")
+        return b"".join(parts)
+
+
+class _Redirects(urllib.request.HTTPRedirectHandler):
+    """Sends the same form again to the new address."""
+
+    def __init__(self, connection: Connection) -> None:
+        self._follow = connection.redirect
+        self.max_redirections = connection.max_redirect or 10
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if not self._follow or not newurl.lower().startswith(("http://", "https://")):
+            return None
+        return urllib.request.Request(newurl, req.data, method="POST", origin_req_host=req.origin_req_host, unverifiable=True)
+
+
+http_post = Connection()
 
 
 def request_form(row: dict) -> dict:
@@ -92,56 +149,48 @@ def _page(row: dict, token: str | None, status: int | None, content_type: str |
     }
 
 
-def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0) -> list[dict]:
-    """Fetch one request and follow its resumption tokens.
+def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0, want: str = "none") -> Iterator[dict]:
+    """Send one request and follow its resumption tokens, page by page.
 
-    A failed attempt (no answer, HTTP error, malformed page) is landed and
-    retried with the same token up to ``retries`` times with exponential
-    backoff, or after the server's ``Retry-After`` delay.  Pages without
-    records are followed like others.  A token already sent ends the chain,
-    with an error on its last page; an address that is not http or https
-    gives one page with an error.
+    A failed attempt (no answer, another HTTP status than 200, a page that is
+    not well-formed) is landed and tried again with the same token up to
+    ``retries`` times with exponential backoff, or after the server's
+    ``Retry-After`` delay.  A protocol error is an answer and ends the chain.
+    Pages without records are followed like others.  A token already sent ends
+    the chain, with an error on its last page; an address that is not http or
+    https gives one page with an error.  ``parsed`` holds the parsed page with
+    the items that ``want`` names, or None.
     """
     url = row["url"]
     if not isinstance(url, str) or not url.lower().startswith(("http://", "https://")):
-        return [_page(row, None, None, None, None, f"not an http or https address: {url}")]
-    timeout = float(row["timeout"])
-    retries = int(row["retries"])
-    token = None
-    sent: set = set()
-    pages = []
+        yield _page(row, None, None, None, None, f"not an http or https address: {url}") | {"parsed": None}
+        return
+    token, sent = None, set()
     while True:
         form = request_form(row) if token is None else {"verb": row["verb"], "resumptionToken": token}
-        parsed = None
-        for attempt in range(retries + 1):
-            answer = fetch(url, form, timeout)
-            status, ctype, body, error = answer[:4]
-            retry_after = answer[4] if len(answer) > 4 else None
-            pages.append(_page(row, token, status, ctype, body, error))
-            if status == 200 and body is not None:
-                parsed = xmldoc.parse_page(body, "none")
-                page_status, _ = xmldoc.page_status(parsed, status)
-                if page_status != "error":
-                    break
-            parsed = None
-            if attempt < retries:
-                # Exponential backoff, or the delay the server asked for.
-                time.sleep(retry_after if retry_after is not None else backoff_s * (2**attempt))
-        if parsed is None or parsed["has_error"]:
-            break
-        nxt = parsed["token"]
-        if not nxt:
-            break
-        if nxt in sent:
-            pages[-1]["error"] = "the repository handed out a resumption token twice"
-            break
-        sent.add(nxt)
-        token = nxt
-    return pages
-
-
-def fetch_requests(requests: DataFrame, repositories: DataFrame, fetch: Fetch | None = None, backoff_s: float = 1.0) -> DataFrame:
-    """Land every page of every request (see module docstring)."""
+        for attempt in range(int(row["retries"]) + 1):
+            status, content_type, body, error, *delay = fetch(url, form, float(row["timeout"]))
+            parsed = xmldoc.parse_page(body, want) if status == 200 else None
+            good = parsed is not None and parsed["well_formed"]
+            following = parsed["token"] if good and not parsed["has_error"] else None
+            if following and following in sent:
+                error = "the repository handed out a resumption token twice"
+            yield _page(row, token, status, content_type, body, error) | {"parsed": parsed if good else None}
+            if good:
+                break
+            if attempt < int(row["retries"]):
+                time.sleep(delay[0] if delay and delay[0] is not None else backoff_s * 2**attempt)
+        if not following or following in sent:
+            return
+        sent.add(following)
+        token = following
+
+
+def fetch_requests(
+    requests: DataFrame, repositories: DataFrame, fetch: Fetch | None = None, backoff_s: float = 1.0, per_repository: int = 1
+) -> DataFrame:
+    """Land every page of every request (see module docstring).  At most
+    ``per_repository`` tasks ask one repository at a time."""
     session.prepare(requests.sparkSession)
     repos = repositories.select(
         "repo_id",
@@ -154,15 +203,14 @@ def fetch_requests(requests: DataFrame, repositories: DataFrame, fetch: Fetch |
     # An explicit partition count keeps adaptive execution from merging
     # the endpoints back into a few serial tasks.
     parts = max(1, requests.sparkSession.sparkContext.defaultParallelism)
-    work = work.repartition(parts, F.col("repo_id"))
+    work = work.repartition(parts, F.col("repo_id"), F.pmod(F.hash("request_id"), F.lit(per_repository)))
     fn = fetch or http_post
 
-    def run(frames):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
             for row in frame.to_dict("records"):
-                out.extend(fetch_chain(row, fn, backoff_s))
-            yield pd.DataFrame(out, columns=PAGE_SCHEMA.fieldNames())
+                for page in fetch_chain(row, fn, backoff_s):
+                    yield pd.DataFrame([page], columns=PAGE_SCHEMA.fieldNames())
 
     return work.mapInPandas(run, PAGE_SCHEMA)
 

@@ -1,11 +1,10 @@
 """Keep the local ``oai_dc`` copy current from the change feed as a stream.
 
-Every micro-batch reduces its rows to one per identifier and merges them
-into the copy, writing the merged copy as a new version folder
-(``version=N`` for micro-batch N).  A replayed batch rewrites the same
-version from the same previous version, so a restart after a stop neither
-loses nor repeats changes.  Across batches the row with the latest
-datestamp (then greater change_id) wins; any stream row replaces a row
+Every micro-batch reduces its rows to one per identifier and commits them as
+a version of the copy, which is merged bucket by bucket and never rewritten
+as a whole.  A replayed batch finds its version complete, so a restart after
+a stop neither loses nor repeats changes.  Across batches the row with the
+latest datestamp (then greater change_id) wins; any stream row replaces a row
 the copy held before streaming started, even an older one.
 """
 
@@ -17,30 +16,21 @@ from pyspark.sql import functions as F
 from metaharvest import tables
 from metaharvest.functions.datestamps import parse_datestamp
 from metaharvest.operators.latest import latest_by
+from metaharvest.operators.versioned_copy import VersionedCopy
 from metaharvest.sources import feed
 from metaharvest.streaming import runner
 
 COPY_COLUMNS = ("identifier", "repo_id", "content", "sets", "datestamp", "metadata_prefix", "deleted", "harvested_at")
+COPY_SCHEMA = (
+    "identifier string, repo_id long, content string, sets array<string>, datestamp timestamp_ntz, metadata_prefix string, "
+    "deleted boolean, harvested_at timestamp_ntz, streamed boolean, _change_id long"
+)
 
 
-def _base(spark: SparkSession, folder: str) -> DataFrame:
-    base = tables.read(spark, folder, "harvested_records").select(*COPY_COLUMNS)
-    return base.withColumn("_change_id", F.lit(None).cast("long"))
-
-
-def merge_batch(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch (already one row per identifier, with
-    ``_change_id``) into the previous version of the copy."""
-    p = previous.alias("p")
-    b = batch.alias("b")
-    j = p.join(b, F.col("p.identifier") == F.col("b.identifier"), "full_outer")
-    take_batch = F.col("b.identifier").isNotNull() & (
-        F.col("p.identifier").isNull()
-        | F.col("p._change_id").isNull()
-        | (F.struct(F.col("b.datestamp"), F.col("b._change_id")) > F.struct(F.col("p.datestamp"), F.col("p._change_id")))
-    )
-    cols = list(COPY_COLUMNS) + ["_change_id"]
-    return j.select(*[F.when(take_batch, F.col("b." + c)).otherwise(F.col("p." + c)).alias(c) for c in cols])
+def streamed_copy(spark: SparkSession, root: str) -> VersionedCopy:
+    """The copy that a stream keeps below ``root``.  Any streamed row replaces
+    the row that the copy started with, even when it is older."""
+    return VersionedCopy(spark, root, COPY_SCHEMA, ["identifier"], ["streamed", "datestamp", "_change_id"])
 
 
 def stream_rows(changes: DataFrame) -> DataFrame:
@@ -54,36 +44,21 @@ def stream_rows(changes: DataFrame) -> DataFrame:
 
 
 def harvest_stream(spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming upsert on everything landed and return the copy."""
+    """Run the streaming upsert on everything landed and return the copy.
+
+    Each micro-batch is committed as a version that holds its changes only; a
+    batch that is run again after a stop finds its version complete.
+    """
     out, ckpt = runner.job_dirs(spark, "harvest-stream", root)
-    base = _base(spark, folder)
+    copy = streamed_copy(spark, out)
+    base = tables.read(spark, folder, "harvested_records").select(*COPY_COLUMNS)
+    copy.commit(0, base.select("*", F.lit(False).alias("streamed"), F.lit(None).cast("long").alias("_change_id")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = latest_by(batch, ["identifier"], ["datestamp", "_change_id"]).withColumnRenamed(
-            "received_at", "harvested_at"
-        )
-        previous = base if batch_id == 0 else spark.read.parquet(f"{out}/version={batch_id - 1}")
-        merged = merge_batch(previous, reduced.select(*COPY_COLUMNS, "_change_id"))
-        merged.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+        reduced = latest_by(batch, ["identifier"], ["datestamp", "_change_id"]).withColumnRenamed("received_at", "harvested_at")
+        copy.commit(batch_id + 1, reduced.withColumn("streamed", F.lit(True)))
+        copy.compact()
 
     stream = stream_rows(runner.stream_table(spark, folder, "record_changes", max_files_per_trigger))
     runner.run_to_end(stream, write, ckpt, "append")
-    return current_version(spark, out, base).drop("_change_id")
-
-
-def current_version(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
-    """The newest complete version of the streamed copy (the base copy if
-    no micro-batch ran yet)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return base
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    if not versions:
-        return base
-    return spark.read.parquet(f"{out}/version={max(versions)}")
+    return copy.read().select(*COPY_COLUMNS)

@@ -160,3 +160,114 @@ def test_a_missing_page_fails_the_read(spark):
     reader = spark.read.format("oai").option("url", "https://repo.example/oai").option("metadataPrefix", "oai_dc")
     with pytest.raises(Exception, match="incomplete"):
         reader.option("replay", path).option("connect_retry", "0").load().collect()
+
+
+def _reader(spark, path, **options):
+    datasource.register(spark)
+    reader = spark.read.format("oai").option("url", "https://repo.example/oai").option("metadataPrefix", "oai_dc")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.option("replay", path).option("connect_retry", "0")
+
+
+def _list(*records, token=""):
+    return _page("ListRecords", "<ListRecords>" + "".join(records) + f"<resumptionToken>{token}</resumptionToken></ListRecords>")
+
+
+def test_a_filter_outside_the_scope_sends_no_request(spark):
+    df = _reader(spark, _replay_file([]), **{"from": "2024-01-01"}).load()
+    assert df.where("datestamp <= timestamp_ntz'2020-05-05'").collect() == []
+
+
+def test_records_in_several_sets_come_once_from_the_source_itself(spark):
+    both, below = _record("a", "2024-01-01", "A", ["y", "x"]), _record("c", "2024-01-01", "C", ["x:sub", "y"])
+    path = _replay_file([
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "set": "x"}, _list(both, below)),
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "set": "y"}, _list(both, below, _record("b", "2024-01-01", "B", ["y"]))),
+    ])
+    df = _reader(spark, path, set="x,y").load()
+    assert sorted(r.identifier for r in df.collect()) == ["a", "b", "c"]
+
+
+def test_month_windows_with_day_granularity(spark):
+    bounds = [("2024-01-31", "2024-02-28"), ("2024-02-29", "2024-03-28"), ("2024-03-29", "2024-04-10")]
+    path = _replay_file([
+        ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "from": a, "until": b}, _list(_record(f"r{i}", b, "T")))
+        for i, (a, b) in enumerate(bounds)
+    ])
+    df = _reader(spark, path, window="1 month", granularity="YYYY-MM-DD", until="2024-04-10", **{"from": "2024-01-31"}).load()
+    assert sorted(r.identifier for r in df.collect()) == ["r0", "r1", "r2"]
+
+
+def test_protocol_errors_are_not_retried_and_pages_arrive_one_by_one():
+    from metaharvest.sources.fetch import fetch_chain
+
+    sent = []
+
+    def fetch(url, form, timeout):
+        sent.append(form.get("resumptionToken"))
+        if len(sent) == 3:
+            return 200, "text/xml", _page("ListRecords", "<error code='badResumptionToken'/>"), None
+        return 200, "text/xml", _list(_record("a", "2024-01-01", "A"), token=f"t{len(sent)}"), None
+
+    row = {"request_id": 1, "url": "https://repo.example/oai", "verb": "ListRecords", "timeout": 5, "retries": 3}
+    pages = fetch_chain(row, fetch, backoff_s=0)
+    next(pages)
+    assert sent == [None]  # the next page is not requested before it is wanted
+    assert len(list(pages)) == 2 and sent == [None, "t1", "t2"]
+
+
+def test_connection_options_reach_the_request_but_no_text(spark, monkeypatch):
+    """Made-up login data; the request is caught before it leaves."""
+    import base64
+    import urllib.request
+
+    from metaharvest.sources.fetch import Connection
+
+    connection = Connection(7, True, 2, "proxy.example:3128", "puser", "p@ss/1", "reader", "geheim")
+    seen = {}
+
+    def catch(self, request, data=None, timeout=None):
+        seen.update(request=request, timeout=timeout, handlers=self.handlers)
+        raise OSError("unreachable")
+
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", catch)
+    answer = connection("https://repo.example/oai", {"verb": "Identify"}, 3)
+    assert answer[0] is None and "unreachable" in answer[3]
+    request = seen["request"]
+    assert (request.data, request.get_method(), seen["timeout"]) == (b"verb=Identify", "POST", 3)
+    assert request.unredirected_hdrs["Authorization"] == "Basic " + base64.b64encode(b"reader:geheim").decode()
+    proxy = next(h for h in seen["handlers"] if isinstance(h, urllib.request.ProxyHandler))
+    assert proxy.proxies["https"] == "http://puser:p%40ss%2F1@proxy.example:3128"
+    redirects = next(h for h in seen["handlers"] if isinstance(h, urllib.request.HTTPRedirectHandler))
+    again = redirects.redirect_request(request, None, 302, "Found", {}, "https://other.example/oai")
+    assert again.data == request.data and not again.has_header("Authorization") and redirects.max_redirections == 2
+    assert "geheim" not in repr(connection) and "p@ss" not in repr(connection)
+
+    # Neither the plan nor the error of a failed read shows them.
+    df = _reader(spark, _replay_file([]), user="reader", password="geheim", proxy_password="p@ss/1").load()
+    plan = df._jdf.queryExecution().toString()
+    with pytest.raises(Exception, match="incomplete") as failure:
+        df.collect()
+    assert "geheim" not in plan + str(failure.value) and "p@ss" not in plan + str(failure.value)
+
+
+def test_a_stream_reads_each_change_once_across_a_restart(spark, tmp_path):
+    datasource.register(spark)
+
+    def run(until, bounds):
+        path = _replay_file([
+            ({"verb": "ListRecords", "metadataPrefix": "oai_dc", "from": f"{a}T00:00:00Z", "until": f"{b}T23:59:59Z"},
+             _list(_record(f"r-{a}", a, "T"))) for a, b in bounds
+        ])
+        reader = spark.readStream.format("oai").option("url", "https://repo.example/oai").option("metadataPrefix", "oai_dc")
+        stream = reader.option("from", "2024-01-01").option("until", until).option("replay", path).option("connect_retry", "0").load()
+        query = (
+            stream.select("identifier").writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+            .trigger(availableNow=True).start(str(tmp_path / "out"))
+        )
+        query.awaitTermination()
+
+    run("2024-01-01", [("2024-01-01", "2024-01-01")])
+    run("2024-01-03", [("2024-01-02", "2024-01-03")])
+    assert sorted(r.identifier for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["r-2024-01-01", "r-2024-01-02"]
