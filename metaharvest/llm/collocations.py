@@ -2,14 +2,14 @@
 
 Phrases are mined by set-oriented passes over a relation of occurrences.  A
 text is cut into pieces at punctuation and into words at blanks.  The
-relation holds the occurrences of frequent phrases, text by text, in the
-order of pieces and positions, with a gap where the next occurrence does not
-start at the next word of the same piece.  To extend phrases by a word, each
+relation holds the occurrences of frequent phrases, in the order of pieces and
+positions; occurrences that start at neighbouring words are stored together,
+as the run of words they cover.  To extend phrases by a word, each
 occurrence is merged with the one at the next position, the results are
 counted by group, and only occurrences of frequent phrases go into the
 relation for the next length.
 
-That last step looks phrases up in a bitmap of hashes.  Its size is fixed, so
+That last step looks phrases up in a bitmap of hashes.  Its size is limited, so
 it can be sent to all tasks however large the corpus is.  A hash can let an
 infrequent phrase through, which costs time but is sorted out by the exact
 counts; it never drops a frequent one.
@@ -20,12 +20,13 @@ group ``und``.  Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +35,16 @@ from metaharvest.llm import corpus
 
 #: Lower-cases, and marks the ends of pieces with full stops.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
-#: Bits in the bitmap of frequent phrases (16 MB).
+#: Most bits in the bitmap of frequent phrases (16 MB).
 BITS = 1 << 27
-#: Distinct phrases a task holds before it hands on their counts.
+#: Distinct words a task holds before it hands on their counts.
 HELD = 600_000
+#: Words that a task merges at a time.
+CHUNK = 2_000_000
 #: Keys over which the phrases of one group are spread.
 SPREAD = 64
-
-Run = list[bytes | None]
+#: Odd factors that tell the places in a phrase apart.
+_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64) | 1 for i in range(64)], np.uint64)
 
 
 def cut(text: bytes) -> list[bytes]:
@@ -49,142 +52,171 @@ def cut(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).replace(b".", b" . ").split()
 
 
-class _Frequent(dict):
-    """Looks up which phrases of a group are frequent, and remembers it.
-
-    Keys are words, or pairs of overlapping phrases that make a longer one;
-    values are the phrases, or None for infrequent ones and gaps.
-    """
-
-    def __init__(self, group: str, bitmap: bytes) -> None:
-        self._start, self._bitmap = zlib.crc32(group.encode()), bitmap
-
-    def __missing__(self, key: bytes | tuple[bytes | None, bytes | None]) -> bytes | None:
-        phrase = joined(*key) if isinstance(key, tuple) else key
-        if phrase is not None:
-            bit = zlib.crc32(phrase, self._start) % (8 * len(self._bitmap))
-            if phrase == b"." or not self._bitmap[bit >> 3] >> (bit & 7) & 1:
-                phrase = None
-        if len(self) > HELD:
-            self.clear()
-        self[key] = phrase
-        return phrase
+def _hash(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
 
 
-def joined(phrase: bytes | None, following: bytes | None) -> bytes | None:
-    """A phrase extended by the last word of the one that starts a word later."""
-    if phrase is None or following is None:
-        return None
-    return phrase + b" " + following[following.rfind(b" ") + 1 :]
+def _places(group: str, hashes: list[np.ndarray], size: int) -> np.ndarray:
+    """The bits of phrases, given the hashes of their first, second ... words."""
+    mixed = np.full(len(hashes[0]), _hash(group.encode()), np.uint64)
+    for factor, hashed in zip(_FACTORS, hashes):
+        mixed += hashed * factor
+    return (mixed ^ (mixed >> np.uint64(31))) % np.uint64(size)
 
 
-def _without_long_gaps(run: Run) -> Run:
-    return [x for x, before in zip(run, [None, *run]) if x is not None or before is not None]
+def _marked(bitmap: np.ndarray, group: str, hashes: list[np.ndarray]) -> np.ndarray:
+    bits = _places(group, hashes, 8 * len(bitmap))
+    return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _lookups(bitmap: bytes) -> Callable[[str], _Frequent]:
-    tables: dict[str, _Frequent] = {}
+class _Words(dict):
+    """Numbers the frequent words of a group from 1.  Other words and the ends
+    of pieces have the number 0."""
 
-    def of(group: str) -> _Frequent:
-        if group not in tables:
-            if len(tables) > 100:
-                tables.clear()
-            tables[group] = _Frequent(group, bitmap)
-        return tables[group]
+    def __init__(self, group: str, bitmap: np.ndarray) -> None:
+        super().__init__({b".": 0})
+        self.group, self._bitmap, self.texts, self.hashes = group, bitmap, [b"."], [0]
 
-    return of
+    def __missing__(self, word: bytes) -> int:
+        hashed, number = _hash(word), 0
+        if _marked(self._bitmap, self.group, [np.array([hashed], np.uint64)])[0]:
+            number = len(self.texts)
+            self.texts.append(word)
+            self.hashes.append(hashed)
+        if number or len(self) < HELD:
+            self[word] = number
+        return number
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list | bytes]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         yield from zip(batch.column(0).to_pylist(), (x.as_py() for x in batch.column(1)))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], words: bytes | None) -> Iterator[tuple[str, Run]]:
-    """Occurrences in each row of the relation, or in each text, whose
-    frequent words are then looked up in the bitmap ``words``."""
-    frequent = _lookups(words) if words is not None else None
-    for group, row in _rows(batches):
-        yield group, row if frequent is None else list(map(frequent(group).__getitem__, cut(row)))
+def _numbered(batches: Iterator[pa.RecordBatch], words: bytes, chunk: int) -> Iterator[tuple[_Words, np.ndarray]]:
+    """The occurrences of frequent words by group, many texts at a time."""
+    bitmap = np.frombuffer(words, np.uint8)
+    tables: dict[str, _Words] = {}
+    waiting: dict[str, list[np.ndarray]] = {}
+    size = 0
+    for group, text in _rows(batches):
+        if group not in tables:
+            tables[group] = _Words(group, bitmap)
+        table = tables[group]
+        found = cut(text)
+        numbers = np.fromiter(map(table.__getitem__, found), np.int64, len(found))
+        waiting.setdefault(group, []).extend((numbers, np.zeros(1, np.int64)))
+        size += len(found)
+        if size > chunk:
+            yield from ((tables[group], np.concatenate(parts)) for group, parts in waiting.items())
+            waiting, size = {}, 0
+            if len(tables) > 100:
+                tables = {}
+    yield from ((tables[group], np.concatenate(parts)) for group, parts in waiting.items())
 
 
-def _count(found: Iterator[tuple[str, Iterator]], all_words: bool, held: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the words, or of the phrases made of pairs, by group.
-    The count of all words stands with the empty phrase."""
-    counts: dict[str, Counter] = {}
+def _starts(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` frequent words follow each other in a piece."""
+    count = max(len(numbers) - length + 1, 0)
+    whole = np.ones(count, bool)
+    for i in range(length):
+        whole &= numbers[i : i + count] > 0
+    return np.flatnonzero(whole)
 
-    def hand_on() -> Iterator[pa.RecordBatch]:
-        for group, counter in counts.items():
-            items = [(joined(*k) if isinstance(k, tuple) else k, n) for k, n in counter.items()]
-            items = [(phrase, n) for phrase, n in items if phrase is not None and phrase != b"."]
-            if all_words:
-                items.append((b"", sum(n for _, n in items)))
-            for i in range(0, len(items), 100_000):
-                phrases, ns = zip(*items[i : i + 100_000])
-                columns = [pa.array([group] * len(ns), pa.string()), pa.array(phrases, pa.string()), pa.array(ns, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["group", "phrase", "n"])
-        counts.clear()
 
-    for group, items in found:
-        counts.setdefault(group, Counter()).update(items)
-        if sum(map(len, counts.values())) > held:
-            yield from hand_on()
-    yield from hand_on()
+def _counted(group: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(group, len(counts)), phrases, pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["group", "phrase", "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences of each word by group, before they are added up."""
+    """Occurrences of each word by group, before they are added up.  The count
+    of all words stands with the empty phrase."""
     held = HELD
-    return texts.mapInArrow(
-        lambda batches: _count(((group, cut(text)) for group, text in _rows(batches)), True, held),
-        "group string, phrase string, n long",
-    )
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
 
-def count_extended(relation: DataFrame, words: bytes | None) -> DataFrame:
-    """Occurrences of each phrase that two overlapping frequent phrases make."""
-    held = HELD
-    return relation.mapInArrow(
-        lambda batches: _count(((group, zip(run, run[1:])) for group, run in _runs(batches, words)), False, held),
-        "group string, phrase string, n long",
-    )
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            for group, counter in counts.items():
+                del counter[b"."]
+                counter[b""] = counter.total()
+                yield _counted(group, pa.array(counter.keys(), pa.string()), np.fromiter(counter.values(), np.int64))
+            counts.clear()
 
+        for group, text in _rows(batches):
+            counts.setdefault(group, Counter()).update(cut(text))
+            if sum(map(len, counts.values())) > held:
+                yield from hand_on()
+        yield from hand_on()
 
-def extend(relation: DataFrame, words: bytes | None, phrases: bytes) -> DataFrame:
-    """The relation of the frequent phrases that are one word longer."""
+    return texts.mapInArrow(count, "group string, phrase string, n long")
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _lookups(phrases)
 
-        def batch(groups: list[str], runs: list[Run]) -> pa.RecordBatch:
-            columns = [pa.array(groups, pa.string()), pa.array(runs, pa.list_(pa.binary()))]
-            return pa.RecordBatch.from_arrays(columns, names=["group", "run"])
+def count_extended(relation: DataFrame, words: bytes, length: int) -> DataFrame:
+    """Occurrences of each phrase of ``length`` words that the relation of
+    shorter frequent phrases allows."""
+    chunk = CHUNK
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, numbers in _numbered(batches, words, chunk):
+            starts = _starts(numbers, length)
+            # Phrases are told apart exactly, one word more at a time.
+            same = numbers[starts]
+            for i in range(1, length):
+                _, first, same, counts = np.unique(
+                    same * len(table.texts) + numbers[starts + i], return_index=True, return_inverse=True, return_counts=True
+                )
+            if len(starts):
+                texts = pa.array(table.texts, pa.string())
+                parts = [texts.take(pa.array(numbers[starts[first] + i])) for i in range(length)]
+                yield _counted(table.group, pc.binary_join_element_wise(*parts, " "), counts)
+
+    return relation.mapInArrow(count, "group string, phrase string, n long")
 
-        groups, runs, size = [], [], 0
-        for group, run in _runs(batches, words):
-            longer = _without_long_gaps(list(map(frequent(group).__getitem__, zip(run, run[1:]))))
-            if len(longer) > 0:
-                groups.append(group)
-                runs.append(longer)
-                size += len(longer)
-            if size > 500_000:
-                yield batch(groups, runs)
-                groups, runs, size = [], [], 0
-        yield batch(groups, runs)
 
-    return relation.mapInArrow(merge, "group string, run array<binary>")
+def extend(relation: DataFrame, words: bytes, phrases: bytes, length: int) -> DataFrame:
+    """The relation of frequent phrases of ``length`` words.
+
+    Occurrences at neighbouring positions are kept as the run of words they
+    cover.  One that has no frequent neighbour cannot be extended and is left out.
+    """
+    chunk = CHUNK
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(phrases, np.uint8)
+        for table, numbers in _numbered(batches, words, chunk):
+            starts, hashes = _starts(numbers, length), np.array(table.hashes, np.uint64)
+            starts = starts[_marked(bitmap, table.group, [hashes[numbers[starts + i]] for i in range(length)])]
+            breaks = np.flatnonzero(np.diff(starts) != 1)
+            first, last = starts[np.append(0, breaks + 1)[: len(starts)]], starts[np.append(breaks, -1)[: len(starts)]]
+            first, last = first[last > first], last[last > first]
+            if not len(first):
+                continue
+            sizes = last - first + length + 1
+            ends = np.cumsum(sizes)
+            kept = np.append(numbers, 0)[np.arange(ends[-1]) - np.repeat(ends - sizes - first, sizes)]
+            kept[ends - 1] = 0
+            run = b" ".join(np.array(table.texts, object)[kept].tolist())
+            yield pa.RecordBatch.from_arrays([pa.array([table.group]), pa.array([run], pa.binary())], names=["group", "run"])
+
+    return relation.mapInArrow(merge, "group string, run binary")
 
 
 def bitmap(frequent: DataFrame) -> bytes:
-    """The hashes of frequent phrases, one bit each, in a fixed size."""
-    bit = F.crc32(F.concat("group", "phrase").cast("binary")) % BITS
-    words = (
-        frequent.select(bit.alias("bit"))
-        .groupBy(F.expr("bit div 64").alias("place"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
-        .toArrow()
-    )
-    filled = np.zeros(BITS // 64, "<i8")
+    """The hashes of frequent phrases, one bit each, with about 32 bits for
+    each phrase while that stays below the size limit."""
+    size = min(BITS, 1 << max(16, (32 * frequent.count()).bit_length()))
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_places(g, [np.array([_hash(word)], np.uint64) for word in phrase.split(b" ")], size) for g, phrase in _rows(iter([batch]))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64))], names=["bit"])
+
+    places = frequent.select("group", F.col("phrase").cast("binary")).mapInArrow(bits, "bit long")
+    words = places.groupBy(F.expr("bit div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    filled = np.zeros(size // 64, "<i8")
     filled[words["place"].to_numpy()] = words["bits"].to_numpy()
     return filled.tobytes()
 
@@ -211,11 +243,10 @@ def frequent_phrases(documents: DataFrame, text: str, group: str, least: int, lo
     found = frequent(count_words(relation), 1)
     words = bitmap(found)
     for length in range(2, longest + 1):
-        longer = frequent(count_extended(relation, words), length)
+        longer = frequent(count_extended(relation, words, length), length)
         found = found.unionByName(longer)
         if length < longest:
-            relation = keep(extend(relation, words, bitmap(longer)), f"occurrences-{length}")
-            words = None
+            relation = keep(extend(relation, words, bitmap(longer), length), f"occurrences-{length}")
     return found
 
 

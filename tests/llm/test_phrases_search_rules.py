@@ -50,6 +50,7 @@ def phrases_of(docs, least, most):
 @pytest.mark.parametrize("held", [600_000, 50])
 def test_collocations_match_brute_force(spark, monkeypatch, held):
     monkeypatch.setattr(collocations, "HELD", held)
+    monkeypatch.setattr(collocations, "CHUNK", held)
     draw = random.Random(1)
     docs = [(draw.choice(["en", "de", None, "und"]), text) for text in texts(300, 2)]
     table = spark.createDataFrame([(*row, 1) for row in docs], "lang string, text string, words int")
