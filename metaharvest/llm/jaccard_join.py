@@ -367,5 +367,6 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     repeated rows, one stays; documents without words all stay."""
     session.prepare(spark)
     gone = link_documents(docs).where("not kept").select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return keyed.join(gone, _same_row(keyed, gone), "left_anti").dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    # The documents' own columns are set apart, whatever their names.
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("document"))
+    return keyed.join(gone, _same_row(keyed, gone), "left_anti").dropDuplicates(["doc_id", "text_key"]).select("document.*")

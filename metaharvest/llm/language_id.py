@@ -9,6 +9,7 @@ training, and predictions below a calibrated probability are rejected.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from metaharvest.llm import corpus
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3, 4)
@@ -176,6 +179,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose language is recognised with enough confidence."""
+    """The documents whose language is recognised with enough confidence.
+    Where no document carries a language, none can be learned and all stay."""
     model = fit(corpus.read(spark, folder, "documents"))
-    return docs.withColumn("_language", predict(F.col("text"), model)).where("not _language.rejected").drop("_language")
+    if model.languages == [UNDETERMINED]:
+        log.warning("no languages to learn from: all documents stay")
+        return docs
+    return docs.where(~predict(F.col("text"), model)["rejected"])

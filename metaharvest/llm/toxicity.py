@@ -10,6 +10,7 @@ are calibrated into the probability that the document is toxic.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from metaharvest.llm import calibration, corpus
 
+log = logging.getLogger(__name__)
+
 WORD = re.compile(r"[^\W_]+")
 #: Characters looked at on each side of a hit.
 WINDOW = 60
@@ -283,6 +286,12 @@ def document_toxicity(spark: SparkSession, folder: str, toxic_from: float = 0.5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str, toxic_from: float = 0.5) -> DataFrame:
-    """The documents whose toxicity score is below ``toxic_from``."""
-    model = fit(corpus.read(spark, folder, "documents"), corpus.read(spark, folder, "labels"))
-    return docs.withColumn("_toxicity", score(F.col("text"), model)).where(F.col("_toxicity") < toxic_from).drop("_toxicity")
+    """The documents whose toxicity score is below ``toxic_from``.  Where the
+    labels do not show both toxic and clean documents, nothing can be learned
+    and all documents stay."""
+    labels = corpus.read(spark, folder, "labels")
+    if labels.where(F.col("toxic").isin(0, 1)).select("toxic").distinct().count() < 2:
+        log.warning("no labels to learn toxicity from: all documents stay")
+        return docs
+    model = fit(corpus.read(spark, folder, "documents"), labels)
+    return docs.where(score(F.col("text"), model) < toxic_from)

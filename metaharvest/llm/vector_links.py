@@ -17,6 +17,7 @@ within each connected component, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -53,17 +54,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """One row per id with a vector that can be compared: of the commonest
-    length, finite and not zero.  Of several vectors with one id, the largest
-    in array order counts."""
+    """One row per id with a vector that can be compared: finite and not zero.
+    Of several vectors with one id, the largest in array order counts."""
     fine = rows.where(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    one = fine.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    length = fine.agg(F.mode(F.size("embedding"))).first()[0]
-    return one.where(F.size("embedding") == (length or 0))
+    return fine.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _distinct(vectors: DataFrame) -> DataFrame:
@@ -253,12 +251,21 @@ def link_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of each distinct ``vec_id``.
 
     ``component_id`` is the smallest id that links lead to, and the vector
-    with that id is kept.  Vectors that are missing, zero, not finite or of
-    another length than most link with nothing.
+    with that id is kept.  Vectors that are missing, zero or not finite link
+    with nothing, and vectors of different lengths do not link.
     """
     session.shared_dir(rows.sparkSession)
     rows = rows.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     given = usable(rows).checkpoint()
+    lengths = [row[0] for row in given.select(F.size("embedding")).distinct().collect()]
+    parts = [_link_length(given.where(F.size("embedding") == length)) for length in lengths or [0]]
+    found = rows.select("vec_id").distinct().join(reduce(DataFrame.unionByName, parts), "vec_id", "left")
+    component = F.coalesce("component", "vec_id")
+    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+
+
+def _link_length(given: DataFrame) -> DataFrame:
+    """``vec_id, component, n_links`` of vectors that have the same length."""
     vectors = _distinct(given).checkpoint()
     edges = None
     for turn in range(MOST_AUDITS):
@@ -280,10 +287,7 @@ def link_vectors(rows: DataFrame) -> DataFrame:
     places = vectors.join(components, "vec_id", "left").join(counts, "vec_id", "left").select(
         "embedding", F.coalesce("component", "vec_id").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")
     )
-    places = given.join(places, "embedding").select("vec_id", "component", "n_links")
-    found = rows.select("vec_id").distinct().join(places, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    return given.join(places, "embedding").select("vec_id", "component", "n_links")
 
 
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
