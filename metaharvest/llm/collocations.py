@@ -75,11 +75,15 @@ class _Words(dict):
 
     def __init__(self, group: str, bitmap: np.ndarray) -> None:
         super().__init__({b".": 0})
-        self.group, self._bitmap, self.texts, self.hashes = group, bitmap, [b"."], [0]
+        self.group, self.texts, self.hashes = group, [b"."], [0]
+        self._bitmap, self._start, self._factor = bitmap.tobytes(), _hash(group.encode()), int(_FACTORS[0])
 
     def __missing__(self, word: bytes) -> int:
+        # The same bit as ``_places`` gives, without arrays for a single word.
         hashed, number = _hash(word), 0
-        if _marked(self._bitmap, self.group, [np.array([hashed], np.uint64)])[0]:
+        mixed = (self._start + hashed * self._factor) % (1 << 64)
+        bit = (mixed ^ mixed >> 31) % (8 * len(self._bitmap))
+        if self._bitmap[bit >> 3] >> (bit & 7) & 1:
             number = len(self.texts)
             self.texts.append(word)
             self.hashes.append(hashed)
