@@ -275,18 +275,29 @@ def _label(sets: DataFrame, links: DataFrame) -> DataFrame:
     return sets.join(_components(links), "set", "left").withColumn("component", F.coalesce("component", "set"))
 
 
+def _enough(size_a: str, place_a: str, size_b: str, place_b: str) -> Column:
+    """Whether what follows a shared shingle, at its places in two documents,
+    suffices for the overlap that a link needs.  At the first shingle that two
+    linked documents share, it does."""
+    following = F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b))
+    return following * (100 + SIMILAR) >= (F.col(size_a) + F.col(size_b)) * SIMILAR
+
+
 def _central_pairs(sets: DataFrame, shared: DataFrame) -> DataFrame:
     """One partner for each set: the first of its group, and for that one the
     first of a central group with which its own shares many prefix shingles.
 
     The central group of a shingle is the one with the fewest shingles of its
-    own, as the least edited of many copies has.
+    own, as the least edited of many copies has.  Pairs that share too late a
+    shingle to link are no partners, so their texts are never moved.
     """
     leaders = sets.groupBy("group").agg(F.min("set").alias("leader"))
     inside = sets.join(leaders, "group").where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b"))
     common = shared.groupBy("group", "size").count().select("group", (F.col("count") / prefix_length(F.col("size"))).alias("common"))
-    central = shared.join(common, "group").groupBy("shingle").agg(F.max_by("group", F.struct("common", "group")).alias("pivot"))
-    met = shared.join(central, "shingle").where("group <> pivot").groupBy("group", "pivot").count()
+    centre = F.struct(F.col("group").alias("pivot"), F.col("size").alias("pivot_size"), F.col("place").alias("pivot_place"))
+    central = shared.join(common.drop("size"), "group").groupBy("shingle").agg(F.max_by(centre, F.struct("common", "group")).alias("centre"))
+    met = shared.join(central.select("shingle", "centre.*"), "shingle").where("group <> pivot")
+    met = met.where(_enough("size", "place", "pivot_size", "pivot_place")).groupBy("group", "pivot").count()
     best = met.groupBy("group").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     between = best.join(leaders, "group").withColumnRenamed("leader", "a").drop("group")
     between = between.join(leaders.select(F.col("group").alias("pivot"), F.col("leader").alias("b")), "pivot").select("a", "b")
@@ -296,10 +307,8 @@ def _central_pairs(sets: DataFrame, shared: DataFrame) -> DataFrame:
 def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
     """All pairs of sets in different components that may still link.
 
-    At the first shingle that two documents share, what follows it must
-    suffice for the overlap that a link needs.  Sets of one group share their
-    first shingle, posted by others or not: a group that is in several
-    components meets itself under its own digest.
+    Sets of one group share their first shingle, posted by others or not: a
+    group that is in several components meets itself under its own digest.
     """
     units = labelled.select("group", "component").distinct()
     divided = labelled.groupBy("group").agg(F.first("size").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
@@ -313,8 +322,7 @@ def _open_pairs(labelled: DataFrame, shared: DataFrame) -> DataFrame:
     a = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
     b = rows.select("shingle", *(F.col(c).alias(f"{c}_b") for c in columns), (F.col("component") == F.col("main")).alias("is_main"))
     once = F.col("is_main") | (F.col("component_a") < F.col("component_b"))
-    following = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    enough = following * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
+    enough = _enough("size_a", "place_a", "size_b", "place_b")
     pairs = a.join(b, "shingle").where((F.col("component_a") != F.col("component_b")) & once & enough)
     pairs = pairs.select("group_a", "component_a", "group_b", "component_b").distinct()
     for side in "ab":
