@@ -73,11 +73,17 @@ def _strict_document(texts: pd.Series) -> pd.Series:
     )
 
 
+@F.pandas_udf(T.StringType())
+def _digest(texts: pd.Series) -> pd.Series:
+    return pd.Series([xmldoc.digest(t) for t in texts], dtype=object)
+
+
 # Parsing is deterministic, but marking the functions otherwise keeps
 # Catalyst from copying them into pushed-down filters, which would parse
 # every payload twice.
 _well_formed = _well_formed.asNondeterministic()
 _strict_document = _strict_document.asNondeterministic()
+_digest = _digest.asNondeterministic()
 
 
 def well_formed(c) -> Column:
@@ -92,6 +98,12 @@ def strict_document(c) -> Column:
     return _strict_document(_col(c))
 
 
+def content_digest(c) -> Column:
+    """Equal for payloads that say the same as XML, however they are written;
+    null for missing or malformed ones."""
+    return _digest(_col(c))
+
+
 _DC_KEYS = ("title", "creator", "subject", "description", "date", "language", "identifier")
 
 

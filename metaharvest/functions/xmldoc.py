@@ -12,6 +12,7 @@ plain Python values; the Arrow-batched wrappers in ``payload`` and
 
 from __future__ import annotations
 
+import hashlib
 import re
 import xml.etree.ElementTree as ET
 import xml.parsers.expat as expat
@@ -83,6 +84,49 @@ def well_formed(text: str | None, allow_doctype: bool = True, namespaces: bool =
     return allow_doctype or not seen
 
 
+def digest(text: str | None) -> str | None:
+    """SHA-256 of what a document says, ``None`` if it is not well-formed.
+
+    Namespace prefixes, the order of attributes, comments and white space
+    between elements do not count; the order of elements and all other text do.
+    Where a prefix is not bound, names count as they are written.
+    """
+    if text is None:
+        return None
+    for separator in ("}", None):
+        found = hashlib.sha256()
+        waiting: list[str] = []
+        inside_leaf = False
+
+        def add_text():
+            value = "".join(waiting)
+            waiting.clear()
+            if value.strip(" \t\r\n") or (value and inside_leaf):
+                found.update(repr(value).encode())
+
+        def start(name, attributes):
+            nonlocal inside_leaf
+            inside_leaf = False
+            add_text()
+            inside_leaf = True
+            found.update(repr((name, sorted(attributes.items()))).encode())
+
+        def end(name):
+            nonlocal inside_leaf
+            add_text()
+            inside_leaf = False
+            found.update(b"/")
+
+        parser = expat.ParserCreate(namespace_separator=separator)
+        parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, waiting.append
+        try:
+            parser.Parse(text, True)
+        except expat.ExpatError:
+            continue
+        return found.hexdigest()
+    return None
+
+
 def _tree(text: str | None):
     if text is None:
         return None

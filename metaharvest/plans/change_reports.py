@@ -117,3 +117,48 @@ def diff_record_versions(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select(
         "identifier", "datestamp", "previous_datestamp", "element", texts("gone").alias("removed"), texts("new").alias("added")
     )
+
+
+VERSION = ("repo_id", "identifier", "metadata_prefix", "ts")
+
+
+def _same_version(a: str, b: str) -> Column:
+    same = [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in VERSION]
+    return same[0] & same[1] & same[2] & same[3]
+
+
+def find_silent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of records that were delivered in different states under one
+    datestamp.  A harvest by date range does not ask for such a record again,
+    so its copy may stay out of date.
+
+    Payloads are parsed only for versions whose deliveries differ in writing.
+    Many deliveries of one version are reduced to its states before they meet.
+    """
+    rows = feed.keyed(spark, folder).where("deleted or content is not null").select(
+        *VERSION, "change_id", "received_at", F.coalesce("deleted", F.lit(False)).alias("deleted"),
+        F.array_sort(F.array_distinct(F.coalesce("sets", F.array().cast("array<string>")))).alias("sets"),
+        F.when(F.col("deleted"), None).otherwise(F.col("content")).alias("content"),
+    )
+    written = F.xxhash64("deleted", "sets", "content")
+    several = rows.groupBy(*VERSION).agg(F.min(written).alias("least"), F.max(written).alias("most")).where("least <> most")
+    differing = rows.alias("r").join(several.alias("s"), _same_version("r", "s"), "left_semi")
+
+    read = differing.withColumn("digest", payload.content_digest("content")).where("deleted or digest is not null")
+    states = read.groupBy(*VERSION, F.struct("deleted", "sets", "digest").alias("state")).agg(
+        F.min("change_id").alias("change_id"), F.min_by("received_at", "change_id").alias("received_at")
+    )
+
+    def differs(part: str) -> Column:
+        return F.coalesce(F.min(f"state.{part}") != F.max(f"state.{part}"), F.lit(False)).alias(f"{part}_changed")
+
+    versions = states.groupBy(*VERSION).agg(
+        F.min_by("state", F.struct("change_id", "state")).alias("first"), differs("deleted"), differs("sets"), differs("digest")
+    )
+    later = states.alias("r").join(versions.alias("s"), _same_version("r", "s") & (F.col("r.state") != F.col("s.first")))
+    kinds = ("deleted_changed", "sets_changed", "digest_changed")
+    found = later.select("s.*", "r.change_id", "r.received_at").groupBy(*VERSION, *kinds)
+    return found.agg(F.min_by("received_at", "change_id").cast("timestamp_ntz").alias("changed_at")).select(
+        "repo_id", "identifier", "metadata_prefix", F.col("ts").alias("datestamp"),
+        "deleted_changed", "sets_changed", F.col("digest_changed").alias("content_changed"), "changed_at",
+    )
