@@ -39,6 +39,8 @@ BLOCK = 1 << 20
 FREQUENT = 400_000
 #: Up to so many keys of documents (24 bytes each) are broadcast.
 BROADCAST = 500_000
+#: Links between sets (16 bytes each) that one task joins into components.
+LINKS_JOINED = 1_000_000
 #: Shingles counted at a time within a task.
 COUNTED = 4_000_000
 
@@ -265,10 +267,35 @@ def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
+def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set that a task's links touch, with the smallest one they lead to."""
+    links = pa.Table.from_batches(list(batches), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    sets, ends = np.unique(np.concatenate((links["a"].to_numpy(), links["b"].to_numpy())), return_inverse=True)
+    a, b = ends[: links.num_rows], ends[links.num_rows :]
+    root = np.arange(len(sets))
+    while (root[a] != root[b]).any():
+        above = root.copy()
+        np.minimum.at(above, root[a], root[b])
+        np.minimum.at(above, root[b], root[a])
+        while (above != above[above]).any():
+            above = above[above]
+        root = above[root]
+    yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(sets[root])], names=["set", "component"])
+
+
 def _components(links: DataFrame) -> DataFrame:
-    """``set, component`` of all linked sets."""
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("value"))
-    return graph.connected_components(edges).withColumnRenamed("node", "set")
+    """``set, component`` of all linked sets; ``links`` come from a checkpoint.
+
+    They are dealt evenly over tasks that each join at most about
+    ``LINKS_JOINED``.  Where that takes several tasks, their results are links
+    again, from each set to the smallest one of its task, and labels are spread
+    along those.
+    """
+    tasks = max(1, -(-links.count() // LINKS_JOINED))
+    joined = links.select("a", "b").repartition(tasks).mapInArrow(_join_links, "set bigint, component bigint")
+    if tasks == 1:
+        return joined
+    return graph.connected_components(joined, "set", "component")
 
 
 def _label(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -123,6 +123,21 @@ def test_jaccard_join_links_sets_that_differ_only_from_the_first_of_their_group(
     assert [r for r in found if r.component_id != r.doc_id // 3 * 3] == []
 
 
+@pytest.mark.parametrize("joined", [1_000_000, 40])
+def test_links_joined_in_tasks_give_the_components(spark, monkeypatch, joined):
+    monkeypatch.setattr(jaccard_join, "LINKS_JOINED", joined)
+    rng = random.Random(3)
+    links = [(k, k + 1) for k in range(-60, 0)] + [(rng.randrange(1, 150), rng.randrange(1, 150)) for _ in range(70)]
+    smallest = {end: end for link in links for end in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = jaccard_join._components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((row.set, row.component) for row in found) == sorted(smallest.items())
+    nothing = spark.createDataFrame([], "a long, b long")
+    assert jaccard_join._components(nothing).count() == 0
+
+
 def test_jaccard_join_with_missing_ids(spark):
     text = words(60, 77)
     near, alone = " ".join([*text[:-1], "changed"]), " ".join(words(60, 78))
