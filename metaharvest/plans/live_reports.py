@@ -52,13 +52,14 @@ def read_requests(endpoints: DataFrame) -> DataFrame:
     )
 
 
-def read_endpoints(endpoints: DataFrame, exchanges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_endpoints(endpoints: DataFrame, exchanges: DataFrame, after: int = 0) -> tuple[DataFrame, DataFrame]:
     """The records of every endpoint's requests and how each request ended.
 
     Records keep ``window_no``, ``page_no`` and ``number``, the order in which
-    they arrived, and carry the parsed ``datestamp``.
+    they arrived, and carry the parsed ``datestamp``.  Windows up to number
+    ``after`` are not asked for again.
     """
-    asked = read_requests(endpoints).checkpoint()
+    asked = read_requests(endpoints).where(F.col("window_no") > after).checkpoint()
     items, outcomes = X.answers(asked, exchanges.withColumnRenamed("endpoint_id", "source"), "records")
     scope = asked.select("request_id", "endpoint_id", "window_no", "window_from", "window_until", "prefix")
     records = items.join(scope, "request_id").select(
