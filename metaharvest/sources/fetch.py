@@ -6,7 +6,8 @@ task needs the memory of one page however long a list is, and every page is
 landed as one row with the request it answers.  A repository is asked by a
 limited number of tasks at a time, because token chains are serial and
 repositories throttle parallel harvesters; different repositories are
-fetched in parallel.  The function that sends a request can be replaced, for
+fetched in parallel.  While a request waits to be tried again, its task sends
+others.  The function that sends a request can be replaced, for
 recorded responses or tests.
 """
 
@@ -14,12 +15,15 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import functools
+import heapq
 import http.client
+import itertools
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -48,6 +52,9 @@ PAGE_SCHEMA = T.StructType(
 # add a fifth item: the server's Retry-After delay in seconds.
 Fetch = Callable[[str, dict, float], tuple]
 
+#: Requests that a task has under way while some of them wait to be tried again.
+MOST_OPEN = 1000
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -67,6 +74,7 @@ class Connection:
     user: str | None = field(default=None, repr=False)
     password: str | None = field(default=None, repr=False)
 
+    @functools.lru_cache(maxsize=8)  # a new opener reads all trusted certificates
     def opener(self) -> urllib.request.OpenerDirector:
         proxies = {}
         if self.proxy:
@@ -149,6 +157,40 @@ def _page(row: dict, token: str | None, status: int | None, content_type: str |
     }
 
 
+class _Chain:
+    """A request and how far its resumption tokens have been followed."""
+
+    def __init__(self, row: dict) -> None:
+        self.row, self.token, self.sent, self.failed = row, None, set(), 0
+        #: Seconds to wait before the next attempt; None after the last page.
+        self.pause: float | None = 0.0
+        #: Whether the server asked for that wait.
+        self.asked = False
+
+    def send(self, fetch: Fetch, backoff_s: float, want: str = "none") -> dict:
+        """The page that the next attempt gives."""
+        row, token, url = self.row, self.token, self.row["url"]
+        self.pause, self.asked = None, False
+        if not isinstance(url, str) or not url.lower().startswith(("http://", "https://")):
+            return _page(row, None, None, None, None, f"not an http or https address: {url}") | {"parsed": None}
+        form = request_form(row) if token is None else {"verb": row["verb"], "resumptionToken": token}
+        status, content_type, body, error, *delay = fetch(url, form, float(row["timeout"]))
+        parsed = xmldoc.parse_page(body, want) if status == 200 else None
+        if parsed is None or not parsed["well_formed"]:
+            if self.failed < int(row["retries"]):
+                self.asked = bool(delay) and delay[0] is not None
+                self.pause = delay[0] if self.asked else backoff_s * 2**self.failed
+                self.failed += 1
+            return _page(row, token, status, content_type, body, error) | {"parsed": None}
+        following = None if parsed["has_error"] else parsed["token"]
+        if following and following in self.sent:
+            error = "the repository handed out a resumption token twice"
+        elif following:
+            self.sent.add(following)
+            self.token, self.failed, self.pause = following, 0, 0.0
+        return _page(row, token, status, content_type, body, error) | {"parsed": parsed}
+
+
 def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0, want: str = "none") -> Iterator[dict]:
     """Send one request and follow its resumption tokens, page by page.
 
@@ -161,29 +203,39 @@ def fetch_chain(row: dict, fetch: Fetch, backoff_s: float = 1.0, want: str = "no
     https gives one page with an error.  ``parsed`` holds the parsed page with
     the items that ``want`` names, or None.
     """
-    url = row["url"]
-    if not isinstance(url, str) or not url.lower().startswith(("http://", "https://")):
-        yield _page(row, None, None, None, None, f"not an http or https address: {url}") | {"parsed": None}
-        return
-    token, sent = None, set()
+    chain = _Chain(row)
+    while chain.pause is not None:
+        time.sleep(chain.pause)
+        yield chain.send(fetch, backoff_s, want)
+
+
+def fetch_chains(rows: Iterable[dict], fetch: Fetch, backoff_s: float = 1.0, most: int = MOST_OPEN) -> Iterator[dict]:
+    """The pages that ``fetch_chain`` gives for each of many requests.
+
+    One attempt is made at a time, but while a request waits to be tried again
+    others are sent, so that a repository that cannot be reached does not cost
+    the sum of all waits.  A delay that a server asks for holds for all requests
+    to its address.  At most ``most`` requests are under way at a time.
+    """
+    rows, waiting, quiet = enumerate(rows), [], {}
     while True:
-        form = request_form(row) if token is None else {"verb": row["verb"], "resumptionToken": token}
-        for attempt in range(int(row["retries"]) + 1):
-            status, content_type, body, error, *delay = fetch(url, form, float(row["timeout"]))
-            parsed = xmldoc.parse_page(body, want) if status == 200 else None
-            good = parsed is not None and parsed["well_formed"]
-            following = parsed["token"] if good and not parsed["has_error"] else None
-            if following and following in sent:
-                error = "the repository handed out a resumption token twice"
-            yield _page(row, token, status, content_type, body, error) | {"parsed": parsed if good else None}
-            if good:
-                break
-            if attempt < int(row["retries"]):
-                time.sleep(delay[0] if delay and delay[0] is not None else backoff_s * 2**attempt)
-        if not following or following in sent:
+        if len(waiting) < most and not (waiting and waiting[0][0] <= time.monotonic()):
+            for number, row in itertools.islice(rows, 1):
+                heapq.heappush(waiting, (0.0, number, _Chain(row)))
+        if not waiting:
             return
-        sent.add(following)
-        token = following
+        due, number, chain = heapq.heappop(waiting)
+        url = chain.row["url"]
+        if quiet.get(url, due) > due:
+            heapq.heappush(waiting, (quiet[url], number, chain))
+            continue
+        time.sleep(max(0.0, due - time.monotonic()))
+        yield chain.send(fetch, backoff_s)
+        if chain.pause is not None:
+            due = time.monotonic() + chain.pause
+            if chain.asked:
+                quiet[url] = max(due, quiet.get(url, due))
+            heapq.heappush(waiting, (due, number, chain))
 
 
 def fetch_requests(
@@ -207,10 +259,9 @@ def fetch_requests(
     fn = fetch or http_post
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.to_dict("records"):
-                for page in fetch_chain(row, fn, backoff_s):
-                    yield pd.DataFrame([page], columns=PAGE_SCHEMA.fieldNames())
+        rows = (row for frame in frames for row in frame.to_dict("records"))
+        for page in fetch_chains(rows, fn, backoff_s):
+            yield pd.DataFrame([page], columns=PAGE_SCHEMA.fieldNames())
 
     return work.mapInPandas(run, PAGE_SCHEMA)
 

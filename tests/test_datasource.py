@@ -100,6 +100,38 @@ def test_fetch_chain_retries_then_follows_tokens():
     assert calls[1] == {"verb": "ListRecords", "resumptionToken": "t"}
 
 
+def test_requests_are_sent_while_others_wait(monkeypatch):
+    """The clock is made up for the test and moves only while the fetcher waits."""
+    from metaharvest.sources import fetch as fetching
+
+    clock, sent = [100.0], []
+    monkeypatch.setattr(fetching.time, "monotonic", lambda: clock[0])
+    monkeypatch.setattr(fetching.time, "sleep", lambda seconds: clock.__setitem__(0, clock[0] + seconds))
+
+    def fetch(url, form, timeout):
+        sent.append((url, form["identifier"], clock[0]))
+        delay = (30.0,) if "busy" in url and len([s for s in sent if "busy" in s[0]]) == 1 else ()
+        return None, None, None, "unreachable", *delay
+
+    def rows(name, count):
+        return [{"request_id": i, "url": f"https://{name}.example/oai", "verb": "GetRecord", "identifier": i, "timeout": 5, "retries": 2}
+                for i in range(count)]
+
+    pages = list(fetching.fetch_chains(iter(rows("gone", 500)), fetch, backoff_s=1.0))
+    assert len(pages) == 1500 and clock[0] == 103.0  # not 500 times 3 seconds
+    for i in (0, 499):
+        assert [at for _, number, at in sent if number == i] == [100.0, 101.0, 103.0]
+
+    # With few requests under way, all are still sent; a requested delay holds for the whole repository.
+    sent.clear()
+    assert len(list(fetching.fetch_chains(rows("gone", 7), fetch, backoff_s=1.0, most=2))) == 21
+    sent.clear()
+    start = clock[0]
+    assert len(list(fetching.fetch_chains(rows("busy", 3) + rows("gone", 1), fetch, backoff_s=1.0))) == 12
+    busy = [at - start for url, _, at in sent if "busy" in url]
+    assert busy[0] == 0 and min(busy[1:]) == 30 and min(at - start for url, _, at in sent if "gone" in url) == 0
+
+
 def test_discovery_of_several_repositories(spark):
     from metaharvest.sources import discovery
 
