@@ -117,3 +117,24 @@ def test_discovery_items():
     )
     assert [(i["position"], i["name"], i["description"]) for i in ident["items"]] == [(1, "repositoryName", "R"), (2, "description", "12")]
     assert ident["item_count"] == 0
+
+
+def test_few_pages_are_held_parsed_at_a_time(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from metaharvest.sources import pages
+
+    parsed, parse = [], xmldoc.parse_page
+    monkeypatch.setattr(xmldoc, "parse_page", lambda body, want: parsed.append(body) or parse(body, want))
+    schema = T.StructType().add("response_id", "long").add("http_status", "integer").add("body", "string")
+    table = SimpleNamespace(sparkSession=spark, schema=schema, mapInArrow=lambda run, _: run)
+    body = page("ListIdentifiers", "<ListIdentifiers><header><identifier>a</identifier></header></ListIdentifiers>")
+    batch = pa.RecordBatch.from_pydict({"response_id": range(1000), "http_status": [200] * 1000, "body": [body] * 1000})
+    out = pages.parse_pages(table, "headers")(iter([batch]))
+    first = next(out)
+    assert len(parsed) == first.num_rows <= 50
+    rest = pa.Table.from_batches([first, *out])
+    assert rest["response_id"].to_pylist() == list(range(1000)) and len(parsed) == 1000
