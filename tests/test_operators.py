@@ -140,3 +140,36 @@ def test_datestamp_parser_matches_independent_reading(spark):
     df = spark.createDataFrame([(s,) for s in samples], "d string")
     got = [r.ts for r in df.select(parse_datestamp("d").alias("ts")).collect()]
     assert got == [_python_datestamp(s) for s in samples]
+
+
+def test_similar_pairs_make_each_set_once_and_miss_none(spark):
+    import itertools
+    import random
+
+    from metaharvest.operators.similarity import similar_pairs
+
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(40)]
+    sets = [rng.sample(words, rng.randint(1, 12)) for _ in range(60)]
+    sets += [s[:-1] for s in sets if len(s) > 9] + [s + ["extra"] for s in sets if len(s) > 3] + sets[:30] + [[], sets[0][::-1]]
+    rows = [(f"k{i:03}", i % 3, tokens) for i, tokens in enumerate(sets)]
+    made = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame
+
+    table = spark.createDataFrame(rows, "key string, repo int, tokens array<string>").repartition(4)
+    got = similar_pairs(table.mapInPandas(count, table.schema), "key", "tokens", 0.8, group="repo").collect()
+    assert made.value == len(rows)
+
+    expected = {}
+    for (a, repo_a, x), (b, repo_b, y) in itertools.combinations(rows, 2):
+        likeness = len(set(x) & set(y)) / max(1, len(set(x) | set(y)))
+        if repo_a != repo_b and likeness >= 0.8:
+            expected[a, b] = likeness
+    found = {(r.key_a, r.key_b): r.similarity for r in got}
+    assert len(found) == len(got) and found.items() <= expected.items()
+    assert {pair for pair, likeness in expected.items() if likeness >= 0.9} <= found.keys()
+    assert min(expected.values()) < 0.9 < max(expected.values()) == 1.0
