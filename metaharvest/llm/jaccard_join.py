@@ -4,8 +4,9 @@ Grouped prefix join.  Shingles have one global order in which frequent ones
 come last.  Documents can only be similar if the first quarter of their
 shingles, the prefix, has one in common.  Documents with the same prefix and
 size form a group that is posted once; group pairs are filtered by size and
-by the places of the shingles they share, then expanded to their members and
-verified on the texts.
+by the places of the shingles they share, then expanded to their members.
+Most pairs that do not link are told by small outlines of their sets; the rest
+are verified on the texts.
 
 The result is the connected components of the similarity links, so groups of
 many similar documents need not be paired in full: every document is first
@@ -244,6 +245,36 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+@F.arrow_udf(T.BinaryType())
+def outline(texts: pa.Array) -> pa.Array:
+    """The size of each text's set, then for each of at least as many bins
+    whether the number of shingles in it is odd, one bit each."""
+    found = []
+    for shingles in shingle_sets(texts):
+        bins = 1 << max(3, len(shingles).bit_length())
+        odd = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+        found.append(len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(np.uint8)).tobytes())
+    return pa.array(found, pa.binary())
+
+
+@F.arrow_udf(T.BooleanType())
+def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Whether two texts can link, by their outlines.
+
+    Two sets differ by at least as many shingles as their sizes do, and by one
+    for each bin in which their outlines differ, so no link is missed.
+    """
+    found = []
+    for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
+        size_x, size_y = int.from_bytes(x[:8], "little"), int.from_bytes(y[:8], "little")
+        bins = min(len(x), len(y)) - 8
+        # With fewer bins, those that fall together add up.
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(side, np.uint8, offset=8).reshape(-1, bins)) for side in (x, y))
+        different = max(abs(size_x - size_y), int(np.bitwise_count(x ^ y).sum()))
+        found.append(different * (100 + SIMILAR) <= (size_x + size_y) * (100 - SIMILAR))
+    return pa.array(found, pa.bool_())
+
+
 def _row() -> Column:
     """Tells documents apart and orders them by id, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
@@ -253,18 +284,24 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of sets whose documents link."""
+def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, content: Column, matches: Callable) -> DataFrame:
+    """The pairs ``a, b`` of sets whose documents match by their ``content``."""
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = sets.select("set", "doc_id", "text_key").join(wanted, "set").checkpoint()
-    # With few enough documents to compare, only their texts are moved.
+    # With few enough documents to compare, only their contents are moved.
     few = wanted.count() <= BROADCAST
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    texts = texts.join(F.broadcast(wanted) if few else wanted, _same_row(texts, wanted)).select("set", "text")
+    texts = texts.join(F.broadcast(wanted) if few else wanted, _same_row(texts, wanted)).select("set", content.alias("content"))
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.where(similar("text_a", "text_b")).select("a", "b").distinct()
+        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("content").alias(f"content_{side}")), side)
+    return pairs.where(matches("content_a", "content_b")).select("a", "b").distinct()
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of sets whose documents link."""
+    pairs = _matching(pairs, sets, docs, outline("text"), may_link)
+    return _matching(pairs, sets, docs, F.col("text"), similar)
 
 
 def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,6 +114,18 @@ def test_jaccard_join_finds_the_same_components_as_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_outlines_tell_unrelated_texts_apart_and_lose_no_link(spark):
+    texts = [*edited_copies()[7:], " ".join(words(5000, 40)), " ".join(words(4000, 40))]
+    outlines = table(spark, list(enumerate(texts))).select("doc_id", "text", jaccard_join.outline("text").alias("outline"))
+    a, b = (outlines.select(*(F.col(c).alias(f"{c}_{side}") for c in outlines.columns)) for side in "ab")
+    link, may = jaccard_join.similar("text_a", "text_b"), jaccard_join.may_link("outline_a", "outline_b")
+    found = a.join(b, F.col("doc_id_a") < F.col("doc_id_b")).select("doc_id_a", "doc_id_b", link.alias("link"), may.alias("may")).collect()
+    assert (len(texts) - 2, len(texts) - 1, True, True) in found
+    assert all(row.may for row in found if row.link)
+    assert not any(row.may for row in found if not shingles(texts[row.doc_id_a]) & shingles(texts[row.doc_id_b]))
+    assert all(len(row.outline) < len(row.text) / 10 for row in outlines.collect())
+
+
 def test_jaccard_join_links_sets_that_differ_only_from_the_first_of_their_group(spark):
     middle = [words(12, 10_000 + k) for k in range(400)]
     copies = [middle, [[*w[:-1], "last"] for w in middle], [["first", *w[1:]] for w in middle]]
