@@ -7,9 +7,11 @@ positions; occurrences that start at neighbouring words are stored together,
 as the run of words they cover.  To extend phrases by a word, each
 occurrence is merged with the one at the next position, the results are
 counted by group, and only occurrences of frequent phrases go into the
-relation for the next length.
+relation for the next length.  Most merged phrases are rare, however often their
+parts occur, so occurrences are first counted by hash, and phrases are written
+out and counted only where their hash is frequent.
 
-That last step looks phrases up in a bitmap of hashes.  Its size is limited, so
+Both steps look phrases up in a bitmap of hashes.  Its size is limited, so
 it can be sent to all tasks however large the corpus is.  A hash can let an
 infrequent phrase through, which costs time but is sorted out by the exact
 counts; it never drops a frequent one.
@@ -37,6 +39,8 @@ from metaharvest.llm import corpus
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
 #: Most bits in the bitmap of frequent phrases (16 MB).
 BITS = 1 << 27
+#: Hashes that are counted together.
+PART = 1 << 16
 #: Distinct words a task holds before it hands on their counts.
 HELD = 600_000
 #: Words that a task merges at a time.
@@ -128,6 +132,12 @@ def _starts(numbers: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
+def _hashes(table: _Words, numbers: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """The hashes of the first, second ... words of the phrases at ``starts``."""
+    hashes = np.array(table.hashes, np.uint64)
+    return [hashes[numbers[starts + i]] for i in range(length)]
+
+
 def _counted(group: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     columns = [pa.repeat(group, len(counts)), phrases, pa.array(counts, pa.int64())]
     return pa.RecordBatch.from_arrays(columns, names=["group", "phrase", "n"])
@@ -157,14 +167,49 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "group string, phrase string, n long")
 
 
-def count_extended(relation: DataFrame, words: bytes, length: int) -> DataFrame:
+def likely_extended(relation: DataFrame, words: bytes, length: int, least: int, occurrences: int) -> bytes:
+    """The hashes that phrases of ``length`` words in the relation have
+    ``least`` times or more, one bit each.  ``occurrences`` is about how many
+    phrases there are."""
+    chunk, part = CHUNK, PART
+    size = min(BITS, 1 << max(16, (occurrences // 4).bit_length()))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, numbers in _numbered(batches, words, chunk):
+            starts = _starts(numbers, length)
+            places = np.sort(_places(table.group, _hashes(table, numbers, starts, length), size))
+            parts, first = np.unique(places // np.uint64(part), return_index=True)
+            found = [x.astype("<u2").tobytes() for x in np.split(places % np.uint64(part), first[1:])] if len(parts) else []
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), pa.array(found, pa.binary())], names=["part", "places"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, places in zip(batch["part"].to_pylist(), batch["places"]):
+                found = np.bincount(np.frombuffer(places.as_buffer(), "<u2"), minlength=min(part, size))
+                # More than ``least`` need not be told apart.
+                counts[number] = np.minimum(counts.get(number, 0) + found, least).astype(np.int32)
+        bits = [np.packbits(x >= least, bitorder="little").tobytes() for x in counts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(bits, pa.binary())], names=["part", "bits"])
+
+    places = relation.mapInArrow(spread, "part long, places binary").repartition("part")
+    filled = bytearray(size // 8)
+    for row in places.mapInArrow(add, "part long, bits binary").collect():
+        start = row["part"] * part // 8
+        filled[start : start + len(row["bits"])] = row["bits"]
+    return bytes(filled)
+
+
+def count_extended(relation: DataFrame, words: bytes, length: int, likely: bytes = b"") -> DataFrame:
     """Occurrences of each phrase of ``length`` words that the relation of
-    shorter frequent phrases allows."""
+    shorter frequent phrases allows, and whose hash is ``likely`` if that is given."""
     chunk = CHUNK
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, numbers in _numbered(batches, words, chunk):
             starts = _starts(numbers, length)
+            if likely:
+                starts = starts[_marked(np.frombuffer(likely, np.uint8), table.group, _hashes(table, numbers, starts, length))]
             # Phrases are told apart exactly, one word more at a time.
             same = numbers[starts]
             for i in range(1, length):
@@ -190,8 +235,8 @@ def extend(relation: DataFrame, words: bytes, phrases: bytes, length: int) -> Da
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(phrases, np.uint8)
         for table, numbers in _numbered(batches, words, chunk):
-            starts, hashes = _starts(numbers, length), np.array(table.hashes, np.uint64)
-            starts = starts[_marked(bitmap, table.group, [hashes[numbers[starts + i]] for i in range(length)])]
+            starts = _starts(numbers, length)
+            starts = starts[_marked(bitmap, table.group, _hashes(table, numbers, starts, length))]
             breaks = np.flatnonzero(np.diff(starts) != 1)
             first, last = starts[np.append(0, breaks + 1)[: len(starts)]], starts[np.append(breaks, -1)[: len(starts)]]
             first, last = first[last > first], last[last > first]
@@ -245,9 +290,11 @@ def frequent_phrases(documents: DataFrame, text: str, group: str, least: int, lo
         F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).cast("binary").alias("text")
     ).where(F.col("text").isNotNull())
     found = frequent(count_words(relation), 1)
-    words = bitmap(found)
+    words, likely = bitmap(found), b""
     for length in range(2, longest + 1):
-        longer = frequent(count_extended(relation, words, length), length)
+        if length > 2:
+            likely = likely_extended(relation, words, length, least, longer.agg(F.sum("n")).first()[0] or 0)
+        longer = frequent(count_extended(relation, words, length, likely), length)
         found = found.unionByName(longer)
         if length < longest:
             relation = keep(extend(relation, words, bitmap(longer), length), f"occurrences-{length}")

@@ -66,6 +66,17 @@ def test_infrequent_phrases_let_through_by_the_bitmap_do_not_count(spark, monkey
     assert sorted(map(tuple, found)) == phrases_of(docs, 8, 2000)
 
 
+def test_rare_phrases_of_frequent_words_are_not_written_out(spark):
+    draw = random.Random(4)
+    docs = [("en", " ".join(draw.choices([f"w{k}" for k in range(20)], k=400)) + ". the cat sat on") for _ in range(60)]
+    relation = spark.createDataFrame(docs, "lang string, text string").selectExpr("lang as group", "cast(text as binary) as text")
+    words = b"\xff" * 8
+    likely = collocations.likely_extended(relation, words, 3, 40, 24_000)
+    found = collocations.count_extended(relation, words, 3, likely).groupBy("phrase").sum("n").collect()
+    assert {("the cat sat", 60), ("cat sat on", 60)} <= set(map(tuple, found))
+    assert len(found) < 500 < collocations.count_extended(relation, words, 3).select("phrase").distinct().count()
+
+
 def test_collocations_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).collect() == []
